@@ -29,7 +29,7 @@ def date_before_t(text: Column) -> Column:
     """
     head = F.substring_index(text, "T", 1)
     return F.when(
-        head.rlike(DATE_TEXT_PATTERN), F.try_to_date(head, F.lit("yyyy-M-d"))
+        head.rlike(DATE_TEXT_PATTERN), F.try_to_date(head, "yyyy-M-d")
     ).otherwise(F.lit(None).cast("date"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date written year-month-day: four-digit year, one- or two-digit month and day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# \z anchors at the very end, where $ would also accept a final line break.
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def as_date_literal(as_of) -> Column:

@@ -16,7 +16,7 @@ from roomledger.schema import INT32_MAX, INT32_MIN
 INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 # An integer written as text: an optional minus sign and digits, nothing else.
-DIGITS_PATTERN = r"^-?[0-9]+$"
+DIGITS_PATTERN = r"^-?[0-9]+\z"
 
 
 def field(record: Column, key: str) -> Column:

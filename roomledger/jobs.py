@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.plans import checks, load, reports
+from roomledger.plans import approx, audits, checks, load, removals, reports, runs
 from roomledger.schema import DEFAULT_AS_OF, DEFAULT_K
 from roomledger.sources import read_table
 
@@ -183,3 +183,147 @@ def birthday_dates(spark: SparkSession, folder: str) -> DataFrame:
 def scan_submitted_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Every expected key of every submitted record with its JSON type and value."""
     return checks.scan_submitted_docs(*_read(spark, folder, "room_docs", "student_docs"))
+
+
+# Audits and distributions of the stored tables.
+
+
+def empty_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rooms that house no student."""
+    return audits.empty_rooms(*_read(spark, folder, "rooms", "students"))
+
+
+def students_without_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored students assigned to no room."""
+    return audits.students_without_room(*_read(spark, folder, "students"))
+
+
+def rooms_sharing_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Room names held by more than one stored room."""
+    return audits.rooms_sharing_name(*_read(spark, folder, "rooms"))
+
+
+def room_sex_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per occupied room, students recorded as M, as F and with no sex."""
+    return audits.room_sex_mix(*_read(spark, folder, "rooms", "students"))
+
+
+def head_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rooms hold each number of students, empty rooms included."""
+    return audits.head_count_distribution(*_read(spark, folder, "rooms", "students"))
+
+
+def room_age_histogram(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Students per room and whole-year age."""
+    return audits.room_age_histogram(*_read(spark, folder, "students"), as_of)
+
+
+def room_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Residents of every stored room, ordered by student id."""
+    return audits.room_rosters(*_read(spark, folder, "rooms", "students"))
+
+
+def orphan_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored students whose room id names no stored room."""
+    return audits.orphan_students(*_read(spark, folder, "rooms", "students"))
+
+
+def duplicate_stored_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids held by more than one row of the stored rooms or students."""
+    return audits.duplicate_stored_ids(*_read(spark, folder, "rooms", "students"))
+
+
+def future_birthdays(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stored students born after the report day."""
+    return audits.future_birthdays(*_read(spark, folder, "students"), as_of)
+
+
+def student_age_distribution(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Students of each whole-year age, with and without a room."""
+    return audits.student_age_distribution(*_read(spark, folder, "students"), as_of)
+
+
+# Room removal requests.
+
+
+def unmatched_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Removal requests that would delete nothing."""
+    return removals.unmatched_removals(*_read(spark, folder, "rooms", "room_removals"))
+
+
+def removal_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per removal request, whether its room is stored and how many students it would delete."""
+    return removals.removal_preview(*_read(spark, folder, "rooms", "students", "room_removals"))
+
+
+def cascade_remove_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms and students the removal requests delete."""
+    return removals.cascade_remove_rooms(*_read(spark, folder, "rooms", "students", "room_removals"))
+
+
+def reports_after_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Head counts of the rooms left after the removals and their cascade."""
+    return removals.reports_after_removals(
+        *_read(spark, folder, "rooms", "students", "room_removals")
+    )
+
+
+# The feeds and the load run by run.
+
+
+def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Student ids submitted more than once, with the number of differing contents."""
+    return runs.duplicate_submissions(*_read(spark, folder, "student_docs"))
+
+
+def conflicting_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Skipped student records whose content differs from the stored student."""
+    return runs.conflicting_resubmissions(
+        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+    )
+
+
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted files that repeat an earlier file record for record."""
+    return runs.resent_files(*_read(spark, folder, "room_docs", "student_docs"))
+
+
+def late_room_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Students rejected because their room arrived only in a later run."""
+    return runs.late_room_students(
+        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+    )
+
+
+def head_counts_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count of every stored room after each load run."""
+    return runs.head_counts_by_run(
+        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+    )
+
+
+def new_residents_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Students each load run stored into each room."""
+    return runs.new_residents_by_run(
+        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+    )
+
+
+# Estimates.
+
+
+def approx_room_median_age(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Approximate median age of every occupied room."""
+    return approx.approx_room_median_age(*_read(spark, folder, "students"), as_of)
+
+
+def approx_distinct_submitted_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct submitted student ids per run and overall."""
+    return approx.approx_distinct_submitted_students(*_read(spark, folder, "student_docs"))
+
+
+def approx_largest_rooms(
+    spark: SparkSession, folder: str, k: int = approx.DEFAULT_LARGEST_K
+) -> DataFrame:
+    """The k stored rooms with the most students."""
+    return approx.approx_largest_rooms(*_read(spark, folder, "rooms", "students"), k)

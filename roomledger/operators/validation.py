@@ -114,8 +114,12 @@ def checked_records(docs: DataFrame, kind: str) -> DataFrame:
 
     Columns: kind, file, pos, run_id, doc, violations, valid, id, name, and for students
     birthday, sex, room_id. `id` is filled whenever the id passes every id rule, so rejected
-    records still report the id they carried.
+    records still report the id they carried. A frame that already holds these columns (for
+    example checked records written once and read back) is returned as it is, so the JSON text
+    is parsed only once however many steps use the records.
     """
+    if "violations" in docs.columns:
+        return docs
     parsed = parse_records(docs.select("file", "pos", "run_id", "doc"), kind)
     checked = parsed.select(
         F.lit(kind).alias("kind"),

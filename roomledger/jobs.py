@@ -7,11 +7,17 @@ only the tables they need, so the scans stay pruned to the columns they use.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomledger.plans import approx, audits, checks, load, removals, reports, runs
+from roomledger.plans import approx, audits, checks, layout, load, removals, reports, runs
 from roomledger.schema import DEFAULT_AS_OF, DEFAULT_K
+from roomledger.session import scratch_path
+from roomledger.sinks import export, store
 from roomledger.sources import read_table
+from roomledger.streaming import feed_load
 
 
 def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -327,3 +333,183 @@ def approx_largest_rooms(
 ) -> DataFrame:
     """The k stored rooms with the most students."""
     return approx.approx_largest_rooms(*_read(spark, folder, "rooms", "students"), k)
+
+
+# Stored tables, their layout and the report documents.
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Make sure `folder` holds the rooms and students tables; (table_name, rows) afterwards.
+
+    Existing tables are only read; a missing one is created empty with its fixed schema.
+    """
+    return store.create_tables(spark, folder)
+
+
+def _clustered_paths(spark: SparkSession, tables: dict[str, DataFrame], out: str | None) -> dict[str, str]:
+    target = out or scratch_path(spark, "layout")
+    return layout.write_clustered(tables, target)
+
+
+def clustered_layout(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite rooms and students clustered for the reports into `out`; the students read back."""
+    tables = dict(zip(("rooms", "students"), _read(spark, folder, "rooms", "students")))
+    paths = _clustered_paths(spark, tables, out)
+    return spark.read.parquet(paths["students"]).select(*load.STUDENT_FIELDS)
+
+
+def layout_section(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The report's layout text for the tables as clustered_layout writes them: one row, value."""
+    tables = dict(zip(("rooms", "students"), _read(spark, folder, "rooms", "students")))
+    return layout.layout_section(spark, _clustered_paths(spark, tables, out))
+
+
+def _saved_document(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select(F.col("value").alias("document"))
+
+
+def export_report(
+    spark: SparkSession,
+    folder: str,
+    fmt: str,
+    as_of=DEFAULT_AS_OF,
+    k: int = DEFAULT_K,
+    out: str | None = None,
+) -> DataFrame:
+    """Render the four reports and the layout text as one document saved as results/results.<fmt>.
+
+    Returns the saved file read back: one row, column document.
+    """
+    rooms, students = _read(spark, folder, "rooms", "students")
+    bundle = reports.report_bundle(rooms, students, as_of, k)
+    render = export.json_document if fmt == "json" else export.xml_document
+    document = render(spark, bundle, layout.layout_text())
+    target = export.save_document(spark, document, out or scratch_path(spark, "export"), fmt)
+    return _saved_document(spark, target)
+
+
+def export_json(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
+    """The report as one JSON document, saved as results/results.json."""
+    return export_report(spark, folder, "json", as_of, k)
+
+
+def export_xml(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
+    """The report as one XML document, saved as results/results.xml."""
+    return export_report(spark, folder, "xml", as_of, k)
+
+
+def export_identical_bytes(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+) -> DataFrame:
+    """Both documents, byte for byte as Python's json and ElementTree write them: (format, document)."""
+    out = scratch_path(spark, "export")
+    parts = [
+        export_report(spark, folder, fmt, as_of, k, out).select(F.lit(fmt).alias("format"), "document")
+        for fmt in ("json", "xml")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def report_run(
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "json",
+    as_of=DEFAULT_AS_OF,
+    k: int = DEFAULT_K,
+    out: str | None = None,
+) -> DataFrame:
+    """The whole program: load every run into a store, lay it out, report and write one document.
+
+    `out` holds the store (`out/store`), the clustered tables (`out/layout-<id>`), the report
+    bundle and `out/results/results.<fmt>`. Given the same `out` again, the load resumes: runs in
+    the store's ledger are not applied twice. A record that is not JSON stops the run before any
+    table or document is written. Returns the report bundle as saved.
+    """
+    out = (out or scratch_path(spark, f"run-{fmt}")).rstrip("/")
+    rooms, students, room_docs, student_docs = _read(
+        spark, folder, "rooms", "students", "room_docs", "student_docs"
+    )
+    kept = f"{out}/store"
+    store.seed_store(spark, kept, rooms, students)
+    store.apply_runs(spark, kept, room_docs, student_docs)
+    tables = {name: store.read_stored(spark, kept, name) for name in ("rooms", "students")}
+    paths = layout.write_clustered(tables, f"{out}/layout-{uuid.uuid4().hex}")
+    clustered_rooms, clustered_students = (spark.read.parquet(paths[n]) for n in ("rooms", "students"))
+    bundle_path = f"{out}/bundle-{uuid.uuid4().hex}.parquet"
+    reports.report_bundle(clustered_rooms, clustered_students, as_of, k).write.parquet(bundle_path)
+    bundle = spark.read.parquet(bundle_path)
+    # Row and file counts of the two written tables: two small rows.
+    stats = {
+        r["table_name"]: (r["rows"], r["files"]) for r in layout.layout_stats(spark, paths).collect()
+    }
+    render = export.json_document if fmt == "json" else export.xml_document
+    export.save_document(spark, render(spark, bundle, layout.layout_text(stats)), out, fmt)
+    return bundle
+
+
+def report_run_json(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
+    """Load all runs, report on the loaded tables and write results/results.json."""
+    return report_run(spark, folder, "json", as_of, k)
+
+
+def report_run_xml(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
+    """Load all runs, report on the loaded tables and write results/results.xml."""
+    return report_run(spark, folder, "xml", as_of, k)
+
+
+def resume_after_stop(spark: SparkSession, folder: str, stopped_after: int = 2) -> DataFrame:
+    """Restart a load that stopped inside the run after `stopped_after`; the final students.
+
+    Runs up to stopped_after are applied and committed; the next run is written but its commit
+    never happens, as when the load stops inside it. Applying the runs again skips the committed
+    runs and applies the rest in full, so the result equals one uninterrupted load.
+    """
+    rooms, students, room_docs, student_docs = _read(
+        spark, folder, "rooms", "students", "room_docs", "student_docs"
+    )
+    kept = scratch_path(spark, "resume")
+    store.seed_store(spark, kept, rooms, students)
+    store.apply_runs(spark, kept, room_docs, student_docs, upto=stopped_after)
+    store.apply_runs(spark, kept, room_docs, student_docs, upto=stopped_after + 1, commit=False)
+    store.apply_runs(spark, kept, room_docs, student_docs)
+    return store.read_stored(spark, kept, "students")
+
+
+# Continuous loads: the submitted records are read as file streams.
+
+
+def _streamed_store(spark: SparkSession, folder: str, with_students: bool = True) -> str:
+    rooms, students = _read(spark, folder, "rooms", "students")
+    kept = scratch_path(spark, "stream")
+    store.seed_store(spark, kept, rooms, students)
+    room_stream = feed_load.read_doc_stream(spark, folder, "room_docs.parquet")
+    student_stream = (
+        feed_load.read_doc_stream(spark, folder, "student_docs.parquet") if with_students else None
+    )
+    feed_load.run_to_completion(spark, kept, room_stream, student_stream, f"{kept}/_checkpoint")
+    return kept
+
+
+def stream_load_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms after streaming every room record into the store."""
+    return store.read_stored(spark, _streamed_store(spark, folder, with_students=False), "rooms")
+
+
+def stream_load_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Students after streaming every room and student record into the store."""
+    return store.read_stored(spark, _streamed_store(spark, folder), "students")
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the streaming load quarantined, with their text and rules."""
+    return store.read_stored(spark, _streamed_store(spark, folder), "quarantine")
+
+
+def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submitted file, the streaming load's submitted, stored, skipped and rejected counts."""
+    return feed_load.load_counts(spark, _streamed_store(spark, folder))
+
+
+def stream_room_head_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count of every room in the store the streaming load keeps."""
+    return feed_load.room_head_counts(spark, _streamed_store(spark, folder))

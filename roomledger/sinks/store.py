@@ -5,6 +5,8 @@ Layout of a store folder:
 * `rooms.parquet`, `students.parquet`: the stored tables, partitioned by `load_run` and
   `attempt`. Given rows sit in load_run=0.
 * `quarantine.parquet`: rejected records with their text and rules, partitioned the same way.
+* `outcomes.parquet`: stored, skipped or rejected (with the first broken rule) for every applied
+  record, partitioned the same way.
 * `applied_runs.parquet`: the ledger, one row (run_id, attempt, applied_at) per applied run.
 
 A run becomes visible only when its ledger row is written, after every table of the run is
@@ -38,6 +40,7 @@ TABLE_SCHEMAS = {
     "rooms": "id bigint, name string",
     "students": "id bigint, name string, birthday date, sex string, room_id bigint",
     "quarantine": "kind string, file string, pos bigint, run_id int, doc string, rules array<string>",
+    "outcomes": "kind string, file string, pos bigint, run_id int, id bigint, outcome string, rule string",
 }
 
 LEDGER_SCHEMA = "run_id int, attempt string, applied_at timestamp_ntz"
@@ -137,6 +140,13 @@ def seed_store(spark: SparkSession, store: str, rooms: DataFrame, students: Data
     _commit(spark, store, spark.createDataFrame([(0,)], "run_id int"), GIVEN)
 
 
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created in the same call (a staging folder)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def apply_runs(
     spark: SparkSession,
     store: str,
@@ -148,17 +158,22 @@ def apply_runs(
     """Apply every submitted run not yet in the ledger (and at most `upto`) to the store.
 
     All pending records are parsed and checked once and written to a staging table first, so a
-    record that is not JSON stops the load before any stored table is written. The pending runs
-    are then applied together with the set-based load against the visible tables, which gives
-    the same rows as applying them one at a time. Returns the runs applied. commit=False writes
-    the tables but not the ledger, leaving the store exactly as a stop before the commit would.
+    record that is not JSON stops the load before any stored table is written. A record
+    delivered more than once (same file and pos) counts once. The pending runs are then applied
+    together with the set-based load against the visible tables, which gives the same rows as
+    applying them one at a time: the outcome of every record is computed once and written, and
+    the stored rows and the quarantine are read off it by joins on the unique (file, pos).
+    Returns the runs applied. commit=False writes the tables but not the ledger, leaving the
+    store exactly as a stop before the commit would.
     """
-    attempt = uuid.uuid4().hex
+    attempt = f"a{uuid.uuid4().hex}"  # a letter first: never read back as a number
     applied = bounded_broadcast(ledger(spark, store).select("run_id"))
 
     def pending(docs: DataFrame) -> DataFrame:
-        docs = docs.join(applied, "run_id", "left_anti")
-        return docs if upto is None else docs.where(F.col("run_id") <= upto)
+        if upto is not None:
+            docs = docs.where(F.col("run_id") <= upto)
+        docs = docs.select("file", "pos", "run_id", "doc").join(applied, "run_id", "left_anti")
+        return docs.dropDuplicates(["file", "pos"])
 
     staging = f"{store.rstrip('/')}/staging/{attempt}"
     for kind, docs in (("room", room_docs), ("student", student_docs)):
@@ -170,21 +185,35 @@ def apply_runs(
     # The pending run numbers: one small row each, never the records.
     run_ids = sorted(r["run_id"] for r in runs.collect())
     if not run_ids:
+        _delete_own(spark, staging)
         return []
 
     rooms_now = read_stored(spark, store, "rooms")
     students_now = read_stored(spark, store, "students")
-    added_rooms = load.new_rooms(rooms_now, room_checked)
-    added_students = load.new_students(rooms_now, students_now, room_checked, student_checked)
-    rejected = load.quarantine_records(rooms_now, students_now, room_checked, student_checked)
+    outcome_path = f"{staging}/outcomes.parquet"
+    load.record_outcomes(rooms_now, students_now, room_checked, student_checked).write.parquet(
+        outcome_path
+    )
+    outcomes = spark.read.parquet(outcome_path)
+
+    def stored_of(kind: str) -> DataFrame:
+        return outcomes.where((F.col("kind") == kind) & (F.col("outcome") == "stored")).select(
+            "file", "pos"
+        )
+
+    added_rooms = room_checked.join(stored_of("room"), ["file", "pos"], "left_semi")
+    added_students = student_checked.join(stored_of("student"), ["file", "pos"], "left_semi")
+    rejected = outcomes.where(F.col("outcome") == "rejected")
 
-    # Every written row sits in the partition of the run that stored (or rejected) it.
+    # Every written row sits in the partition of the run that stored, skipped or rejected it.
     for frame, name in (
-        (added_rooms.select("id", "name", "run_id"), "rooms"),
-        (added_students.select(*load.STUDENT_FIELDS, "run_id"), "students"),
-        (rejected.select("kind", "file", "pos", "run_id", "doc", "rules"), "quarantine"),
+        (added_rooms, "rooms"),
+        (added_students, "students"),
+        (rejected, "quarantine"),
+        (outcomes, "outcomes"),
     ):
         _append(frame, table_path(store, name), F.col("run_id"), attempt)
     if commit:
         _commit(spark, store, spark.createDataFrame([(r,) for r in run_ids], "run_id int"), attempt)
+    _delete_own(spark, staging)
     return run_ids

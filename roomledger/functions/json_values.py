@@ -24,9 +24,17 @@ def field(record: Column, key: str) -> Column:
     return F.variant_get(record, f"$['{key}']")
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array'; null when absent."""
-    kind = F.schema_of_variant(value)
+def variant_type(value: Column) -> Column:
+    """The variant's type name ('STRING', 'BIGINT', 'DECIMAL(3,1)', 'OBJECT<...>', 'VOID', ...)."""
+    return F.schema_of_variant(value)
+
+
+def json_type(value: Column, type_name: Column | None = None) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array'; null when absent.
+
+    type_name may pass variant_type(value) computed once beforehand.
+    """
+    kind = variant_type(value) if type_name is None else type_name
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(kind == "VOID", "null")
@@ -38,22 +46,29 @@ def json_type(value: Column) -> Column:
     )
 
 
-def is_integral(value: Column) -> Column:
+def is_integral(value: Column, type_name: Column | None = None) -> Column:
     """True for a JSON integer literal (no fraction or exponent) that fits 64 bits."""
-    return F.schema_of_variant(value).isin(*INTEGRAL_TYPES)
+    kind = variant_type(value) if type_name is None else type_name
+    return kind.isin(*INTEGRAL_TYPES)
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: Column, type_name: Column | None = None) -> Column:
     """The decoded text of a JSON string; null for any other type."""
-    return F.when(
-        F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")
-    )
+    kind = variant_type(value) if type_name is None else type_name
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+
 
+def int32_value(
+    value: Column, type_name: Column | None = None, text: Column | None = None
+) -> Column:
+    """The integer of a JSON integer literal or digit string within the 32-bit range, else null.
 
-def int32_value(value: Column) -> Column:
-    """The integer of a JSON integer literal or digit string within the 32-bit range, else null."""
-    text = string_value(value)
-    from_number = F.when(is_integral(value), F.try_variant_get(value, "$", "decimal(38,0)"))
+    type_name and text may pass variant_type(value) and string_value(value) computed beforehand.
+    """
+    text = string_value(value, type_name) if text is None else text
+    from_number = F.when(
+        is_integral(value, type_name), F.try_variant_get(value, "$", "decimal(38,0)")
+    )
     from_text = F.when(text.rlike(DIGITS_PATTERN), text.try_cast("decimal(38,0)"))
     number = F.coalesce(from_number, from_text)
     return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("bigint"))

@@ -5,6 +5,11 @@ keeps what a plain string schema loses: an absent key is SQL null while a JSON n
 null, and the variant's own type tells the string "30" from the number 30 and an integer literal
 from a fraction. Everything after the read is a built-in column expression, so the checks run in
 generated code next to the scan and need no shuffle.
+
+The derived values are computed in stages, each a projection of its own: the variant type of
+every key once, then the decoded strings, integers and dates once, then the rules over those.
+Spark keeps a projection apart when merging it would repeat a costly expression, so every
+value is computed once per record however many rules read it.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import date_before_t
-from roomledger.functions.json_values import int32_value, json_type, string_value
+from roomledger.functions.json_values import int32_value, string_value, variant_type
 from roomledger.schema import NAME_LIMIT, ROOM_KEYS, RULES, SEX_VALUES, STUDENT_KEYS
 
 # Keys read from each kind of record.
@@ -50,8 +55,35 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def decoded_values(parsed: DataFrame, kind: str) -> DataFrame:
+    """Add each key's variant type `t_<key>`, then its decoded value.
+
+    Decoded values: `s_<key>` the text of a JSON string, `i_<key>` the 32-bit integer of id and
+    room, `d_birthday` the date written before the first 'T' of the birthday.
+    """
+    keys = KEYS[kind]
+    typed = parsed.select(
+        "*", *[variant_type(F.col(f"v_{key}")).alias(f"t_{key}") for key in keys]
+    )
+    texts = typed.select(
+        "*",
+        *[string_value(F.col(f"v_{key}"), F.col(f"t_{key}")).alias(f"s_{key}") for key in keys],
+    )
+    decoded = [
+        int32_value(F.col(f"v_{key}"), F.col(f"t_{key}"), F.col(f"s_{key}")).alias(f"i_{key}")
+        for key in keys
+        if key in INTEGER_KEYS
+    ]
+    if "birthday" in keys:
+        decoded.append(date_before_t(F.col("s_birthday")).alias("d_birthday"))
+    return texts.select("*", *decoded)
+
+
 def _rule_checks(kind: str) -> dict[str, list[tuple[str, Column]]]:
-    """For each rule, the (key, broken) pairs that apply to `kind`, in key order."""
+    """For each rule, the (key, broken) pairs that apply to `kind`, in key order.
+
+    Reads the columns of decoded_values.
+    """
     keys = KEYS[kind]
     checks: dict[str, list[tuple[str, Column]]] = {rule: [] for rule in RULES}
     for key in keys:
@@ -60,16 +92,16 @@ def _rule_checks(kind: str) -> dict[str, list[tuple[str, Column]]]:
         if key in NOT_NULL_KEYS:
             checks["null_value"].append((key, F.coalesce(F.is_variant_null(value), F.lit(False))))
         if key in INTEGER_KEYS:
-            broken = _present(value) & int32_value(value).isNull()
+            broken = _present(value) & F.col(f"i_{key}").isNull()
         elif key in STRING_KEYS:
-            broken = _present(value) & (json_type(value) != "string")
+            broken = _present(value) & (F.col(f"t_{key}") != "STRING")
         else:
-            broken = _present(value) & date_before_t(string_value(value)).isNull()
+            broken = _present(value) & F.col("d_birthday").isNull()
         checks["bad_type"].append((key, broken))
-    name = string_value(F.col("v_name"))
+    name = F.col("s_name")
     checks["too_long"].append(("name", F.coalesce(F.char_length(F.rtrim(name)) > NAME_LIMIT, F.lit(False))))
     if kind == "student":
-        sex = string_value(F.col("v_sex"))
+        sex = F.col("s_sex")
         checks["bad_sex"].append(("sex", F.coalesce(~F.rtrim(sex).isin(*SEX_VALUES), F.lit(False))))
     return checks
 
@@ -77,34 +109,37 @@ def _rule_checks(kind: str) -> dict[str, list[tuple[str, Column]]]:
 def violations(kind: str) -> Column:
     """Every (column, rule) a record breaks, ordered by rule, then by key, before any storage.
 
-    The room reference rule needs the stored rooms and is decided by the load, not here.
+    Reads the columns of decoded_values. The room reference rule needs the stored rooms and is
+    decided by the load, not here.
     """
+    # Each check gives a one-entry or an empty array and flatten joins them: plain array
+    # functions stay in generated code, where a lambda filter would not.
+    none = F.array().cast(VIOLATION_TYPE)
     entries = []
     for rule, pairs in _rule_checks(kind).items():
         for key, broken in pairs:
-            entries.append(
-                F.when(broken, F.struct(F.lit(key).alias("column"), F.lit(rule).alias("rule")))
-            )
-    return F.filter(F.array(*entries), lambda item: item.isNotNull()).cast(VIOLATION_TYPE)
+            entry = F.array(F.struct(F.lit(key).alias("column"), F.lit(rule).alias("rule")))
+            entries.append(F.when(broken, entry.cast(VIOLATION_TYPE)).otherwise(none))
+    return F.flatten(F.array(*entries))
 
 
 def typed_fields(kind: str) -> list[Column]:
     """The stored values of a record: id, name, and for students birthday, sex and room_id.
 
-    Meaningful only for records with no violation: ids and rooms become integers, the name keeps
-    its first 100 characters (only trailing spaces may reach past them), the birthday is the date
-    written before the first 'T', the sex loses its trailing spaces.
+    Reads the columns of decoded_values. Meaningful only for records with no violation: ids and
+    rooms become integers, the name keeps its first 100 characters (only trailing spaces may
+    reach past them), the birthday is the date written before the first 'T', the sex loses its
+    trailing spaces.
     """
-    name = string_value(F.col("v_name"))
     fields = [
-        int32_value(F.col("v_id")).alias("id"),
-        F.substring(name, 1, NAME_LIMIT).alias("name"),
+        F.col("i_id").alias("id"),
+        F.substring(F.col("s_name"), 1, NAME_LIMIT).alias("name"),
     ]
     if kind == "student":
         fields += [
-            date_before_t(string_value(F.col("v_birthday"))).alias("birthday"),
-            F.rtrim(string_value(F.col("v_sex"))).alias("sex"),
-            int32_value(F.col("v_room")).alias("room_id"),
+            F.col("d_birthday").alias("birthday"),
+            F.rtrim(F.col("s_sex")).alias("sex"),
+            F.col("i_room").alias("room_id"),
         ]
     return fields
 
@@ -120,7 +155,7 @@ def checked_records(docs: DataFrame, kind: str) -> DataFrame:
     """
     if "violations" in docs.columns:
         return docs
-    parsed = parse_records(docs.select("file", "pos", "run_id", "doc"), kind)
+    parsed = decoded_values(parse_records(docs.select("file", "pos", "run_id", "doc"), kind), kind)
     checked = parsed.select(
         F.lit(kind).alias("kind"),
         "file",

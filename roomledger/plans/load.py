@@ -125,7 +125,7 @@ def room_outcomes(rooms: DataFrame, room_docs: DataFrame) -> DataFrame:
     )
     return joined.select(
         "kind", "file", "pos", "run_id", "id", *_outcome("is_stored", "first_rule"), "doc",
-        F.array_distinct(F.transform("violations", lambda v: v["rule"])).alias("rules"),
+        F.array_distinct(F.col("violations.rule")).alias("rules"),
     )
 
 
@@ -157,7 +157,7 @@ def student_outcomes(
             F.coalesce(F.get(F.col("violations"), 0)["rule"], F.col("room_rule")).alias("first_rule"),
         )
     )
-    rules = F.array_distinct(F.transform("violations", lambda v: v["rule"]))
+    rules = F.array_distinct(F.col("violations.rule"))
     return joined.select(
         "kind", "file", "pos", "run_id", "id", *_outcome("is_stored", "first_rule"), "doc",
         F.when(F.col("room_rule").isNotNull(), F.array(F.col("room_rule"))).otherwise(rules).alias("rules"),

@@ -42,9 +42,12 @@ def duplicate_submissions(student_docs: DataFrame) -> DataFrame:
 
 def _changed(prefix: str) -> Column:
     names = [
-        F.when(~F.col(c).eqNullSafe(F.col(f"{prefix}{c}")), F.lit(c)) for c in CONTENT_FIELDS
+        F.when(~F.col(c).eqNullSafe(F.col(f"{prefix}{c}")), F.array(F.lit(c))).otherwise(
+            F.array().cast("array<string>")
+        )
+        for c in CONTENT_FIELDS
     ]
-    return F.filter(F.array(*names), lambda item: item.isNotNull())
+    return F.flatten(F.array(*names))
 
 
 def conflicting_resubmissions(rooms, students, room_docs, student_docs) -> DataFrame:

@@ -1,17 +1,18 @@
 """Continuous load: submitted room and student records arrive as file streams and are stored.
 
 Each micro-batch is handed to `foreachBatch`, which appends the new records to the store's
-inbox and then applies every complete run with the batch load of the run-by-run store. The
-feeds arrive in submission order, so a run is complete once a record of a later run has
-arrived, and the last run once the stream has delivered everything; a run is therefore
-applied whole, after all of its room records, exactly as the batch load applies it. Stored
-rows, quarantined records and per-record outcomes are appended to the store as their run is
-applied.
+inbox and then applies every complete run with the batch load of the run-by-run store. Each
+feed arrives in submission order, so a run is complete once every feed has delivered a record
+of a later run (the smallest of the feeds' high-water marks, as with watermarks over several
+inputs), and the last run once the streams have delivered everything. A run is therefore
+applied whole, its room records before its student records, exactly as the batch load applies
+it. Stored rows, quarantined records and per-record outcomes are appended to the store as
+their run is applied.
 
 Restarts and repeated deliveries are safe at every step:
 
 * the stream's checkpoint replays an unfinished micro-batch under the same batch id, and the
-  inbox folder of a batch id is overwritten, never added to;
+  inbox and progress folders of a batch id are overwritten, never added to;
 * a record delivered twice (same file and pos) is applied once;
 * the ledger names the applied runs, so a run is never applied twice, and a run whose tables
   were written but not committed stays invisible until it is applied again in full.
@@ -27,6 +28,7 @@ from roomledger.schema import DOCS
 from roomledger.sinks import store as store_mod
 
 INBOX = "inbox"
+PROGRESS = "progress"
 
 
 def read_doc_stream(
@@ -83,23 +85,41 @@ def _apply_from_inbox(spark: SparkSession, store: str, upto: int | None) -> list
     return store_mod.apply_runs(spark, store, room_docs, student_docs, upto=upto)
 
 
-def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> list[int]:
+def _high_water(spark: SparkSession, store: str) -> dict[str, int]:
+    """The highest run each feed has delivered so far, from the per-batch progress rows."""
+    progress = store_mod._read_or_none(spark, f"{store.rstrip('/')}/{PROGRESS}.parquet")
+    if progress is None:
+        return {}
+    # One row per feed kind.
+    rows = progress.groupBy("kind").agg(F.max("max_run").alias("max_run")).collect()
+    return {r["kind"]: r["max_run"] for r in rows}
+
+
+def apply_batch(
+    spark: SparkSession,
+    store: str,
+    batch: DataFrame,
+    batch_id: int,
+    kinds: tuple[str, ...] = ("room", "student"),
+) -> list[int]:
     """Take one micro-batch of (kind, file, pos, run_id, doc) and apply the complete runs.
 
-    The batch is written to the inbox under its batch id, partitioned by run, replacing what a
-    failed earlier attempt of the same batch may have left. Runs below the highest run seen so
-    far are complete and are applied; the highest waits for the next batch or finish_load.
+    The batch is written to the inbox under its batch id, partitioned by run, and its highest
+    run per feed to the progress table, replacing what a failed earlier attempt of the same
+    batch may have left. Runs below every feed's highest run are complete and are applied.
     """
     if batch.isEmpty():
         return []
     batch.select("kind", "file", "pos", "run_id", "doc").write.mode("overwrite").partitionBy(
         "run_id"
     ).parquet(f"{_inbox_path(store)}/batch_id={batch_id}")
-    inbox = _inbox(spark, store)
-    newest = inbox.agg(F.max("run_id").alias("m")).first()["m"]
-    if newest is None:
+    batch.groupBy("kind").agg(F.max("run_id").alias("max_run")).write.mode("overwrite").parquet(
+        f"{store.rstrip('/')}/{PROGRESS}.parquet/batch_id={batch_id}"
+    )
+    marks = _high_water(spark, store)
+    if any(kind not in marks for kind in kinds):
         return []
-    return _apply_from_inbox(spark, store, newest - 1)
+    return _apply_from_inbox(spark, store, min(marks[kind] for kind in kinds) - 1)
 
 
 def start_load(
@@ -118,10 +138,12 @@ def start_load(
     every processing_time (for example "1 minute"). With student_stream None only rooms load.
     """
     records = room_stream.select(F.lit("room").alias("kind"), "*")
+    kinds: tuple[str, ...] = ("room",)
     if student_stream is not None:
         records = records.unionByName(student_stream.select(F.lit("student").alias("kind"), "*"))
+        kinds = ("room", "student")
     writer = (
-        records.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, store, df, bid))
+        records.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, store, df, bid, kinds))
         .option("checkpointLocation", checkpoint)
     )
     writer = (

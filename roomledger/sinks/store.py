@@ -98,20 +98,22 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
 def create_tables(spark: SparkSession, store: str) -> DataFrame:
     """Create rooms and students where absent, keeping existing tables untouched.
 
-    Returns (table_name, rows) with each table's row count afterwards.
+    A missing table is created as one empty file with the fixed schema in the partition of the
+    given rows (load_run=0, attempt=given), so it reads back with its schema like any other
+    stored table. Returns (table_name, rows) with each table's row count afterwards.
     """
     for name in ("rooms", "students"):
         path = table_path(store, name)
         if _read_or_none(spark, path) is None:
-            empty = spark.createDataFrame([], f"{TABLE_SCHEMAS[name]}, {RUN_COLUMNS}")
-            empty.write.mode("ignore").partitionBy("load_run", "attempt").parquet(path)
+            empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
+            empty.write.mode("ignore").parquet(f"{path}/load_run=0/attempt={GIVEN}")
     counts = [
-        read_stored(spark, store, name).select(F.lit(name).alias("table_name"))
+        read_stored(spark, store, name)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "rows")
         for name in ("rooms", "students")
     ]
-    return counts[0].unionByName(counts[1]).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).unionByName(
-        spark.createDataFrame([("rooms", 0), ("students", 0)], "table_name string, rows bigint")
-    ).groupBy("table_name").agg(F.sum("rows").cast("bigint").alias("rows"))
+    return counts[0].unionByName(counts[1])
 
 
 def _append(frame: DataFrame, path: str, run: int | F.Column, attempt: str) -> None:

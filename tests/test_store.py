@@ -28,9 +28,11 @@ def test_create_tables_keeps_rows_and_adds_missing(spark, tmp_path):
     assert counts == {"rooms": 2, "students": 0}
     again = {r["table_name"]: r["rows"] for r in as_dicts(jobs.create_tables(spark, given))}
     assert again == counts
-    assert spark.read.parquet(os.path.join(given, "students.parquet")).schema.simpleString() == (
+    created = spark.read.parquet(os.path.join(given, "students.parquet"))
+    assert created.select("id", "name", "birthday", "sex", "room_id").schema.simpleString() == (
         "struct<id:bigint,name:string,birthday:date,sex:string,room_id:bigint>"
     )
+    assert spark.read.parquet(os.path.join(given, "rooms.parquet")).count() == 2
 
 
 @pytest.mark.parametrize("stopped_after", [0, 1, 3, 5, 6])

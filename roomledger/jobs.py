@@ -7,6 +7,7 @@ only the tables they need, so the scans stay pruned to the columns they use.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from roomledger.plans import approx, audits, checks, layout, load, removals, rep
 from roomledger.schema import DEFAULT_AS_OF, DEFAULT_K
 from roomledger.session import scratch_path
 from roomledger.sinks import export, store
-from roomledger.sources import read_table
+from roomledger.sources import read_json_array_records, read_table
 from roomledger.streaming import feed_load
 
 
@@ -410,28 +411,19 @@ def export_identical_bytes(
     return parts[0].unionByName(parts[1])
 
 
-def report_run(
+def report_from_store(
     spark: SparkSession,
-    folder: str,
+    kept: str,
+    out: str,
     fmt: str = "json",
     as_of=DEFAULT_AS_OF,
     k: int = DEFAULT_K,
-    out: str | None = None,
 ) -> DataFrame:
-    """The whole program: load every run into a store, lay it out, report and write one document.
+    """Lay out the store's visible tables, report on them and write out/results/results.<fmt>.
 
-    `out` holds the store (`out/store`), the clustered tables (`out/layout-<id>`), the report
-    bundle and `out/results/results.<fmt>`. Given the same `out` again, the load resumes: runs in
-    the store's ledger are not applied twice. A record that is not JSON stops the run before any
-    table or document is written. Returns the report bundle as saved.
+    The clustered tables go to `out/layout-<id>`, the bundle to `out/bundle-<id>.parquet`.
+    Returns the report bundle as saved.
     """
-    out = (out or scratch_path(spark, f"run-{fmt}")).rstrip("/")
-    rooms, students, room_docs, student_docs = _read(
-        spark, folder, "rooms", "students", "room_docs", "student_docs"
-    )
-    kept = f"{out}/store"
-    store.seed_store(spark, kept, rooms, students)
-    store.apply_runs(spark, kept, room_docs, student_docs)
     tables = {name: store.read_stored(spark, kept, name) for name in ("rooms", "students")}
     paths = layout.write_clustered(tables, f"{out}/layout-{uuid.uuid4().hex}")
     clustered_rooms, clustered_students = (spark.read.parquet(paths[n]) for n in ("rooms", "students"))
@@ -447,6 +439,61 @@ def report_run(
     return bundle
 
 
+def report_run(
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "json",
+    as_of=DEFAULT_AS_OF,
+    k: int = DEFAULT_K,
+    out: str | None = None,
+) -> DataFrame:
+    """The whole program: load every run into a store, lay it out, report and write one document.
+
+    `out` holds the store (`out/store`), the clustered tables, the report bundle and
+    `out/results/results.<fmt>`. Given the same `out` again, the load resumes: runs in the
+    store's ledger are not applied twice. A record that is not JSON stops the run before any
+    table or document is written. Returns the report bundle as saved.
+    """
+    out = (out or scratch_path(spark, f"run-{fmt}")).rstrip("/")
+    rooms, students, room_docs, student_docs = _read(
+        spark, folder, "rooms", "students", "room_docs", "student_docs"
+    )
+    kept = f"{out}/store"
+    store.seed_store(spark, kept, rooms, students)
+    store.apply_runs(spark, kept, room_docs, student_docs)
+    return report_from_store(spark, kept, out, fmt, as_of, k)
+
+
+def load_files_and_report(
+    spark: SparkSession,
+    rooms_path: str,
+    students_path: str,
+    fmt: str = "json",
+    out: str = "results-store",
+    as_of=None,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Load a rooms file and a students file as the next run of the store in `out`, then report.
+
+    The files hold JSON arrays of records. The store's tables are created where absent and keep
+    every row of earlier calls, so each call adds to what earlier calls stored. The report day
+    defaults to today. The document is written to out/results/results.<fmt>.
+    """
+    out = out.rstrip("/")
+    kept = f"{out}/store"
+    store.create_tables(spark, kept)
+    applied = store.ledger(spark, kept).agg(F.max("run_id").alias("m")).first()["m"]
+    run = (applied or 0) + 1
+    store.apply_runs(
+        spark,
+        kept,
+        read_json_array_records(spark, rooms_path, run),
+        read_json_array_records(spark, students_path, run),
+    )
+    day = as_of if as_of is not None else dt.date.today()
+    return report_from_store(spark, kept, out, fmt, day, k)
+
+
 def report_run_json(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
     """Load all runs, report on the loaded tables and write results/results.json."""
     return report_run(spark, folder, "json", as_of, k)

@@ -125,7 +125,7 @@ def late_room_students(rooms, students, room_docs, student_docs) -> DataFrame:
         "id", F.col("room_id").alias("final_room")
     )
     return (
-        typed.join(arrivals, "room_id", "inner")
+        typed.join(bounded_broadcast(arrivals), "room_id", "inner")
         .where(F.col("room_run") > F.col("run_id"))
         .join(final, "id", "left")
         .select(

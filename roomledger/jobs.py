@@ -468,8 +468,8 @@ def load_files_and_report(
     spark: SparkSession,
     rooms_path: str,
     students_path: str,
+    out: str,
     fmt: str = "json",
-    out: str = "results-store",
     as_of=None,
     k: int = DEFAULT_K,
 ) -> DataFrame:

@@ -38,12 +38,12 @@ def test_load_files_then_reload(spark, tmp_path):
     rooms = _write(tmp_path / "rooms.json", GOLDEN_ROOMS)
     students = _write(tmp_path / "students.json", GOLDEN_STUDENTS)
     out = str(tmp_path / "out")
-    jobs.load_files_and_report(spark, rooms, students, "json", out, as_of="2023-02-28")
+    jobs.load_files_and_report(spark, rooms, students, out, "json", as_of="2023-02-28")
     first = _report(out)
     assert {k: v for k, v in first.items() if k != "indexes_sql"} == GOLDEN_REPORT
     assert store.read_stored(spark, f"{out}/store", "quarantine").count() == 0
     # Loading the same files again stores nothing new: every record is a known id.
-    jobs.load_files_and_report(spark, rooms, students, "json", out, as_of="2023-02-28")
+    jobs.load_files_and_report(spark, rooms, students, out, "json", as_of="2023-02-28")
     assert {k: v for k, v in _report(out).items() if k != "indexes_sql"} == GOLDEN_REPORT
     outcomes = store.read_stored(spark, f"{out}/store", "outcomes")
     assert {r["outcome"] for r in outcomes.where("run_id = 2").collect()} == {"skipped"}
@@ -57,6 +57,6 @@ def test_malformed_file_stops_before_writing(spark, tmp_path):
     broken.write_text('[{"id": 1, "name": "S01", "birthday": "2000-01-01", "sex": "M", "room": 1}, {"id"')
     out = str(tmp_path / "out")
     with pytest.raises(Exception):
-        jobs.load_files_and_report(spark, rooms, str(broken), "xml", out, as_of="2023-02-28")
+        jobs.load_files_and_report(spark, rooms, str(broken), out, "xml", as_of="2023-02-28")
     assert not os.path.exists(os.path.join(out, "results"))
     assert store.read_stored(spark, f"{out}/store", "rooms").count() == 0

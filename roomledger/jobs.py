@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.operators.validation import checked_records
 from roomledger.plans import approx, audits, checks, layout, load, removals, reports, runs
 from roomledger.schema import DEFAULT_AS_OF, DEFAULT_K
 from roomledger.session import scratch_path
@@ -25,6 +26,28 @@ def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
+def _read_checked(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """rooms, students and the checked room and student records, parsed once.
+
+    The outcome plans use the checked records in several branches (winners per id, the join
+    back to every record, room availability). Each branch of a lazy plan would scan and parse
+    the JSON text again, so the checked records of both kinds are written once below the shared
+    folder and read back; every branch then scans only the Parquet columns it needs.
+    """
+    rooms, students, room_docs, student_docs = _read(
+        spark, folder, "rooms", "students", "room_docs", "student_docs"
+    )
+    staging = scratch_path(spark, "checked")
+    for kind, docs in (("room", room_docs), ("student", student_docs)):
+        checked_records(docs, kind).write.parquet(f"{staging}/{kind}.parquet")
+    return [
+        rooms,
+        students,
+        spark.read.parquet(f"{staging}/room.parquet"),
+        spark.read.parquet(f"{staging}/student.parquet"),
+    ]
+
+
 def _loaded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     rooms, students, room_docs, student_docs = _read(
         spark, folder, "rooms", "students", "room_docs", "student_docs"
@@ -95,24 +118,24 @@ def load_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Stored, skipped or rejected, with the first broken rule, for every submitted record."""
-    return load.load_outcomes(*_read(spark, folder, "rooms", "students", "room_docs", "student_docs"))
+    return load.load_outcomes(*_read_checked(spark, folder))
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per submitted file: records submitted, stored, skipped and rejected."""
-    return load.load_counts(*_read(spark, folder, "rooms", "students", "room_docs", "student_docs"))
+    return load.load_counts(*_read_checked(spark, folder))
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected record with its full text and all the rules it breaks."""
     return load.quarantine_records(
-        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+        *_read_checked(spark, folder)
     )
 
 
 def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per run, kind and first broken rule."""
-    return load.rejects_by_rule(*_read(spark, folder, "rooms", "students", "room_docs", "student_docs"))
+    return load.rejects_by_rule(*_read_checked(spark, folder))
 
 
 # Inspection of submitted records before loading.
@@ -286,7 +309,7 @@ def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
 def conflicting_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Skipped student records whose content differs from the stored student."""
     return runs.conflicting_resubmissions(
-        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+        *_read_checked(spark, folder)
     )
 
 
@@ -298,14 +321,14 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
 def late_room_students(spark: SparkSession, folder: str) -> DataFrame:
     """Students rejected because their room arrived only in a later run."""
     return runs.late_room_students(
-        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+        *_read_checked(spark, folder)
     )
 
 
 def head_counts_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Head count of every stored room after each load run."""
     return runs.head_counts_by_run(
-        *_read(spark, folder, "rooms", "students", "room_docs", "student_docs")
+        *_read_checked(spark, folder)
     )
 
 

@@ -66,19 +66,31 @@ def _grow(size: int) -> None:
             globals()[name] = np.multiply.accumulate(values)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span of `values` (one 64-bit number per byte); empty spans agree."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which hash_spans takes the hash of any span of `values`, one number per byte."""
     _grow(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _powers[: len(values)], out=sums[1:])
+    return sums
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of `values` (one 64-bit number per byte); empty spans agree."""
+    return hash_spans(running_sums(values), starts, ends)
+
+
+def hash_spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span, from running_sums."""
     hashes = (sums[ends] - sums[starts]) * _inverses[starts]
     return mix(hashes + (ends - starts).astype(np.uint64) * _STEP)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document number of every word, a run of bytes other than 0x20, 0x09-0x0D."""
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document number of every word, a run of bytes not marked in `between`."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1]

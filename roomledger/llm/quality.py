@@ -32,6 +32,7 @@ def statistics(text: Column) -> dict[str, Column]:
     return {
         "chars": F.char_length(text).cast("double"),
         "words": count(r"[^\x20\x09-\x0D]+"),
+        "echoes": count(r"(?<!\S)(\S++)\s+(?=\1(?!\S))"),  # words followed by themselves
         "capitals": count(r"[A-Z]"),
         "digits": count(r"[0-9]"),
         "marks": count(r"[!?.,;:]"),
@@ -49,6 +50,7 @@ RATIOS = {
     "digit_share": "_stat_digits / (_stat_chars + 1)",
     "mark_share": "_stat_marks / (_stat_words + 1)",
     "symbol_share": "_stat_symbols / (_stat_words + 1)",
+    "echo_share": "_stat_echoes / (_stat_words + 1)",
     "repeated_lines": "1 - _stat_distinct_lines / _stat_lines",
     "words_per_line": "_stat_words / _stat_lines",
 }

@@ -37,11 +37,12 @@ def bucket_starts(buckets: int) -> np.ndarray:
     return np.array([(i << 64) // buckets for i in range(buckets)], dtype=np.uint64)
 
 
-def answer(requests: DataFrame, reply: Callable, kind: str = "binary") -> DataFrame:
-    """One row per unit: `answers`, an array of (bucket, values).
+def answer(requests: DataFrame, reply: Callable, summary: Callable | None = None) -> DataFrame:
+    """Rows (unit, bucket, answer): for each unit, the packed values of the keys it asked for.
 
     For each bucket, `reply(keys, totals)` gets its distinct keys with their totals over all units and
-    returns an array with one value per key; each unit receives the values of the keys it asked for.
+    returns an array with one value per key. With `summary(keys, totals)`, each bucket adds a row without
+    a unit that holds the bytes this returns.
     """
 
     def match(table: pa.Table) -> pa.Table:
@@ -56,15 +57,22 @@ def answer(requests: DataFrame, reply: Callable, kind: str = "binary") -> DataFr
         spread = np.empty(len(every), dtype=values.dtype)
         spread[order] = np.repeat(values, np.diff(np.append(first, len(every))))
         cuts = np.cumsum([len(k) for k in asked])[:-1]
+        units, parts = table.column("unit").to_pylist(), [part.tobytes() for part in np.split(spread, cuts)]
+        if summary:
+            units, parts = [*units, None], [*parts, summary(ranked[first], totals)]
         return pa.table({
-            "unit": table.column("unit"),
-            "bucket": table.column("bucket"),
-            "answer": pa.array([part.tobytes() for part in np.split(spread, cuts)], pa.binary()),
+            "unit": pa.array(units, pa.int64()),
+            "bucket": pa.array([table.column("bucket")[0].as_py()] * len(units), pa.int32()),
+            "answer": pa.array(parts, pa.binary()),
         })
 
+    return requests.groupBy("bucket").applyInArrow(match, "unit long, bucket int, answer binary")
+
+
+def by_unit(answers: DataFrame) -> DataFrame:
+    """One row per unit: `answers`, its (bucket, answer) pairs in order."""
     return (
-        requests.groupBy("bucket")
-        .applyInArrow(match, "unit long, bucket int, answer binary")
+        answers.where("unit IS NOT NULL")
         .groupBy("unit")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "answer"))).alias("answers"))
     )

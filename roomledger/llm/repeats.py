@@ -20,8 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.exchange import ASKED, answer, ask, joined_answers
-from roomledger.llm.textbytes import distinct, hash_spans, running_sums, spread, text_blocks
+from roomledger.llm.exchange import ASKED, answer, ask, by_unit, joined_answers
+from roomledger.llm.textbytes import (
+    distinct,
+    hash_spans,
+    running_sums,
+    spread,
+    squeeze,
+    text_blocks,
+    unsqueeze,
+)
 from roomledger.session import scratch_path
 from roomledger.sources.tables import read_table
 
@@ -136,7 +144,7 @@ def _pack(rows: DataFrame) -> DataFrame:
                 keys = batch.column(0).slice(first, last - first).to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(keys[0])])]
-                    + [pa.array([x.tobytes()], pa.binary()) for x in (keys, data, offsets, table)],
+                    + [pa.array([squeeze(x)], pa.binary()) for x in (keys, data, offsets, table.view("<i8"))],
                     ["unit", "keys", "data", "offsets", "runs"],
                 )
 
@@ -161,7 +169,7 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH) -> DataF
     """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _pack(docs.select("key", "text").join(_marked_runs(docs, length), "key")).write.option("compression", "zstd").parquet(
+    _pack(docs.select("key", "text").join(_marked_runs(docs, length), "key")).write.parquet(
         f"{scratch}/units"
     )
     units = spark.read.parquet(f"{scratch}/units")
@@ -169,19 +177,18 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH) -> DataF
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for unit, data, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                _, hashes = _asked_strings(np.frombuffer(data, np.uint8), np.frombuffer(runs, _RUN), length)
+                _, hashes = _asked_strings(unsqueeze(data), unsqueeze(runs, _RUN), length)
                 keys, counts = np.unique(hashes, return_counts=True)
                 if len(keys):
                     yield ask(unit, keys, counts, buckets)
 
     requests = units.select("unit", "data", "runs").mapInArrow(request, ASKED)
-    replies = answer(requests, lambda keys, totals: (totals > 1).astype(np.uint8))
+    replies = by_unit(answer(requests, lambda keys, totals: (totals > 1).astype(np.uint8)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, data, offsets, runs, answers in zip(*(c.to_pylist() for c in batch.columns)):
-                data, runs = np.frombuffer(data, np.uint8), np.frombuffer(runs, _RUN)
-                offsets = np.frombuffer(offsets, np.int64)
+                data, runs, offsets = unsqueeze(data), unsqueeze(runs, _RUN), unsqueeze(offsets, np.int64)
                 starts, hashes = _asked_strings(data, runs, length)
                 repeated = joined_answers(answers, np.uint8)
                 single = starts[repeated[np.searchsorted(distinct(hashes), hashes)] == 1] if len(starts) else starts
@@ -199,7 +206,7 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH) -> DataF
                 kept = [data[a:b][~covered[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.frombuffer(keys, np.int64)), pa.array(np.diff(removed)),
+                        pa.array(unsqueeze(keys, np.int64)), pa.array(np.diff(removed)),
                         pa.array(np.diff(spans)), pa.array(kept, pa.binary()),
                     ],
                     ["key", "n_removed", "n_spans", "kept"],

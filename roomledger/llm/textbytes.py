@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 _BLOCK_BYTES = 4 << 20
 _SEED = 20240611
@@ -129,3 +130,13 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Indexes of all runs start, start + 1, ... of the given sizes, one run after another."""
     after = np.cumsum(sizes)
     return np.repeat(starts - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)
+
+
+def squeeze(data: np.ndarray) -> bytes:
+    """An array's bytes, compressed: texts that wait in a shuffle take a third of their size."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(data).data.cast("B") if len(data) else b"")
+
+
+def unsqueeze(data: bytes, kind=np.uint8) -> np.ndarray:
+    """Inverse of squeeze."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=kind)

@@ -103,7 +103,7 @@ def _run_rows(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _marked_runs(docs: DataFrame, length: int) -> DataFrame:
+def _marked_runs(docs: DataFrame, scratch: str, length: int) -> DataFrame:
     """Runs with a repeated core, per document: `whole` (1: repeated as a whole) and `asks`.
 
     Where the runs around one core differ, one run of each kind asks for its single strings.
@@ -112,7 +112,10 @@ def _marked_runs(docs: DataFrame, length: int) -> DataFrame:
     cores = runs.groupBy("core").agg(
         F.count("core").alias("rows"), (F.min("whole") != F.max("whole")).alias("differ")
     )
-    shared = runs.join(cores.where("rows > 1").select("core", "differ"), "core").drop("core")
+    runs.join(cores.where("rows > 1").select("core", "differ"), "core").drop("core").write.option(
+        "compression", "zstd"
+    ).parquet(f"{scratch}/shared")  # read by three branches below
+    shared = docs.sparkSession.read.parquet(f"{scratch}/shared")
     mixed = shared.where("differ")
     kinds = mixed.groupBy("whole").agg(
         F.count("whole").alias("rows"), F.min(F.struct("key", "first")).alias("one")
@@ -169,7 +172,7 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH) -> DataF
     """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _pack(docs.select("key", "text").join(_marked_runs(docs, length), "key")).write.parquet(
+    _pack(docs.select("key", "text").join(_marked_runs(docs, scratch, length), "key")).write.parquet(
         f"{scratch}/units"
     )
     units = spark.read.parquet(f"{scratch}/units")

@@ -112,9 +112,10 @@ def _marked_runs(docs: DataFrame, scratch: str, length: int) -> DataFrame:
     cores = runs.groupBy("core").agg(
         F.count("core").alias("rows"), (F.min("whole") != F.max("whole")).alias("differ")
     )
-    runs.join(cores.where("rows > 1").select("core", "differ"), "core").drop("core").write.option(
-        "compression", "zstd"
-    ).parquet(f"{scratch}/shared")  # read by three branches below
+    # Written first, so that the join has plain sides and can split the runs of a very common core.
+    cores.where("rows > 1").select("core", "differ").write.parquet(f"{scratch}/cores")
+    cores = docs.sparkSession.read.parquet(f"{scratch}/cores")
+    runs.join(cores, "core").drop("core").write.option("compression", "zstd").parquet(f"{scratch}/shared")
     shared = docs.sparkSession.read.parquet(f"{scratch}/shared")
     mixed = shared.where("differ")
     kinds = mixed.groupBy("whole").agg(

@@ -12,6 +12,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roomledger.operators.numbering import number_rows
 from roomledger.session import scratch_path
@@ -138,7 +139,7 @@ def mix_sources(
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_words(text: pd.Series, words: pd.Series) -> pd.Series:
     """The text up to the end of its given number of words."""
 

@@ -1,71 +1,104 @@
 """Quality scores from a sparse ensemble of readable rules over text statistics.
 
 Shallow trees propose rules (conjunctions of bounds on the statistics), a lasso logistic regression
-keeps the few that matter, and the result is a plain Spark expression: scoring needs no Python.
+keeps the few that matter, and the result is a plain Spark expression over the statistics.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from roomledger.llm.textbytes import (
+    BYTE_VALUES,
+    group_equal,
+    hash_spans,
+    mix,
+    running_sums,
+    text_blocks,
+    word_hashes,
+)
 from roomledger.llm.toxicity import held_out
 from roomledger.session import scratch_path
 from roomledger.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 3, 1
-_STAT = "_stat_"
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    lines = F.split(text, "\n")
+def _marked(characters: str) -> np.ndarray:
+    table = np.zeros(256, dtype=np.int64)
+    table[list(characters.encode())] = 1
+    return table
+
+
+_CAPITALS, _DIGITS = _marked("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _marked("0123456789")
+_MARKS, _SYMBOLS = _marked("!?.,;:"), _marked("#$%&*|<>{}[]=~^_@\\/+")
+_FEED = ord("\n")
+
+
+def statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """What the rules compare, for each text of a block: lengths, and shares that ignore length."""
+    texts = len(offsets) - 1
+
+    def count(marked: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(marked)])[offsets]).astype(float)
+
+    words, document = word_hashes(data, offsets)
+    echo = (words[1:] == words[:-1]) & (document[1:] == document[:-1])
+    many = np.bincount(document, minlength=texts).astype(float)
+    feeds = np.flatnonzero(data == _FEED)
+    starts, ends = np.sort(np.concatenate([offsets[:-1], feeds + 1])), np.sort(np.concatenate([feeds, offsets[1:]]))
+    line_of = np.searchsorted(offsets[1:], ends, side="left")
+    lines = np.bincount(line_of, minlength=texts).astype(float)
+    hashes = hash_spans(running_sums(BYTE_VALUES[data]), starts, np.maximum(starts, ends))
+    first, _ = group_equal(mix(hashes + line_of.astype(np.uint64)))
+    chars = count((data & 0xC0) != 0x80)
     return {
-        "chars": F.char_length(text).cast("double"),
-        "words": count(r"[^\x20\x09-\x0D]+"),
-        "echoes": count(r"(?<!\S)(\S++)\s+(?=\1(?!\S))"),  # words followed by themselves
-        "capitals": count(r"[A-Z]"),
-        "digits": count(r"[0-9]"),
-        "marks": count(r"[!?.,;:]"),
-        "symbols": count(r"[#$%&*|<>{}\[\]=~^_@\\/+]"),
-        "lines": F.size(lines).cast("double"),
-        "distinct_lines": F.size(F.array_distinct(lines)).cast("double"),
+        "words": many,
+        "word_length": chars / (many + 1),
+        "echo_share": np.bincount(document[1:][echo], minlength=texts) / (many + 1),
+        "capital_share": count(_CAPITALS[data]) / (chars + 1),
+        "digit_share": count(_DIGITS[data]) / (chars + 1),
+        "mark_share": count(_MARKS[data]) / (many + 1),
+        "symbol_share": count(_SYMBOLS[data]) / (many + 1),
+        "repeated_lines": 1 - np.bincount(line_of[first], minlength=texts) / np.maximum(lines, 1),
+        "words_per_line": many / np.maximum(lines, 1),
     }
 
 
-#: What the rules compare: lengths, and shares that do not depend on length.
-RATIOS = {
-    "words": "_stat_words",
-    "word_length": "_stat_chars / (_stat_words + 1)",
-    "capital_share": "_stat_capitals / (_stat_chars + 1)",
-    "digit_share": "_stat_digits / (_stat_chars + 1)",
-    "mark_share": "_stat_marks / (_stat_words + 1)",
-    "symbol_share": "_stat_symbols / (_stat_words + 1)",
-    "echo_share": "_stat_echoes / (_stat_words + 1)",
-    "repeated_lines": "1 - _stat_distinct_lines / _stat_lines",
-    "words_per_line": "_stat_words / _stat_lines",
-}
+STATISTICS = tuple("_stat_" + name for name in statistics(np.zeros(1, np.uint8), np.array([0, 1])))
+
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Add one column per entry of STATISTICS; a null text counts as empty."""
+    docs = docs.select(*(c for c in docs.columns if c not in STATISTICS))
+    place = docs.columns.index("text")
+    fields = [StructField(name, DoubleType()) for name in STATISTICS]
 
-def with_ratios(docs: DataFrame) -> DataFrame:
-    """Add one column `_stat_<name>` per entry of RATIOS."""
-    counted = docs.withColumns({_STAT + k: v for k, v in statistics(F.col("text")).items()})
-    ratios = {f"_stat_r_{k}": F.expr(v) for k, v in RATIOS.items()}
-    return counted.withColumns(ratios).drop(*(_STAT + k for k in statistics(F.col("text"))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_blocks(batch.column(place)):
+                columns = batch.slice(first, last - first).columns
+                columns += [pa.array(x) for x in statistics(data, offsets).values()]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *STATISTICS])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *fields]))
 
 
 @dataclass
 class RuleEnsemble:
-    """Weighted rules; a rule is an SQL condition over the `_stat_r_` columns."""
+    """Weighted rules; a rule is an SQL condition over the STATISTICS columns."""
 
     intercept: float
     rules: list[tuple[str, float]]
@@ -99,11 +132,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, scratch: str) -> RuleEnsembl
     Without both labels there is no rule and the score is the smoothed share of label 1. `scratch` is
     a new folder for the training statistics.
     """
-    names = [f"_stat_r_{k}" for k in RATIOS]
+    names = list(STATISTICS)
     known = labels.where(
         F.col("quality").isin(0, 1) & ~held_out(HELD_OUT_FOLD, FOLDS)
     ).select("doc_id", F.col("quality").cast("double").alias("label"))
-    measured = with_ratios(docs.select("doc_id", "text")).select("doc_id", *names)
+    measured = with_statistics(docs.select("doc_id", "text")).select("doc_id", *names)
     measured.join(known, "doc_id").select("label", *names).write.parquet(f"{scratch}/training")
     rows = docs.sparkSession.read.parquet(f"{scratch}/training")
     total, good = rows.agg(F.count("label"), F.sum("label")).first()
@@ -115,12 +148,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, scratch: str) -> RuleEnsembl
         numTrees=20, maxDepth=3, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=5
     ).fit(VectorAssembler(inputCols=names, outputCol="features").transform(rows))
     rules = tree_rules(forest.toDebugString, names)
-    held = rows.select(
-        "label", F.array(*(F.expr(rule).cast("double") for rule in rules)).alias("held")
-    )
+    held = F.array(*(F.expr(rule).cast("double") for rule in rules)).alias("held")
+    # Texts that keep and break the same rules are one weighted row, so the lasso's passes are short.
+    rows.select("label", held).groupBy("label", "held").agg(
+        F.count("label").cast("double").alias("texts")
+    ).write.parquet(f"{scratch}/held")
+    held = docs.sparkSession.read.parquet(f"{scratch}/held")
     lasso = LogisticRegression(
-        elasticNetParam=1.0, regParam=0.001, standardization=False, maxIter=60
-    ).fit(held.select("label", array_to_vector("held").alias("features")))
+        elasticNetParam=1.0, regParam=0.001, standardization=False, maxIter=60, weightCol="texts"
+    ).fit(held.select("label", "texts", array_to_vector("held").alias("features")))
     weights = lasso.coefficients.toArray()
     return RuleEnsemble(
         float(lasso.intercept), [(r, float(w)) for r, w in zip(rules, weights) if abs(w) > 1e-6]
@@ -130,7 +166,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, scratch: str) -> RuleEnsembl
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     """Add `score` (0 to 1, higher: good likelier) to documents; null texts are empty."""
     columns = [c for c in docs.columns if c != "score"]
-    return with_ratios(docs.select(*columns)).select(*columns, ensemble.score().alias("score"))
+    return with_statistics(docs.select(*columns)).select(*columns, ensemble.score().alias("score"))
 
 
 def rated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -552,10 +552,10 @@ def _streamed_store(spark: SparkSession, folder: str, with_students: bool = True
     rooms, students = _read(spark, folder, "rooms", "students")
     kept = scratch_path(spark, "stream")
     store.seed_store(spark, kept, rooms, students)
-    room_stream = feed_load.read_doc_stream(spark, folder, "room_docs.parquet")
-    student_stream = (
-        feed_load.read_doc_stream(spark, folder, "student_docs.parquet") if with_students else None
-    )
+    # The glob takes a table of one file as well as a folder of part files.
+    stream = lambda name: feed_load.read_doc_stream(spark, f"{folder.rstrip('/')}/{name}.parquet*")
+    room_stream = stream("room_docs")
+    student_stream = stream("student_docs") if with_students else None
     feed_load.run_to_completion(spark, kept, room_stream, student_stream, f"{kept}/_checkpoint")
     return kept
 

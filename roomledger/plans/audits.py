@@ -17,7 +17,8 @@ from roomledger.schema import DEFAULT_AS_OF
 
 def empty_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Stored rooms no student names as room_id: (id, name)."""
-    occupied = students.where(F.col("room_id").isNotNull()).select(F.col("room_id").alias("id"))
+    # Distinct first: a crowded room then sends one row per task to the join, not one per student.
+    occupied = students.where(F.col("room_id").isNotNull()).select(F.col("room_id").alias("id")).distinct()
     return rooms.select("id", "name").join(occupied, "id", "left_anti")
 
 

@@ -130,16 +130,17 @@ def _commit(spark: SparkSession, store: str, runs: DataFrame, attempt: str) -> N
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     runs.select(
         F.col("run_id").cast("int"), F.lit(attempt).alias("attempt"), F.lit(now).cast("timestamp_ntz").alias("applied_at")
-    ).write.mode("append").parquet(table_path(store, "applied_runs"))
+    ).coalesce(1).write.mode("append").parquet(table_path(store, "applied_runs"))  # one file: all or none
 
 
 def seed_store(spark: SparkSession, store: str, rooms: DataFrame, students: DataFrame) -> None:
     """Start a store from given tables: they become its load_run 0 rows. No-op once seeded."""
     if ledger(spark, store).where(F.col("run_id") == 0).limit(1).count() > 0:
         return
-    _append(rooms.select("id", "name"), table_path(store, "rooms"), 0, GIVEN)
-    _append(students.select(*load.STUDENT_FIELDS), table_path(store, "students"), 0, GIVEN)
-    _commit(spark, store, spark.createDataFrame([(0,)], "run_id int"), GIVEN)
+    attempt = f"{GIVEN}-{uuid.uuid4().hex}"  # rows of a seeding that stopped halfway stay unseen
+    _append(rooms.select("id", "name"), table_path(store, "rooms"), 0, attempt)
+    _append(students.select(*load.STUDENT_FIELDS), table_path(store, "students"), 0, attempt)
+    _commit(spark, store, spark.createDataFrame([(0,)], "run_id int"), attempt)
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:

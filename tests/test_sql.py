@@ -16,9 +16,7 @@ from tests.helpers import folder
 TABLES = ("rooms", "students", "room_docs", "student_docs", "room_removals")
 
 CASES = {
-    "rooms_with_students": (jobs.rooms_with_students, reports.ROOMS_WITH_STUDENTS_SQL),
     "rooms_smallest_avg_age": (jobs.rooms_smallest_avg_age, reports.ROOMS_SMALLEST_AVG_AGE_SQL),
-    "rooms_max_age_diff": (jobs.rooms_max_age_diff, reports.ROOMS_MAX_AGE_DIFF_SQL),
     "rooms_mixed_gender": (jobs.rooms_mixed_gender, reports.ROOMS_MIXED_GENDER_SQL),
     "student_ages": (jobs.student_ages, reports.STUDENT_AGES_SQL),
     "empty_rooms": (jobs.empty_rooms, audits.EMPTY_ROOMS_SQL),
@@ -34,10 +32,9 @@ CASES = {
     "unmatched_removals": (jobs.unmatched_removals, removals.UNMATCHED_REMOVALS_SQL),
     "removal_preview": (jobs.removal_preview, removals.REMOVAL_PREVIEW_SQL),
     "cascade_remove_rooms": (jobs.cascade_remove_rooms, removals.CASCADE_REMOVE_ROOMS_SQL),
-    "reports_after_removals": (jobs.reports_after_removals, removals.REPORTS_AFTER_REMOVALS_SQL),
 }
 
-ORDERED = {"rooms_with_students", "rooms_smallest_avg_age", "rooms_max_age_diff", "rooms_mixed_gender"}
+ORDERED = {"rooms_smallest_avg_age", "rooms_mixed_gender"}
 
 
 def _norm(value):

@@ -120,3 +120,13 @@ def test_runs_wait_for_every_feed(spark, data_dir, tmp_path):
     query = feed_load.start_load(spark, kept, *_streams(spark, landing), str(tmp_path / "ck"))
     query.awaitTermination()
     assert store.ledger(spark, kept).where("run_id > 0").count() == 0
+
+
+def test_streamed_tables_of_several_files(spark, data_dir, tmp_path):
+    """A table written as part files streams as completely as the batch load reads it."""
+    for name in ("rooms", "students", "room_docs", "student_docs"):
+        source = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+        source.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.stream_load_rooms(spark, str(tmp_path)).collect()
+    want = jobs.load_rooms(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

@@ -25,6 +25,8 @@ _HASH_BITS = 20
 _STEMS = (4, 5, 6, 7)
 _MOST_TERMS = 4096
 _FACTORS = 8
+_CHANCE = 6.6  # chi-square that one unrelated term in a hundred exceeds
+_LEAST_STEPS = 1500
 
 #: Bytes between terms: all of ASCII but letters and digits.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -85,8 +87,8 @@ def _logistic(score: np.ndarray) -> np.ndarray:
 def train(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 30) -> FactorizationMachine:
     """Fit by AdaGrad in batches. `documents` holds (hashed term, count) rows for each text.
 
-    Terms of fewer than three texts, and all but the 4,096 whose presence tells most about the label,
-    are left out. Without both labels, the score is the smoothed share of label 1.
+    Terms of fewer than three texts, terms whose link to the label may be chance, and all but the 4,096
+    that tell most about it are left out. Without both labels, the score is the smoothed share of label 1.
     """
     random = np.random.default_rng(7)
     positive, total = int(labels.sum()), len(labels)
@@ -100,8 +102,8 @@ def train(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 30) ->
     seen = np.bincount(term, minlength=1 << _HASH_BITS)
     toxic = np.bincount(term, labels[row], 1 << _HASH_BITS)
     share = positive / total
-    telling = (toxic - seen * share) ** 2 / (seen + 1.0)
-    telling[seen < 3] = 0
+    telling = (toxic - seen * share) ** 2 / ((seen + 1.0) * share * (1 - share))
+    telling[(seen < 3) | (telling < _CHANCE)] = 0
     chosen = np.argsort(-telling, kind="stable")[: min(_MOST_TERMS, int((telling > 0).sum()))]
     slot[chosen] = np.arange(len(chosen))
     use = slot[term] >= 0
@@ -112,7 +114,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 30) ->
     begins = np.searchsorted(row, np.arange(total + 1))
     speed_w, speed_v = np.full(len(machine.weights), 1e-6), np.full(machine.factors.shape, 1e-6)
     batch, decay = 256, 1e-4
-    for _ in range(rounds):
+    for _ in range(max(rounds, _LEAST_STEPS * batch // total)):  # few texts need more rounds
         for group in np.array_split(random.permutation(total), -(-total // batch)):
             lengths = begins[group + 1] - begins[group]
             at = np.concatenate([np.arange(begins[g], begins[g + 1]) for g in group])

@@ -7,8 +7,9 @@ the similarity of a pair, and pairs that may reach the threshold are compared sh
 Documents with equal sets are one class from the start. Lists of up to `LIST_ROWS` classes give all
 their pairs. In a longer list, each class meets a few hubs: the member with the most common values,
 which in a group of near copies is the text they derive from, and some chosen by hash, others in each
-list. Two documents that share a common passage only, and are similar beyond it, also share rarer values
-and meet in those lists.
+list. What the hubs leave apart is compared afterwards: all pairs of a long list whose classes are still in
+different components. A pair that met in a short list needs no such look, so a class enters only the rarest
+of its long lists, and none if most of its values are rare.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SKETCH = 32
 LISTED = 16
 LIST_ROWS = 32
 _RANDOM_HUBS = 3
+_BLOCK_ROWS = 500
 _KEY_BITS = 44
 
 
@@ -99,6 +101,25 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
+def _least_estimate(percent: int, values: int) -> float:
+    """Four standard deviations below the threshold, so that a pair above it is hardly ever lost."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / values) ** 0.5
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches allow the threshold, with the estimate."""
+    sketch = lambda name: classes.selectExpr(f"rep AS {name}", f"sketch AS s_{name}")
+    together = f"slice(array_sort(array_union(s_a, s_b)), 1, {SKETCH})"
+    return (
+        pairs.join(sketch("a"), "a")
+        .join(sketch("b"), "b")
+        .withColumn("_union", F.expr(together))
+        .withColumn("estimate", F.expr("size(array_intersect(array_intersect(_union, s_a), s_b)) / size(_union)"))
+        .where(F.col("estimate") >= _least_estimate(percent, SKETCH))
+        .select("a", "b", "estimate")
+    )
+
+
 def _candidates(classes: DataFrame, scratch: str, percent: int) -> DataFrame:
     """Pairs a < b of classes that meet in a list and whose sketches allow the threshold."""
     spark = classes.sparkSession
@@ -131,20 +152,49 @@ def _candidates(classes: DataFrame, scratch: str, percent: int) -> DataFrame:
         .where(f"rep != hub.rep AND {alike}")
         .select(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b"))
     )
-    sketch = lambda name: classes.selectExpr(f"rep AS {name}", f"sketch AS s_{name}")
-    together = f"slice(array_sort(array_union(s_a, s_b)), 1, {SKETCH})"
-    # Four standard deviations below the threshold, so that a pair above it is hardly ever lost.
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5
-    return (
-        pairs.unionByName(stars)
-        .distinct()
-        .join(sketch("a"), "a")
-        .join(sketch("b"), "b")
-        .withColumn("_union", F.expr(together))
-        .withColumn("estimate", F.expr("size(array_intersect(array_intersect(_union, s_a), s_b)) / size(_union)"))
-        .where(F.col("estimate") >= least)
-        .select("a", "b", "estimate")
+    return _estimated(pairs.unionByName(stars).distinct(), classes, percent)
+
+
+def _apart(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs a < b of long lists that are in different components and whose sketches allow the threshold.
+
+    A pair above the threshold that met in no short list shares at least `needed` long ones. Ordered from
+    rare to common, the first lists of both classes, all but `needed` - 1, then have one in common.
+    """
+    needed = F.ceil(F.lit(_least_estimate(percent, LISTED)) * F.least("n_shingles", F.lit(LISTED)))
+    held = F.sort_array(F.collect_list(F.struct("rows", "value")))
+    rows = (
+        lists.where(F.col("rows") > LIST_ROWS)
+        .groupBy("rep", "n_shingles")
+        .agg(held.alias("held"))
+        .withColumn("first", (F.size("held") - needed + 1).cast("int"))
+        .where("first > 0")
+        .select("rep", "n_shingles", F.explode(F.slice("held", 1, F.col("first"))).alias("list"))
+        .select("rep", "n_shingles", "list.value")
+        .join(found.withColumnRenamed("node", "rep"), "rep", "left")
+        .withColumn("component", F.coalesce("component", "rep"))
+    )
+    split = rows.groupBy("value").agg(
+        F.ceil(F.count("rep") / _BLOCK_ROWS).alias("blocks"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    rows = rows.join(split.where("low < high").drop("low", "high"), "value").join(
+        classes.select("rep", "sketch"), "rep"
+    )
+    # One side of a list is dealt out in blocks, the other meets every block.
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("rep", "n_shingles", "component", "sketch")]
+    left = rows.select("value", F.expr("pmod(xxhash64(rep), blocks)").alias("block"), *side("a"))
+    right = rows.select("value", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), *side("b"))
+    shared = (
+        f"size(array_intersect(sketch_a, sketch_b)) >= {_least_estimate(percent, SKETCH)}"
+        f" * least({SKETCH}, greatest(n_shingles_a, n_shingles_b))"
     )
+    alike = f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
+    met = F.expr(f"rep_a < rep_b AND component_a != component_b AND {alike} AND {shared}")
+    on = (left["value"] == right["value"]) & (left["block"] == right["block"]) & met
+    pairs = left.join(right, on).selectExpr("rep_a AS a", "rep_b AS b").distinct()
+    return _estimated(pairs, classes, percent)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -186,8 +236,9 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     linked to their copies, but name no component. An empty table gives an empty one. `scratch` is a new
     folder.
 
-    Links are confirmed in two steps: each class first with its likeliest partner, then, of the pairs that
-    would still join two components, all. So a group of copies is not compared pair by pair.
+    Links are confirmed in three steps: each class first with its likeliest partner; then, of the pairs that
+    would still join two components, all; then the pairs of long lists that are still apart. So a group of
+    copies is not compared pair by pair.
     """
     spark = docs.sparkSession
     _sketches(docs, likeness.words).write.parquet(f"{scratch}/sketches")
@@ -200,10 +251,12 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     _candidates(classes, scratch, likeness.percent).write.parquet(f"{scratch}/pairs")
     pairs = spark.read.parquet(f"{scratch}/pairs")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(ends, "rep").dropDuplicates(
-        ["rep"]
-    ).write.parquet(f"{scratch}/texts")
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+        own = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
+        return own.join(ends, "rep").dropDuplicates(["rep"])
+
+    texts_of(pairs).write.parquet(f"{scratch}/texts")
     texts = spark.read.parquet(f"{scratch}/texts")
 
     directed = pairs.unionByName(pairs.selectExpr("b AS a", "a AS b", "estimate"))
@@ -221,7 +274,16 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     )
     _confirmed(open_pairs, texts, likeness).write.parquet(f"{scratch}/second")
     links = links.unionByName(spark.read.parquet(f"{scratch}/second"))
-    found = connected_components(links, f"{scratch}/components")
+    found = connected_components(links, f"{scratch}/joined")
+
+    lists = spark.read.parquet(f"{scratch}/lists")
+    apart = _apart(lists, classes, found, likeness.percent).join(pairs, ["a", "b"], "left_anti")
+    apart.write.parquet(f"{scratch}/apart")
+    apart = spark.read.parquet(f"{scratch}/apart")
+    if not apart.isEmpty():
+        _confirmed(apart, texts_of(apart), likeness).write.parquet(f"{scratch}/third")
+        links = links.unionByName(spark.read.parquet(f"{scratch}/third"))
+        found = connected_components(links, f"{scratch}/components")
 
     named = classes.join(found, F.col("rep") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "rep").alias("component_id")

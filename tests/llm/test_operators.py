@@ -159,24 +159,51 @@ def test_language_counts_and_total_probability(docs, none, scratch):
     assert language.score_texts(none, f"{scratch}/b").count() == 0
 
 
-def test_near_duplicate_groups(docs, none, scratch):
+def _groups(texts: dict) -> dict:
+    """(set size, smallest linked id) of each text, by comparing all pairs of two-word shingle sets."""
     sets = {}
-    for i, text, *_ in ROWS:
+    for i, text in texts.items():
         own = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = set(zip(own, own[1:])) or ({tuple(own)} if own else set())
-    group = {i: i for i in sets}
-    for _ in sets:
-        for i in sets:
-            for j in sets:
-                if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                    group[i] = group[j] = min(group[i], group[j])
-    found = neardup.near_duplicates(docs, f"{scratch}/a", neardup.Likeness(words=2)).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
-        i: (len(sets[i]), group[i]) for i in sets
+    near = {
+        i: [j for j in sets if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+        for i in sets
     }
+    group = {}
+    for i in sorted(sets):
+        todo = [i]
+        while todo:
+            j = todo.pop()
+            if j not in group:
+                group[j] = i
+                todo += near[j]
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicate_groups(docs, none, scratch):
+    found = neardup.near_duplicates(docs, f"{scratch}/a", neardup.Likeness(words=2)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(
+        {i: text for i, text, *_ in ROWS}
+    )
     assert neardup.near_duplicates(none, f"{scratch}/b").count() == 0
 
 
+def test_copies_of_copies_keep_their_links(spark, scratch):
+    # Made-up texts, each an earlier one with some words replaced: many are far from any common ancestor.
+    rng = random.Random(3)
+    texts = [[f"w{i}" for i in range(150)]]
+    while len(texts) < 500:
+        own = list(rng.choice(texts))
+        for place in rng.sample(range(150), rng.choice((3, 7, 9))):
+            own[place] = f"x{rng.randrange(10**6)}"
+        texts.append(own)
+    rows = {i: " ".join(own) for i, own in enumerate(rng.sample(texts, len(texts)))}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = neardup.near_duplicates(docs, scratch, neardup.Likeness(words=2)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows)
+    assert not spark.read.parquet(f"{scratch}/apart").isEmpty()
+
+
 def test_classifiers_on_made_up_labels(spark, none, scratch):
     # Made-up texts: "vile" marks toxic ones, stuttering marks poor ones.
     rng = random.Random(5)

@@ -7,9 +7,9 @@ the similarity of a pair, and pairs that may reach the threshold are compared sh
 Documents with equal sets are one class from the start. Lists of up to `LIST_ROWS` classes give all
 their pairs. In a longer list, each class meets a few hubs: the member with the most common values,
 which in a group of near copies is the text they derive from, and some chosen by hash, others in each
-list. What the hubs leave apart is compared afterwards: all pairs of a long list whose classes are still in
-different components. A pair that met in a short list needs no such look, so a class enters only the rarest
-of its long lists, and none if most of its values are rare.
+list. What the hubs leave apart is looked at afterwards, for the classes of long lists that hold several
+components: two sets above the threshold share one of their rarest shingles (all but the threshold's share of
+the set, and one more), so classes meet again in lists of those, taken from their full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
@@ -155,18 +155,17 @@ def _candidates(classes: DataFrame, scratch: str, percent: int) -> DataFrame:
     return _estimated(pairs.unionByName(stars).distinct(), classes, percent)
 
 
-def _apart(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs a < b of long lists that are in different components and whose sketches allow the threshold.
+def _crowded(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """(rep, n_shingles, component) of classes that may have a link to another component left in a long list.
 
     A pair above the threshold that met in no short list shares at least `needed` long ones. Ordered from
     rare to common, the first lists of both classes, all but `needed` - 1, then have one in common.
     """
     needed = F.ceil(F.lit(_least_estimate(percent, LISTED)) * F.least("n_shingles", F.lit(LISTED)))
-    held = F.sort_array(F.collect_list(F.struct("rows", "value")))
     rows = (
         lists.where(F.col("rows") > LIST_ROWS)
         .groupBy("rep", "n_shingles")
-        .agg(held.alias("held"))
+        .agg(F.sort_array(F.collect_list(F.struct("rows", "value"))).alias("held"))
         .withColumn("first", (F.size("held") - needed + 1).cast("int"))
         .where("first > 0")
         .select("rep", "n_shingles", F.explode(F.slice("held", 1, F.col("first"))).alias("list"))
@@ -174,27 +173,53 @@ def _apart(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int)
         .join(found.withColumnRenamed("node", "rep"), "rep", "left")
         .withColumn("component", F.coalesce("component", "rep"))
     )
-    split = rows.groupBy("value").agg(
-        F.ceil(F.count("rep") / _BLOCK_ROWS).alias("blocks"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    rows = rows.join(split.where("low < high").drop("low", "high"), "value").join(
-        classes.select("rep", "sketch"), "rep"
-    )
+    return rows.join(_mixed(rows), "value").select("rep", "n_shingles", "component").distinct()
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The values that classes of several components hold, and the blocks to deal each one's rows in."""
+    blocks = F.ceil(F.count("rep") / _BLOCK_ROWS).alias("blocks")
+    ends = F.min("component").alias("low"), F.max("component").alias("high")
+    return rows.groupBy("value").agg(blocks, *ends).where("low < high").select("value", "blocks")
+
+
+def _apart(crowded: DataFrame, docs: DataFrame, scratch: str, likeness: Likeness) -> DataFrame:
+    """Pairs a < b of `crowded` classes of different components that share one of their rarest shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_blocks(batch.column(1)):
+                document, values = shingles(data, offsets, likeness.words)
+                ends = np.searchsorted(document, np.arange(last - first + 1))
+                own = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), own], ["rep", "own"])
+
+    spark = crowded.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(crowded.select("rep"), "rep")
+    texts.mapInArrow(run, "rep long, own array<long>").dropDuplicates(["rep"]).select(
+        "rep", F.explode("own").alias("value")
+    ).write.parquet(f"{scratch}/shingles")
+    own = spark.read.parquet(f"{scratch}/shingles")
+    holders = own.groupBy("value").agg(F.count("rep").alias("holders")).where("holders > 1")
+    # Shingles of one holder come first and link nothing: they only use up places.
+    place = F.row_number().over(Window.partitionBy("rep").orderBy("holders", "value"))
+    spare = F.expr(f"n_shingles - ceil({likeness.percent} * n_shingles / 100) + 1")
+    shared = own.join(holders, "value").join(crowded, "rep")
+    alone = F.col("n_shingles") - F.count("value").over(Window.partitionBy("rep"))
+    shared.withColumn("place", place + alone).where(F.col("place") <= spare).select(
+        "rep", "n_shingles", "component", "value"
+    ).write.parquet(f"{scratch}/rarest")
+    rows = spark.read.parquet(f"{scratch}/rarest")
+    rows = rows.join(_mixed(rows), "value")
     # One side of a list is dealt out in blocks, the other meets every block.
-    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("rep", "n_shingles", "component", "sketch")]
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("rep", "n_shingles", "component")]
     left = rows.select("value", F.expr("pmod(xxhash64(rep), blocks)").alias("block"), *side("a"))
     right = rows.select("value", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), *side("b"))
-    shared = (
-        f"size(array_intersect(sketch_a, sketch_b)) >= {_least_estimate(percent, SKETCH)}"
-        f" * least({SKETCH}, greatest(n_shingles_a, n_shingles_b))"
-    )
-    alike = f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
-    met = F.expr(f"rep_a < rep_b AND component_a != component_b AND {alike} AND {shared}")
-    on = (left["value"] == right["value"]) & (left["block"] == right["block"]) & met
-    pairs = left.join(right, on).selectExpr("rep_a AS a", "rep_b AS b").distinct()
-    return _estimated(pairs, classes, percent)
+    sizes = "least(n_shingles_a, n_shingles_b)", "greatest(n_shingles_a, n_shingles_b)"
+    alike = f"100 * {sizes[0]} >= {likeness.percent} * {sizes[1]}"
+    on = (left["value"] == right["value"]) & (left["block"] == right["block"])
+    met = left.join(right, on & F.expr(f"rep_a < rep_b AND component_a != component_b AND {alike}"))
+    return met.selectExpr("rep_a AS a", "rep_b AS b").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -277,10 +302,12 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     found = connected_components(links, f"{scratch}/joined")
 
     lists = spark.read.parquet(f"{scratch}/lists")
-    apart = _apart(lists, classes, found, likeness.percent).join(pairs, ["a", "b"], "left_anti")
-    apart.write.parquet(f"{scratch}/apart")
-    apart = spark.read.parquet(f"{scratch}/apart")
-    if not apart.isEmpty():
+    _crowded(lists, found, likeness.percent).write.parquet(f"{scratch}/crowded")
+    crowded = spark.read.parquet(f"{scratch}/crowded")
+    if not crowded.isEmpty():
+        apart = _apart(crowded, docs, scratch, likeness).join(pairs, ["a", "b"], "left_anti")
+        _estimated(apart, classes, likeness.percent).write.parquet(f"{scratch}/apart")
+        apart = spark.read.parquet(f"{scratch}/apart")
         _confirmed(apart, texts_of(apart), likeness).write.parquet(f"{scratch}/third")
         links = links.unionByName(spark.read.parquet(f"{scratch}/third"))
         found = connected_components(links, f"{scratch}/components")

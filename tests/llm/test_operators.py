@@ -201,7 +201,8 @@ def test_copies_of_copies_keep_their_links(spark, scratch):
     docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     found = neardup.near_duplicates(docs, scratch, neardup.Likeness(words=2)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows)
-    assert not spark.read.parquet(f"{scratch}/apart").isEmpty()
+    # Some of these links are found only by the last look at long lists.
+    assert not spark.read.parquet(f"{scratch}/third").isEmpty()
 
 
 def test_classifiers_on_made_up_labels(spark, none, scratch):

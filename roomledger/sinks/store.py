@@ -12,11 +12,11 @@ Layout of a store folder:
 A run becomes visible only when its ledger row is written, after every table of the run is
 written, and readers see only the (load_run, attempt) partitions the ledger names. A load that
 stops part way therefore leaves nothing of its runs visible; applying the runs again writes a
-new attempt and commits that one. No file is ever rewritten or deleted, and re-applying an
-applied run does nothing.
+new attempt and commits that one. No file is ever rewritten or deleted, and re-applying
+applied records does nothing.
 
-A folder of plain Parquet tables (`rooms.parquet`, `students.parquet` without partitions) is
-also read as a store whose rows are all given.
+A folder of plain Parquet tables (`rooms.parquet`, `students.parquet` without partitions) can be
+read as a store whose rows are all given, but runs are applied only to a store seeded from it.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def create_tables(spark: SparkSession, store: str) -> DataFrame:
     for name in ("rooms", "students"):
         path = table_path(store, name)
         if _read_or_none(spark, path) is None:
-            empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
+            empty = spark.createDataFrame([], ROOMS if name == "rooms" else STUDENTS)
             empty.write.mode("ignore").parquet(f"{path}/load_run=0/attempt={GIVEN}")
     counts = [
         read_stored(spark, store, name)
@@ -158,7 +158,10 @@ def apply_runs(
     upto: int | None = None,
     commit: bool = True,
 ) -> list[int]:
-    """Apply every submitted run not yet in the ledger (and at most `upto`) to the store.
+    """Apply every submitted record without an outcome (of runs up to `upto`) to the store.
+
+    Records of an applied run that arrive late are judged against the tables as they are then, and
+    join their run as another attempt. Plain tables are refused: seed a new store from them.
 
     All pending records are parsed and checked once and written to a staging table first, so a
     record that is not JSON stops the load before any stored table is written. A record
@@ -170,17 +173,23 @@ def apply_runs(
     store exactly as a stop before the commit would.
     """
     attempt = f"a{uuid.uuid4().hex}"  # a letter first: never read back as a number
-    applied = bounded_broadcast(ledger(spark, store).select("run_id"))
+    for name in ("rooms", "students"):
+        table = _read_or_none(spark, table_path(store, name))
+        if table is not None and "load_run" not in table.columns:
+            # Partitions beside plain files would hide the plain files' rows from every reader.
+            raise ValueError(f"{table_path(store, name)} is a plain table: seed a new store from it")
+    judged = read_stored(spark, store, "outcomes")
 
-    def pending(docs: DataFrame) -> DataFrame:
+    def pending(docs: DataFrame, kind: str) -> DataFrame:
         if upto is not None:
             docs = docs.where(F.col("run_id") <= upto)
-        docs = docs.select("file", "pos", "run_id", "doc").join(applied, "run_id", "left_anti")
+        done = judged.where(F.col("kind") == kind).select("run_id", "file", "pos")
+        docs = docs.select("file", "pos", "run_id", "doc").join(done, ["run_id", "file", "pos"], "left_anti")
         return docs.dropDuplicates(["file", "pos"])
 
     staging = f"{store.rstrip('/')}/staging/{attempt}"
     for kind, docs in (("room", room_docs), ("student", student_docs)):
-        checked_records(pending(docs), kind).write.parquet(f"{staging}/{kind}.parquet")
+        checked_records(pending(docs, kind), kind).write.parquet(f"{staging}/{kind}.parquet")
     room_checked = spark.read.parquet(f"{staging}/room.parquet")
     student_checked = spark.read.parquet(f"{staging}/student.parquet")
 

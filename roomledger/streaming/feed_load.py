@@ -14,8 +14,9 @@ Restarts and repeated deliveries are safe at every step:
 * the stream's checkpoint replays an unfinished micro-batch under the same batch id, and the
   inbox and progress folders of a batch id are overwritten, never added to;
 * a record delivered twice (same file and pos) is applied once;
-* the ledger names the applied runs, so a run is never applied twice, and a run whose tables
-  were written but not committed stays invisible until it is applied again in full.
+* a record with an outcome is never applied again, one that arrives after its run was applied
+  still gets its outcome, and a run whose tables were written but not committed stays invisible
+  until it is applied again in full.
 """
 
 from __future__ import annotations
@@ -59,12 +60,13 @@ def _inbox(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def _pending_runs(spark: SparkSession, store: str) -> list[int]:
-    """Runs that have records in the inbox and are not in the ledger, ascending."""
+    """Runs with records in the inbox that have no outcome yet, late ones included, ascending."""
     inbox = _inbox(spark, store)
     if inbox is None:
         return []
-    applied = store_mod.ledger(spark, store).select("run_id")
-    runs = inbox.select("run_id").distinct().join(applied, "run_id", "left_anti")
+    record = ["kind", "run_id", "file", "pos"]
+    judged = store_mod.read_stored(spark, store, "outcomes").select(*record)
+    runs = inbox.select(*record).join(judged, record, "left_anti").select("run_id").distinct()
     # One row per run number: a handful of integers.
     return sorted(r["run_id"] for r in runs.collect())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from roomledger import jobs
@@ -33,6 +34,9 @@ def test_create_tables_keeps_rows_and_adds_missing(spark, tmp_path):
         "struct<id:bigint,name:string,birthday:date,sex:string,room_id:bigint>"
     )
     assert spark.read.parquet(os.path.join(given, "rooms.parquet")).count() == 2
+    part = next((tmp_path / "given" / "students.parquet").rglob("part-*.parquet"))
+    written = pq.read_schema(part)
+    assert [name for name in written.names if not written.field(name).nullable] == ["id", "name", "birthday"]
 
 
 @pytest.mark.parametrize("stopped_after", [0, 1, 3, 5, 6])
@@ -62,6 +66,33 @@ def test_uncommitted_run_is_invisible_and_reapplying_changes_nothing(spark, data
     )
 
 
+def test_late_records_of_an_applied_run_get_one_outcome_each(spark, data_dir, tmp_path):
+    base = folder(data_dir, "sf0.001")
+    rooms, students, room_docs, student_docs = (
+        spark.read.parquet(f"{base}/{n}.parquet") for n in ("rooms", "students", "room_docs", "student_docs")
+    )
+    path = str(tmp_path / "store")
+    store.seed_store(spark, path, rooms, students)
+    store.apply_runs(spark, path, room_docs, student_docs.where("pos % 2 = 0"))
+    store.apply_runs(spark, path, room_docs, student_docs)
+    judged = store.read_stored(spark, path, "outcomes").select("kind", "file", "pos")
+    submitted = room_docs.select("file", "pos").distinct().count() + student_docs.select("file", "pos").distinct().count()
+    assert judged.count() == judged.distinct().count() == submitted
+    ids = store.read_stored(spark, path, "students").select("id")
+    assert ids.count() == ids.distinct().count()
+
+
+def test_runs_are_not_applied_to_plain_tables(spark, tmp_path):
+    given = str(tmp_path / "given")
+    spark.createDataFrame([(1, "A"), (2, "B")], ROOMS_SCHEMA).write.parquet(f"{given}/rooms.parquet")
+    docs = spark.createDataFrame(
+        [("rooms.json", 0, 1, '{"id": 3, "name": "C"}')], "file string, pos long, run_id int, doc string"
+    )
+    with pytest.raises(ValueError, match="plain table"):
+        store.apply_runs(spark, given, docs, docs.limit(0))
+    assert store.read_stored(spark, given, "rooms").count() == 2
+
+
 def test_malformed_record_writes_nothing(spark, tmp_path):
     # A made-up record that is not a JSON object, as from a truncated file.
     folder_path = write_tables(

@@ -1,8 +1,11 @@
 """Near duplicates by bottom-k sketches of word shingles, confirmed on the full sets.
 
 One hash function orders all shingles, and a document keeps the smallest k of its own. Documents that
-keep the same value meet in that value's list. The k smallest values of two sketches together estimate
-the similarity of a pair, and pairs that may reach the threshold are compared shingle by shingle.
+keep the same three values in a row meet in a list. Single values of everyday words stand in ever more
+documents as a corpus grows; three together hardly do, while two sets that share four fifths of their
+shingles miss all such runs about once in 100,000 pairs. Sets smaller than a sketch have too few runs, so
+they meet by single values. The k smallest values of two sketches together estimate the similarity of a
+pair, and pairs that may reach the threshold are compared shingle by shingle.
 
 Documents with equal sets are one class from the start. Lists of up to `LIST_ROWS` classes give all
 their pairs. In a longer list, each class meets a few hubs: the member with the most common values,
@@ -120,10 +123,21 @@ def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _listed(classes: DataFrame, percent: int) -> DataFrame:
+    """(rep, n_shingles, value): the lists that each class stands in.
+
+    A set smaller than a sketch and any set that may be linked to it both list single values.
+    """
+    runs = f"transform(sequence(0, {SKETCH - 3}), i -> xxhash64(sketch[i], sketch[i + 1], sketch[i + 2]))"
+    runs = f"if(n_shingles >= {SKETCH}, {runs}, array())"
+    single = f"if({percent} * n_shingles < 100 * {SKETCH}, slice(sketch, 1, {LISTED}), array())"
+    return classes.select("rep", "n_shingles", F.explode(F.expr(f"concat({runs}, {single})")).alias("value"))
+
+
 def _candidates(classes: DataFrame, scratch: str, percent: int) -> DataFrame:
     """Pairs a < b of classes that meet in a list and whose sketches allow the threshold."""
     spark = classes.sparkSession
-    listed = classes.select("rep", "n_shingles", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
+    listed = _listed(classes, percent)
     sizes = listed.groupBy("value").agg(F.count("rep").alias("rows")).where("rows > 1")
     listed.join(sizes, "value").write.parquet(f"{scratch}/lists")
     lists = spark.read.parquet(f"{scratch}/lists")
@@ -155,21 +169,10 @@ def _candidates(classes: DataFrame, scratch: str, percent: int) -> DataFrame:
     return _estimated(pairs.unionByName(stars).distinct(), classes, percent)
 
 
-def _crowded(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """(rep, n_shingles, component) of classes that may have a link to another component left in a long list.
-
-    A pair above the threshold that met in no short list shares at least `needed` long ones. Ordered from
-    rare to common, the first lists of both classes, all but `needed` - 1, then have one in common.
-    """
-    needed = F.ceil(F.lit(_least_estimate(percent, LISTED)) * F.least("n_shingles", F.lit(LISTED)))
+def _crowded(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """(rep, n_shingles, component) of the classes in long lists that hold several components."""
     rows = (
         lists.where(F.col("rows") > LIST_ROWS)
-        .groupBy("rep", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("rows", "value"))).alias("held"))
-        .withColumn("first", (F.size("held") - needed + 1).cast("int"))
-        .where("first > 0")
-        .select("rep", "n_shingles", F.explode(F.slice("held", 1, F.col("first"))).alias("list"))
-        .select("rep", "n_shingles", "list.value")
         .join(found.withColumnRenamed("node", "rep"), "rep", "left")
         .withColumn("component", F.coalesce("component", "rep"))
     )
@@ -302,7 +305,7 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     found = connected_components(links, f"{scratch}/joined")
 
     lists = spark.read.parquet(f"{scratch}/lists")
-    _crowded(lists, found, likeness.percent).write.parquet(f"{scratch}/crowded")
+    _crowded(lists, found).write.parquet(f"{scratch}/crowded")
     crowded = spark.read.parquet(f"{scratch}/crowded")
     if not crowded.isEmpty():
         apart = _apart(crowded, docs, scratch, likeness).join(pairs, ["a", "b"], "left_anti")

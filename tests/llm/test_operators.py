@@ -188,7 +188,10 @@ def test_near_duplicate_groups(docs, none, scratch):
     assert neardup.near_duplicates(none, f"{scratch}/b").count() == 0
 
 
-def test_copies_of_copies_keep_their_links(spark, scratch):
+@pytest.mark.parametrize("list_rows, hubs", [(neardup.LIST_ROWS, neardup._RANDOM_HUBS), (4, 0)])
+def test_copies_of_copies_keep_their_links(spark, scratch, monkeypatch, list_rows, hubs):
+    monkeypatch.setattr(neardup, "LIST_ROWS", list_rows)
+    monkeypatch.setattr(neardup, "_RANDOM_HUBS", hubs)
     # Made-up texts, each an earlier one with some words replaced: many are far from any common ancestor.
     rng = random.Random(3)
     texts = [[f"w{i}" for i in range(150)]]
@@ -201,8 +204,8 @@ def test_copies_of_copies_keep_their_links(spark, scratch):
     docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     found = neardup.near_duplicates(docs, scratch, neardup.Likeness(words=2)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows)
-    # Some of these links are found only by the last look at long lists.
-    assert not spark.read.parquet(f"{scratch}/third").isEmpty()
+    # With few hubs, some of these links are found only by the last look at long lists.
+    assert hubs or not spark.read.parquet(f"{scratch}/third").isEmpty()
 
 
 def test_classifiers_on_made_up_labels(spark, none, scratch):

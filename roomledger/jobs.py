@@ -286,9 +286,14 @@ def removal_preview(spark: SparkSession, folder: str) -> DataFrame:
     return removals.removal_preview(*_read(spark, folder, "rooms", "students", "room_removals"))
 
 
-def cascade_remove_rooms(spark: SparkSession, folder: str) -> DataFrame:
-    """Rooms and students the removal requests delete."""
-    return removals.cascade_remove_rooms(*_read(spark, folder, "rooms", "students", "room_removals"))
+def cascade_remove_rooms(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write `rooms` and `students` to `out` without what the removal requests delete, and list that."""
+    out = out or scratch_path(spark, "removals")
+    return removals.write_after_removals(
+        *_read(spark, folder, "rooms", "students", "room_removals"),
+        f"{out}/rooms.parquet",
+        f"{out}/students.parquet",
+    )
 
 
 def reports_after_removals(spark: SparkSession, folder: str) -> DataFrame:

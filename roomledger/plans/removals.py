@@ -73,7 +73,7 @@ def apply_removals(
     removed = rooms.select("id").join(bounded_broadcast(_requested_rooms(removals)), "id", "left_semi")
     removed_ids = bounded_broadcast(removed.select(F.col("id").alias("room_id")))
     rooms_left = rooms.join(removed.select("id"), "id", "left_anti")
-    students_left = students.join(removed_ids, "room_id", "left_anti")
+    students_left = students.join(removed_ids, "room_id", "left_anti").select(students.columns)
     gone_students = students.join(removed_ids, "room_id", "left_semi").select(
         F.lit("student").alias("kind"), "id"
     )
@@ -81,11 +81,6 @@ def apply_removals(
     return rooms_left, students_left, deleted
 
 
-def cascade_remove_rooms(rooms: DataFrame, students: DataFrame, removals: DataFrame) -> DataFrame:
-    """Rows the removals delete: (kind 'room' or 'student', id)."""
-    return apply_removals(rooms, students, removals)[2]
-
-
 def write_after_removals(
     rooms: DataFrame, students: DataFrame, removals: DataFrame, rooms_path: str, students_path: str
 ) -> DataFrame:

@@ -20,15 +20,28 @@ from roomledger.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the rule ensemble, learnt from `labels`, rates 0.5 or higher."""
+    """Documents that the rule ensemble, learnt from `labels`, rates 0.5 or higher.
+
+    Each gets a `row_id` of its own: doc_id may be missing or repeated. The ids hold once the rows are written.
+    """
     rules = fit_quality(docs, read_table(spark, sf_dir, "labels"), scratch_path(spark, "quality"))
-    return score_quality(docs, rules).where("score >= 0.5").select(docs.columns)
+    good = score_quality(docs, rules).where("score >= 0.5").select(docs.columns)
+    return good.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; documents without an id stay."""
-    found = near_duplicates(docs, scratch_path(spark, "neardup"))
-    return docs.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, the one with the smallest doc_id; `docs` has a `row_id` for each row.
+
+    A second copy left here would make the next stage cut the text from both.
+    """
+    scratch = scratch_path(spark, "neardup")
+    rows = docs.select(F.col("row_id").alias("doc_id"), "text")
+    near_duplicates(rows, scratch).selectExpr("doc_id AS row_id", "component_id").write.parquet(f"{scratch}/groups")
+    groups = spark.read.parquet(f"{scratch}/groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    surplus = groups.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti")
+    return docs.join(surplus, "row_id", "left_anti").drop("row_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 Every stretch of white space with the word after it is encoded once per block of text, and its
 ids are copied to each place where it stands. The vocabulary's own split pattern always starts a
 new token at white space that follows a printable ASCII character, so the ids equal those of
-encoding the text as a whole. Strings that look like special tokens are ordinary text.
+encoding the text as a whole. The vocabulary's added token is one id wherever its string stands, and
+the text on either side is encoded by itself.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: The string that the vocabulary adds to its ranks, and its id.
+ADDED, ADDED_ID = b"<|endoftext|>", 50256
 _BLOCK_BYTES = 12 << 20
 _PRINTABLE = np.zeros(256, dtype=bool)
 _PRINTABLE[0x21:0x7F] = True
@@ -71,6 +75,10 @@ class Encoder:
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = IS_SPACE[data[1:]] & _PRINTABLE[data[:-1]]
         cut[offsets] = True
+        added = np.array([m.start() for m in re.finditer(re.escape(ADDED), data)], dtype=np.int64)
+        document = np.searchsorted(offsets, added, side="right")
+        added = added[added + len(ADDED) <= offsets[document]]  # not where one text ends and the next begins
+        cut[added] = cut[added + len(ADDED)] = True
         bounds = np.flatnonzero(cut)
         starts, ends = bounds[:-1], bounds[1:]
         where, piece = group_equal(span_hashes(BYTE_VALUES[data], starts, ends))
@@ -94,8 +102,8 @@ class Encoder:
         sizes = np.zeros(len(starts), dtype=np.int64)
         sizes[joined] = np.diff(reach + 1, prepend=0)
         single = [
-            self._encoding.encode_ordinary(data[a:b].tobytes().decode())
-            for a, b in zip(starts[~joined].tolist(), ends[~joined].tolist())
+            [ADDED_ID] if raw == ADDED else self._encoding.encode_ordinary(raw.decode())
+            for raw in (data[a:b].tobytes() for a, b in zip(starts[~joined].tolist(), ends[~joined].tolist()))
         ]
         sizes[~joined] = [len(x) for x in single]
         flat = np.empty(int(sizes.sum()), dtype=np.uint32)

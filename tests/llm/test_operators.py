@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import collections
+import functools
 import hashlib
+import os
 import random
 import re
 import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 from roomledger.llm import (
     fingerprints,
@@ -38,12 +41,23 @@ def _texts() -> list[tuple]:
     rows += [rows[0], rows[1] + " end", rows[2].upper()]
     rows += [f"{prose(30)}\n{passage}\n{prose(20)}" for _ in range(4)]
     rows += ["", None, " \n ", "one", "Ünïcode 日本 語 🙂 text", "ab " * 3000, "x" * 900]
+    rows += ["one<|endoftext|> two  <|endoftext|>\n<|endoftext|><|endof", "text|> é <|endoftext|>"]
     return [(i, text, [None, "a", "b", "c", "é"][i % 5], "clash") for i, text in enumerate(rows)]
 
 
 ROWS = _texts()
 
 
+def _encode(text: str) -> list[int]:
+    """Ids by the vocabulary's own tokenizer."""
+    return _tokenizer().encode(text, add_special_tokens=False).ids
+
+
+@functools.cache
+def _tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.createDataFrame(ROWS, SCHEMA).repartition(3)
@@ -98,8 +112,7 @@ def test_repeated_documents_have_the_taken_words(docs, scratch):
 
 def test_packing_places_every_token_once(docs, none, scratch):
     vocabulary = tokens.read_vocabulary()
-    encode = tokens.Encoder(vocabulary)._encoding.encode_ordinary
-    ids = {i: [*encode(text or ""), 0] for i, text, *_ in ROWS}
+    ids = {i: [*_encode(text or ""), 0] for i, text, *_ in ROWS}
     placed, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for row in packing.pack_documents(docs, f"{scratch}/a", vocabulary).collect():
         piece = ids[row["doc_id"]][row["start"] : row["start"] + row["length"]]
@@ -135,8 +148,7 @@ def test_repeated_strings_are_cut(docs, none, scratch):
 
 def test_token_lengths(docs, none):
     vocabulary = tokens.read_vocabulary()
-    encode = tokens.Encoder(vocabulary)._encoding.encode_ordinary
-    sizes = [len(encode(text or "")) for _, text, *_ in ROWS]
+    sizes = [len(_encode(text or "")) for _, text, *_ in ROWS]
     for row in lengths.context_limits(lengths.length_histogram(docs, vocabulary)).collect():
         limit = row["tokens"]
         assert row["documents"] == sizes.count(limit)

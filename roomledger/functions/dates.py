@@ -13,7 +13,9 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def as_date_literal(as_of) -> Column:
-    """A DATE literal from a date, a datetime or an ISO year-month-day string."""
+    """A DATE literal from a date, a datetime or an ISO year-month-day string; None means today."""
+    if as_of is None:
+        as_of = dt.date.today()
     if isinstance(as_of, dt.datetime):
         as_of = as_of.date()
     if isinstance(as_of, dt.date):

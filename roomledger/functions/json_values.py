@@ -19,6 +19,22 @@ INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 DIGITS_PATTERN = r"^-?[0-9]+\z"
 
 
+# The tokens of a JSON text that matter here: strings, which may hold digits, and numbers.
+STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*)'
+
+
+def quoted_numbers(doc: Column) -> Column:
+    """A JSON text with each number turned into a string of the same characters.
+
+    Parsers hand numbers on by value, so 40.0, 1e3 and 1.50 come back as 40, 1000.0 and 1.5. Read from this
+    text, they come back as they were written.
+    """
+    # Raw control characters never occur in JSON, so they can mark the numbers.
+    marked = F.regexp_replace(doc, F.lit(STRING_OR_NUMBER), F.lit("$1\x01$2\x02"))
+    marked = F.replace(marked, F.lit("\x01\x02"), F.lit(""))
+    return F.translate(marked, "\x01\x02", '""')
+
+
 def field(record: Column, key: str) -> Column:
     """The value under `key` of a parsed record; SQL null when the key is absent."""
     return F.variant_get(record, f"$['{key}']")

@@ -7,18 +7,19 @@ only the tables they need, so the scans stay pruned to the columns they use.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators.validation import checked_records
-from roomledger.plans import approx, audits, checks, layout, load, removals, reports, runs
-from roomledger.schema import DEFAULT_AS_OF, DEFAULT_K
+from roomledger.operators.numbering import number_rows
+from roomledger.operators.validation import checked_records, violation_rows
+from roomledger.plans import approx, audits, changes, checks, layout, load, removals, reports, runs
+from roomledger.schema import DEFAULT_K, DOCS, STUDENTS
 from roomledger.session import scratch_path
-from roomledger.sinks import export, store
-from roomledger.sources import read_json_array_records, read_table
+from roomledger.sinks import export, feed_files, store
+from roomledger.sources import read_json_array_records, read_table, read_tables
+from roomledger.sources.tables import empty_table
 from roomledger.streaming import feed_load
 
 
@@ -29,33 +30,33 @@ def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 def _read_checked(spark: SparkSession, folder: str) -> list[DataFrame]:
     """rooms, students and the checked room and student records, parsed once.
 
-    The outcome plans use the checked records in several branches (winners per id, the join
-    back to every record, room availability). Each branch of a lazy plan would scan and parse
-    the JSON text again, so the checked records of both kinds are written once below the shared
-    folder and read back; every branch then scans only the Parquet columns it needs.
+    The outcome plans use the checked records in several branches (winners per id, the join back to every
+    record, room availability), and each branch of a lazy plan would parse the JSON text again. So the
+    checked values, which are short, are written once below the shared folder; the text stays behind.
     """
-    rooms, students, room_docs, student_docs = _read(
-        spark, folder, "rooms", "students", "room_docs", "student_docs"
-    )
+    rooms, students, *feeds = _read(spark, folder, "rooms", "students", "room_docs", "student_docs")
     staging = scratch_path(spark, "checked")
-    for kind, docs in (("room", room_docs), ("student", student_docs)):
-        checked_records(docs, kind).write.parquet(f"{staging}/{kind}.parquet")
-    return [
-        rooms,
-        students,
-        spark.read.parquet(f"{staging}/room.parquet"),
-        spark.read.parquet(f"{staging}/student.parquet"),
-    ]
+    for kind, docs in zip(("room", "student"), feeds):
+        checked_records(docs, kind).drop("doc").write.parquet(f"{staging}/{kind}.parquet")
+    return [rooms, students, *_read(spark, staging, "room", "student")]
 
 
-def _loaded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    rooms, students, room_docs, student_docs = _read(
-        spark, folder, "rooms", "students", "room_docs", "student_docs"
-    )
-    return (
-        load.load_rooms(rooms, room_docs),
-        load.load_students(rooms, students, room_docs, student_docs),
-    )
+def load_into_store(
+    spark: SparkSession, folder: str, out: str | None = None, with_students: bool = True
+) -> str:
+    """Load every run of `folder` into the store `out`, started from the given tables; returns `out`.
+
+    A store that is there already resumes: its tables are kept and applied runs are not applied again.
+    Without `out` a new store is made below the shared folder.
+    """
+    kept = out or scratch_path(spark, "store")
+    rooms, room_docs = _read(spark, folder, "rooms", "room_docs")
+    if with_students:
+        students, student_docs = _read(spark, folder, "students", "student_docs")
+    else:
+        students, student_docs = (empty_table(spark, schema) for schema in (STUDENTS, DOCS))
+    store.apply_runs(spark, kept, room_docs, student_docs, given=(rooms, students))
+    return kept
 
 
 # Room reports on the stored tables.
@@ -67,14 +68,14 @@ def rooms_with_students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rooms_smallest_avg_age(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """The k occupied rooms with the lowest mean student age on as_of."""
     return reports.rooms_smallest_avg_age(*_read(spark, folder, "rooms", "students"), as_of, k)
 
 
 def rooms_max_age_diff(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """The k rooms of two or more students with the widest age spread on as_of."""
     return reports.rooms_max_age_diff(*_read(spark, folder, "rooms", "students"), as_of, k)
@@ -85,18 +86,18 @@ def rooms_mixed_gender(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rooms_mixed_gender(*_read(spark, folder, "rooms", "students"))
 
 
-def student_ages(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def student_ages(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Whole-year age of every stored student on as_of."""
     return reports.student_ages(*_read(spark, folder, "students"), as_of)
 
 
-def room_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def room_profile(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Per stored room: head count, youngest and oldest age, mean age, spread, mixed flag."""
     return reports.room_profile(*_read(spark, folder, "rooms", "students"), as_of)
 
 
 def report_bundle(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """The four room reports as one frame tagged by section, in export order."""
     return reports.report_bundle(*_read(spark, folder, "rooms", "students"), as_of, k)
@@ -105,32 +106,99 @@ def report_bundle(
 # Loading submitted records.
 
 
-def load_rooms(spark: SparkSession, folder: str) -> DataFrame:
-    """Final rooms table after applying every run's room records."""
-    rooms, room_docs = _read(spark, folder, "rooms", "room_docs")
-    return load.load_rooms(rooms, room_docs)
+def load_rooms(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every run's room records into a store; its rooms table afterwards. See load_into_store."""
+    return store.read_stored(spark, load_into_store(spark, folder, out, with_students=False), "rooms")
 
 
-def load_students(spark: SparkSession, folder: str) -> DataFrame:
-    """Final students table after applying every run's rooms and students."""
-    return load.load_students(*_read(spark, folder, "rooms", "students", "room_docs", "student_docs"))
+def load_students(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every run's rooms, then its students, into a store; its students table afterwards."""
+    return store.read_stored(spark, load_into_store(spark, folder, out), "students")
 
 
-def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored, skipped or rejected, with the first broken rule, for every submitted record."""
-    return load.load_outcomes(*_read_checked(spark, folder))
+def load_outcomes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What loading into a store did with each submitted record: stored, skipped or rejected, and why."""
+    return store.read_stored(spark, load_into_store(spark, folder, out), "outcomes")
 
 
-def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per submitted file: records submitted, stored, skipped and rejected."""
-    return load.load_counts(*_read_checked(spark, folder))
+def quarantine_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The quarantine of a store after loading: rejected records with their text and all broken rules."""
+    return store.read_stored(spark, load_into_store(spark, folder, out), "quarantine")
 
 
-def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected record with its full text and all the rules it breaks."""
-    return load.quarantine_records(
-        *_read_checked(spark, folder)
+def store_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per run loaded into a store and kind of record, when it was committed and what became of it."""
+    return store.run_history(spark, load_into_store(spark, folder, out))
+
+
+def apply_student_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load into a store, then carry in the student changes that the load ignores; the students afterwards.
+
+    The last change of a student replaces all its values, and the replaced row goes to the store's
+    history. Without a row to replace nothing is written, so a second call changes nothing.
+    """
+    kept = load_into_store(spark, folder, out)
+    rooms, outcomes = (store.read_stored(spark, kept, name) for name in ("rooms", "outcomes"))
+    students = store.read_stored(spark, kept, "students", with_run=True)
+    found = changes.ignored_changes(rooms, outcomes, *_read(spark, folder, "student_docs"))
+    path = scratch_path(spark, "changes")
+    changes.changed_students(students, found).write.parquet(path)
+    compared = spark.read.parquet(path)
+    replaced = compared.where("changed")
+    if not replaced.isEmpty():
+        updated = [
+            F.when(F.col("changed"), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in changes.CHANGED_FIELDS
+        ]
+        history = replaced.withColumn("reason", F.concat(F.lit("changed by run "), "changed_by"))
+        store.change_tables(
+            spark, kept, {"students": compared.select("id", "load_run", *updated)}, {"history": history}
+        )
+    return store.read_stored(spark, kept, "students")
+
+
+def residence_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The rooms each student has lived in, run by run, moves that the load ignores included.
+
+    `out` may name a store that holds the loaded runs, without changes carried into it.
+    """
+    kept = load_into_store(spark, folder, out)
+    rooms, outcomes = (store.read_stored(spark, kept, name) for name in ("rooms", "outcomes"))
+    moves = changes.ignored_changes(rooms, outcomes, *_read(spark, folder, "student_docs"))
+    return changes.residence_history(store.read_stored(spark, kept, "students", with_run=True), moves)
+
+
+def quarantine_replay(
+    spark: SparkSession, folder: str, out: str | None = None, append: bool = False
+) -> DataFrame:
+    """Load into a store, then judge again the quarantined students that only lacked their room.
+
+    (file, pos, run_id, id, room_id, outcome), where 'stored' means the student loads by now. With append
+    those students are added to the store; asked again, they are 'skipped', so none is added twice.
+    """
+    kept = load_into_store(spark, folder, out)
+    judged = changes.replayed_rejects(
+        *[store.read_stored(spark, kept, name) for name in ("rooms", "students", "quarantine")]
     )
+    if append:
+        path = scratch_path(spark, "replay")
+        judged.write.parquet(path)  # what was found must not change with the students table
+        judged = spark.read.parquet(path)
+        loading = judged.where(F.col("outcome") == "stored").withColumnRenamed("run_id", "load_run")
+        if not loading.isEmpty():
+            store.change_tables(spark, kept, {}, {"students": loading})
+    return judged.select("file", "pos", "run_id", "id", "room_id", "outcome")
+
+
+def undo_run(spark: SparkSession, folder: str, run: int = 2, out: str | None = None) -> DataFrame:
+    """Load into a store, then take one run back out of it; the students afterwards."""
+    kept = load_into_store(spark, folder, out)
+    store.undo_run(spark, kept, run, *_read(spark, folder, "room_docs", "student_docs"))
+    return store.read_stored(spark, kept, "students")
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submitted file: records submitted, stored, skipped and rejected."""
+    return load.load_counts(*_read_checked(spark, folder))
 
 
 def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,15 +211,11 @@ def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_student_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule each submitted student record breaks."""
-    from roomledger.operators.validation import violation_rows
-
     return violation_rows(*_read(spark, folder, "student_docs"), "student")
 
 
 def validate_room_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule each submitted room record breaks."""
-    from roomledger.operators.validation import violation_rows
-
     return violation_rows(*_read(spark, folder, "room_docs"), "room")
 
 
@@ -243,7 +307,7 @@ def head_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return audits.head_count_distribution(*_read(spark, folder, "rooms", "students"))
 
 
-def room_age_histogram(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def room_age_histogram(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Students per room and whole-year age."""
     return audits.room_age_histogram(*_read(spark, folder, "students"), as_of)
 
@@ -263,12 +327,22 @@ def duplicate_stored_ids(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_stored_ids(*_read(spark, folder, "rooms", "students"))
 
 
-def future_birthdays(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def future_birthdays(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Stored students born after the report day."""
     return audits.future_birthdays(*_read(spark, folder, "students"), as_of)
 
 
-def student_age_distribution(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def same_person_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Students stored again under a higher id, with the person's lowest id."""
+    return audits.same_person_students(*_read(spark, folder, "students"))
+
+
+def room_occupancy_by_birth_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Residents of each room by year of birth."""
+    return audits.room_occupancy_by_birth_year(*_read(spark, folder, "students"))
+
+
+def student_age_distribution(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Students of each whole-year age, with and without a room."""
     return audits.student_age_distribution(*_read(spark, folder, "students"), as_of)
 
@@ -347,7 +421,7 @@ def new_residents_by_run(spark: SparkSession, folder: str) -> DataFrame:
 # Estimates.
 
 
-def approx_room_median_age(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def approx_room_median_age(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Approximate median age of every occupied room."""
     return approx.approx_room_median_age(*_read(spark, folder, "students"), as_of)
 
@@ -387,64 +461,109 @@ def clustered_layout(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(paths["students"]).select(*load.STUDENT_FIELDS)
 
 
-def layout_section(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The report's layout text for the tables as clustered_layout writes them: one row, value."""
-    tables = dict(zip(("rooms", "students"), _read(spark, folder, "rooms", "students")))
-    return layout.layout_section(spark, _clustered_paths(spark, tables, out))
-
-
-def _saved_document(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(F.col("value").alias("document"))
+def layout_section(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's text on how clustered_layout lays out the stored tables: one row, value."""
+    return layout.layout_section(read_tables(spark, folder, ("rooms", "students")))
 
 
 def export_report(
     spark: SparkSession,
     folder: str,
     fmt: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     k: int = DEFAULT_K,
     out: str | None = None,
-) -> DataFrame:
-    """Render the four reports and the layout text as one document saved as results/results.<fmt>.
+    line_ends: bool = True,
+) -> str:
+    """Save the four reports and the layout text as one document, results/results.<fmt>; returns its path.
 
-    Returns the saved file read back: one row, column document.
+    line_ends=False writes carriage returns in XML as Python's ElementTree does, which parsers lose.
     """
-    rooms, students = _read(spark, folder, "rooms", "students")
-    bundle = reports.report_bundle(rooms, students, as_of, k)
-    render = export.json_document if fmt == "json" else export.xml_document
-    document = render(spark, bundle, layout.layout_text())
-    target = export.save_document(spark, document, out or scratch_path(spark, "export"), fmt)
-    return _saved_document(spark, target)
+    bundle = reports.report_bundle(*_read(spark, folder, "rooms", "students"), as_of, k)
+    return export.save_document(
+        spark, bundle, layout.layout_text(), out or scratch_path(spark, "export"), fmt, line_ends
+    )
 
 
-def export_json(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
-    """The report as one JSON document, saved as results/results.json."""
-    return export_report(spark, folder, "json", as_of, k)
+def _saved_document(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select(F.col("value").alias("document"))
 
 
-def export_xml(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
-    """The report as one XML document, saved as results/results.xml."""
-    return export_report(spark, folder, "xml", as_of, k)
+def export_json(
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K, out: str | None = None
+) -> DataFrame:
+    """The report as one JSON document, saved as results/results.json and read back as one row."""
+    return _saved_document(spark, export_report(spark, folder, "json", as_of, k, out))
+
+
+def export_xml(
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K, out: str | None = None
+) -> DataFrame:
+    """The report as one XML document, saved as results/results.xml and read back as one row."""
+    return _saved_document(spark, export_report(spark, folder, "xml", as_of, k, out))
 
 
 def export_identical_bytes(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """Both documents, byte for byte as Python's json and ElementTree write them: (format, document)."""
     out = scratch_path(spark, "export")
     parts = [
-        export_report(spark, folder, fmt, as_of, k, out).select(F.lit(fmt).alias("format"), "document")
+        _saved_document(spark, export_report(spark, folder, fmt, as_of, k, out, line_ends=False)).select(
+            F.lit(fmt).alias("format"), "document"
+        )
         for fmt in ("json", "xml")
     ]
     return parts[0].unionByName(parts[1])
 
 
+def save_report(
+    spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K, out: str | None = None
+) -> DataFrame:
+    """Save the report in both formats, at any size, and read every entry back from the two files.
+
+    (format, section, row_no, id, name, value); both formats give the same entries.
+    """
+    out = out or scratch_path(spark, "report")
+    bundle_path = scratch_path(spark, "bundle")
+    reports.report_bundle(*_read(spark, folder, "rooms", "students"), as_of, k).write.parquet(bundle_path)
+    parts = []
+    for fmt in ("json", "xml"):
+        path = export.save_document(spark, spark.read.parquet(bundle_path), layout.layout_text(), out, fmt)
+        entries = number_rows(export.read_document(spark, path), [F.col("position")], "place")
+        before = F.broadcast(entries.groupBy("section").agg(F.min("place").alias("first")))  # four rows
+        parts.append(
+            entries.join(before, "section").select(
+                F.lit(fmt).alias("format"),
+                "section",
+                (F.col("place") - F.col("first") + 1).cast("int").alias("row_no"),
+                "id",
+                "name",
+                "value",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def compare_saved_reports(spark: SparkSession, earlier: str, later: str) -> DataFrame:
+    """What changed between two saved report documents, given their paths; either may be JSON or XML."""
+    return reports.compare_entries(*[export.read_document(spark, path) for path in (earlier, later)])
+
+
+def write_feed_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the stored tables as JSON record files that a load accepts, and read the records back."""
+    tables = read_tables(spark, folder, ("rooms", "students"))
+    return feed_files.read_feed_files(
+        spark, feed_files.write_feed_files(tables, out or scratch_path(spark, "feed"))
+    )
+
+
 def report_from_store(
     spark: SparkSession,
     kept: str,
     out: str,
     fmt: str = "json",
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     k: int = DEFAULT_K,
 ) -> DataFrame:
     """Lay out the store's visible tables, report on them and write out/results/results.<fmt>.
@@ -458,12 +577,7 @@ def report_from_store(
     bundle_path = f"{out}/bundle-{uuid.uuid4().hex}.parquet"
     reports.report_bundle(clustered_rooms, clustered_students, as_of, k).write.parquet(bundle_path)
     bundle = spark.read.parquet(bundle_path)
-    # Row and file counts of the two written tables: two small rows.
-    stats = {
-        r["table_name"]: (r["rows"], r["files"]) for r in layout.layout_stats(spark, paths).collect()
-    }
-    render = export.json_document if fmt == "json" else export.xml_document
-    export.save_document(spark, render(spark, bundle, layout.layout_text(stats)), out, fmt)
+    export.save_document(spark, bundle, layout.layout_text(), out, fmt)
     return bundle
 
 
@@ -471,7 +585,7 @@ def report_run(
     spark: SparkSession,
     folder: str,
     fmt: str = "json",
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     k: int = DEFAULT_K,
     out: str | None = None,
 ) -> DataFrame:
@@ -487,8 +601,7 @@ def report_run(
         spark, folder, "rooms", "students", "room_docs", "student_docs"
     )
     kept = f"{out}/store"
-    store.seed_store(spark, kept, rooms, students)
-    store.apply_runs(spark, kept, room_docs, student_docs)
+    store.apply_runs(spark, kept, room_docs, student_docs, given=(rooms, students))
     return report_from_store(spark, kept, out, fmt, as_of, k)
 
 
@@ -518,16 +631,15 @@ def load_files_and_report(
         read_json_array_records(spark, rooms_path, run),
         read_json_array_records(spark, students_path, run),
     )
-    day = as_of if as_of is not None else dt.date.today()
-    return report_from_store(spark, kept, out, fmt, day, k)
+    return report_from_store(spark, kept, out, fmt, as_of, k)
 
 
-def report_run_json(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
+def report_run_json(spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K) -> DataFrame:
     """Load all runs, report on the loaded tables and write results/results.json."""
     return report_run(spark, folder, "json", as_of, k)
 
 
-def report_run_xml(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K) -> DataFrame:
+def report_run_xml(spark: SparkSession, folder: str, as_of=None, k: int = DEFAULT_K) -> DataFrame:
     """Load all runs, report on the loaded tables and write results/results.xml."""
     return report_run(spark, folder, "xml", as_of, k)
 

@@ -9,21 +9,35 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
+def pinned_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """`df` range partitioned and sorted by `order`, written to the checkpoint folder.
+
+    Recomputation cannot move a row any more, so number_pinned can number it, or any filter of it.
+    """
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str, bounded: bool = False) -> DataFrame:
     """Add column `name` holding each row's 1-based position in `order`.
 
     `order` must be a total order (its last key unique). With bounded=True the frame is known to
-    be small (a top-k result) and a single ordered window numbers it. Otherwise the rows are range
-    partitioned and sorted, the layout is pinned with checkpoint() so recomputation cannot move a
-    row, each row takes its partition index and offset inside the partition from
-    monotonically_increasing_id, and the per-partition sizes (one row per partition, a bounded
-    table) give each partition its starting number through a broadcast join.
+    be small (a top-k result) and a single ordered window numbers it. Otherwise the order is pinned
+    and numbered without a single-task step.
     """
     if bounded:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return number_pinned(pinned_order(df, order), name)
+
+
+def number_pinned(pinned: DataFrame, name: str) -> DataFrame:
+    """Add column `name` with the 1-based position of each row of pinned_order's result.
+
+    Each row takes its partition index and offset inside the partition from
+    monotonically_increasing_id, and the per-partition sizes (one row per partition, a bounded
+    table) give each partition its starting number through a broadcast join.
+    """
     tagged = (
-        ranged.withColumn("_rl_mid", F.monotonically_increasing_id())
+        pinned.withColumn("_rl_mid", F.monotonically_increasing_id())
         .withColumn("_rl_part", F.shiftright(F.col("_rl_mid"), _LOCAL_BITS))
         .withColumn("_rl_local", F.col("_rl_mid") - F.shiftleft(F.col("_rl_part"), _LOCAL_BITS))
     )

@@ -39,14 +39,18 @@ VIOLATION_TYPE = "array<struct<column:string,rule:string>>"
 def parse_records(docs: DataFrame, kind: str) -> DataFrame:
     """Read each record's expected keys as VARIANT columns `v_<key>`.
 
-    The read is FAILFAST: a record that is not one JSON object stops the job, as a malformed
-    input file would. Other keys in the object are never materialised.
+    A record that is not exactly one JSON object stops the job, as a malformed input file would. The
+    parser alone would pass over an empty text and over anything behind the object, so the record is read
+    as the first of two array items. Other keys in the object are never materialised.
     """
     keys = KEYS[kind]
-    schema = ", ".join(f"`{key}` variant" for key in keys)
-    parsed = F.from_json(F.col("doc"), schema, {"mode": "FAILFAST"})
-    return docs.select("*", parsed.alias("_rl_rec")).select(
-        *docs.columns, *[F.col(f"_rl_rec.`{key}`").alias(f"v_{key}") for key in keys]
+    schema = ", ".join(f"`{key}`: variant" for key in keys)
+    items = F.from_json(F.concat(F.lit("["), "doc", F.lit(",{}]")), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    first = F.get(F.col("_rl_items"), F.lit(0))
+    whole = (F.size("_rl_items") == 2) & first.isNotNull()
+    refusal = F.raise_error(F.lit("a submitted record is not a JSON object"))
+    return docs.select("*", items.alias("_rl_items")).select(
+        *docs.columns, *[F.when(whole, first[key]).otherwise(refusal).alias(f"v_{key}") for key in keys]
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from roomledger.functions import age_years
 from roomledger.plans.checks import typed_student_docs
-from roomledger.schema import DEFAULT_AS_OF
 
 # Rank accuracy of the median sketch: the returned age's rank lies within n / MEDIAN_ACCURACY of
 # the middle rank, ten times tighter than the 1% the report promises.
@@ -25,7 +24,7 @@ DISTINCT_RSD = 0.005
 DEFAULT_LARGEST_K = 10
 
 
-def approx_room_median_age(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def approx_room_median_age(students: DataFrame, as_of=None) -> DataFrame:
     """(room_id, students, median_age) per non-null room_id, the median from a quantile sketch."""
     return (
         students.where(F.col("room_id").isNotNull())

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import age_years
+from roomledger.functions.names import name_keys
 from roomledger.plans.reports import rooms_with_students
-from roomledger.schema import DEFAULT_AS_OF
 
 
 def empty_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def head_count_distribution(rooms: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
-def room_age_histogram(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def room_age_histogram(students: DataFrame, as_of=None) -> DataFrame:
     """(room_id, age, students) for every non-null room_id and age held in it."""
     return (
         students.where(F.col("room_id").isNotNull())
@@ -115,7 +115,7 @@ def duplicate_stored_ids(rooms: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
-def future_birthdays(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def future_birthdays(students: DataFrame, as_of=None) -> DataFrame:
     """Students born after as_of: (id, birthday, room_id, age)."""
     from roomledger.functions.dates import as_date_literal
 
@@ -124,7 +124,32 @@ def future_birthdays(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def student_age_distribution(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def same_person_students(students: DataFrame) -> DataFrame:
+    """(id, same_as) for students stored again under a higher id; same_as is the person's lowest id.
+
+    One person is one birthday and one name, whatever its case, Unicode form and white space. Persons are
+    counted before the shuffle, and only those stored more than once are joined back.
+    """
+    keyed = students.select("id", "birthday", name_keys(F.col("name")).alias("key"))
+    persons = (
+        keyed.groupBy("birthday", "key")
+        .agg(F.min("id").alias("same_as"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .drop("rows")
+    )
+    return keyed.join(persons, ["birthday", "key"]).where(F.col("id") > F.col("same_as")).select("id", "same_as")
+
+
+def room_occupancy_by_birth_year(students: DataFrame) -> DataFrame:
+    """(room_id, birth_year, students): how many residents of each room were born in each year."""
+    return (
+        students.where(F.col("room_id").isNotNull())
+        .groupBy("room_id", F.year("birthday").alias("birth_year"))
+        .agg(F.count(F.lit(1)).alias("students"))
+    )
+
+
+def student_age_distribution(students: DataFrame, as_of=None) -> DataFrame:
     """(age, housed, unhoused): students of each age with and without a room."""
     return (
         students.select(age_years(F.col("birthday"), as_of).alias("age"), "room_id")
@@ -160,13 +185,6 @@ FROM rooms r JOIN students s ON s.room_id = r.id
 GROUP BY r.id
 """
 
-HEAD_COUNT_DISTRIBUTION_SQL = """
-SELECT student_count, COUNT(*) AS rooms FROM (
-  SELECT r.id, COUNT(s.id) AS student_count
-  FROM rooms r LEFT JOIN students s ON s.room_id = r.id GROUP BY r.id
-) GROUP BY student_count
-"""
-
 ROOM_AGE_HISTOGRAM_SQL = """
 SELECT room_id, CAST(date_part('year', age(DATE '2023-02-28', birthday)) AS INTEGER) AS age,
        COUNT(*) AS students

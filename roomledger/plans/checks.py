@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import date_before_t
-from roomledger.functions.json_values import json_type, string_value
+from roomledger.functions.json_values import json_type, quoted_numbers, string_value
 from roomledger.operators.joins import bounded_broadcast
 from roomledger.operators.validation import checked_records, parse_records
-from roomledger.plans.load import POSITION, STUDENT_FIELDS, room_availability
+from roomledger.plans.load import POSITION, STUDENT_FIELDS, new_rooms, room_availability
 from roomledger.schema import NAME_LIMIT, SEX_VALUES
 
 
@@ -96,7 +96,7 @@ def birthday_dates(student_docs: DataFrame) -> DataFrame:
 def check_foreign_key(rooms: DataFrame, room_docs: DataFrame, student_docs: DataFrame) -> DataFrame:
     """(file, pos, id, room_id) of valid student records whose room is not stored by their run."""
     valid = typed_student_docs(student_docs).where(F.col("room_id").isNotNull())
-    available = bounded_broadcast(room_availability(rooms, room_docs))
+    available = bounded_broadcast(room_availability(rooms, new_rooms(rooms, room_docs)))
     return (
         valid.join(available, "room_id", "left")
         .where(F.col("from_run").isNull() | (F.col("from_run") > F.col("run_id")))
@@ -130,23 +130,30 @@ def skip_existing_keys(students: DataFrame, student_docs: DataFrame) -> DataFram
 def scan_submitted_docs(room_docs: DataFrame, student_docs: DataFrame) -> DataFrame:
     """One row per record and expected key present: kind, file, pos, run_id, field, json_type, value.
 
-    value is the decoded text of a string, the number as JSON writes it, 'true' or 'false', null
-    for a JSON null, and the JSON text of an object or array.
+    value is the decoded text of a string, the characters of a number as submitted, 'true' or 'false',
+    null for a JSON null, and the JSON text of an object or array.
     """
     parts = []
     for kind, docs in (("room", room_docs), ("student", student_docs)):
         parsed = parse_records(docs.select("file", "pos", "run_id", "doc"), kind)
         keys = [c[2:] for c in parsed.columns if c.startswith("v_")]
+        literals = F.from_json(quoted_numbers(F.col("doc")), ", ".join(f"`{k}` string" for k in keys))
+        parsed = parsed.withColumn("literals", literals)
         fields = F.array(
-            *[F.struct(F.lit(k).alias("field"), F.col(f"v_{k}").alias("v")) for k in keys]
+            *[
+                F.struct(F.lit(k).alias("field"), F.col(f"v_{k}").alias("v"), F.col(f"literals.{k}").alias("literal"))
+                for k in keys
+            ]
         )
         exploded = parsed.select(
             F.lit(kind).alias("kind"), "file", "pos", "run_id", F.explode(fields).alias("e")
         ).where(F.col("e.v").isNotNull())
         v = F.col("e.v")
         kind_of = json_type(v)
-        value = F.when(kind_of == "string", string_value(v)).when(
-            kind_of != "null", F.to_json(v)
+        value = (
+            F.when(kind_of == "string", string_value(v))
+            .when(kind_of == "number", F.col("e.literal"))
+            .when(kind_of != "null", F.to_json(v))
         )
         parts.append(
             exploded.select(

@@ -10,7 +10,6 @@ a room holding a large share of all students is split over several files instead
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Per stored table, the keys its rows are clustered and then ordered by.
 TABLE_LAYOUT = {
@@ -35,43 +34,19 @@ def write_clustered(tables: dict[str, DataFrame], folder: str) -> dict[str, str]
     return paths
 
 
-def layout_text(stats: dict[str, tuple[int, int]] | None = None) -> str:
-    """The layout section text: each table's clustering and ordering keys from TABLE_LAYOUT.
-
-    `stats` optionally maps a table name to (rows, files) of its written layout.
-    """
+def layout_text() -> str:
+    """The layout section text: each table's clustering and ordering keys from TABLE_LAYOUT."""
     lines = ["", "-- STORED TABLE LAYOUT FOR THE REPORTS"]
     for name, keys in TABLE_LAYOUT.items():
-        line = f"-- {name}: clustered by {keys[0]}"
-        if len(keys) > 1:
-            line += f", ordered by {', '.join(keys)} within each file"
-        else:
-            line += f", ordered by {keys[0]} within each file"
-        if stats and name in stats:
-            rows, files = stats[name]
-            line += f" ({rows} rows in {files} files)"
-        lines.append(line)
+        lines.append(f"-- {name}: clustered by {keys[0]}, ordered by {', '.join(keys)} within each file")
     return "\n".join(lines) + "\n"
 
 
-def layout_stats(spark, paths: dict[str, str]) -> DataFrame:
-    """(table_name, rows, files) of written layout tables, counted by Spark from the files."""
-    parts = [
-        spark.read.parquet(path)
-        .select(F.lit(name).alias("table_name"), F.input_file_name().alias("f"))
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("f").alias("files"))
-        for name, path in paths.items()
-    ]
-    stats = parts[0]
-    for part in parts[1:]:
-        stats = stats.unionByName(part)
-    return stats
-
-
-def layout_section(spark, paths: dict[str, str]) -> DataFrame:
-    """One row, column value: the layout text with the row and file counts of the written tables."""
-    stats = layout_stats(spark, paths)
-    # One row per table: the counts are collected, never the table rows.
-    counts = {r["table_name"]: (r["rows"], r["files"]) for r in stats.collect()}
-    return spark.createDataFrame([(layout_text(counts),)], "value string")
+def layout_section(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row, column value: the layout text, once every stored table is known to have its layout's keys."""
+    for name, keys in TABLE_LAYOUT.items():
+        missing = set(keys) - set(tables[name].columns)
+        if missing:
+            raise ValueError(f"table {name} can't be clustered by {', '.join(sorted(missing))}")
+    spark = tables["rooms"].sparkSession
+    return spark.createDataFrame([(layout_text(),)], "value string")

@@ -36,7 +36,7 @@ ROOM_FIELDS = ("id", "name")
 STUDENT_FIELDS = ("id", "name", "birthday", "sex", "room_id")
 
 
-def _first_by_position(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+def first_by_position(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Per id, the record first in submission order: id, the other fields, run_id, file, pos."""
     payload = [f for f in fields if f != "id"]
     first = F.min(F.struct(*POSITION, *payload)).alias("first")
@@ -48,7 +48,7 @@ def _first_by_position(records: DataFrame, fields: tuple[str, ...]) -> DataFrame
 def new_rooms(rooms: DataFrame, room_docs: DataFrame) -> DataFrame:
     """Rooms the load adds: (id, name, run_id, file, pos) of each first valid record of a new id."""
     valid = checked_records(room_docs, "room").where("valid").select(*ROOM_FIELDS, *POSITION)
-    first = _first_by_position(valid, ROOM_FIELDS)
+    first = first_by_position(valid, ROOM_FIELDS)
     return first.join(rooms.select("id"), "id", "left_anti")
 
 
@@ -58,26 +58,25 @@ def load_rooms(rooms: DataFrame, room_docs: DataFrame) -> DataFrame:
     return rooms.select(*ROOM_FIELDS).unionByName(added)
 
 
-def room_availability(rooms: DataFrame, room_docs: DataFrame) -> DataFrame:
-    """(room_id, from_run): the first run after whose room load each room is stored; 0 if given."""
-    given = rooms.select(F.col("id").alias("room_id"), F.lit(0).alias("from_run"))
-    valid = (
-        checked_records(room_docs, "room")
-        .where("valid")
-        .select(F.col("id").alias("room_id"), F.col("run_id").alias("from_run"))
+def room_availability(rooms: DataFrame, added_rooms: DataFrame) -> DataFrame:
+    """(room_id, from_run): the run whose room load stored each room, 0 for given rooms.
+
+    added_rooms is the result of new_rooms for the same rooms. Rooms with a column from_run count from
+    that run on.
+    """
+    from_run = F.col("from_run") if "from_run" in rooms.columns else F.lit(0)
+    given = rooms.select(F.col("id").alias("room_id"), from_run.alias("from_run"))
+    return given.unionByName(
+        added_rooms.select(F.col("id").alias("room_id"), F.col("run_id").alias("from_run"))
     )
-    return given.unionByName(valid).groupBy("room_id").agg(F.min("from_run").alias("from_run"))
 
 
-def _student_candidates(
-    rooms: DataFrame, students: DataFrame, room_docs: DataFrame, student_docs: DataFrame
-) -> DataFrame:
+def _student_candidates(students: DataFrame, student_docs: DataFrame, available: DataFrame) -> DataFrame:
     """Valid student records with flags known (id stored before the first run) and room_ok."""
     checked = checked_records(student_docs, "student")
     valid = checked.where("valid").select(*STUDENT_FIELDS, *POSITION)
     known = students.select("id", F.lit(True).alias("known"))
-    available = bounded_broadcast(room_availability(rooms, room_docs))
-    flagged = valid.join(known, "id", "left").join(available, "room_id", "left")
+    flagged = valid.join(known, "id", "left").join(bounded_broadcast(available), "room_id", "left")
     room_ok = F.col("room_id").isNull() | (F.col("from_run") <= F.col("run_id"))
     return flagged.select(
         *STUDENT_FIELDS,
@@ -88,12 +87,20 @@ def _student_candidates(
 
 
 def new_students(
-    rooms: DataFrame, students: DataFrame, room_docs: DataFrame, student_docs: DataFrame
+    rooms: DataFrame,
+    students: DataFrame,
+    room_docs: DataFrame,
+    student_docs: DataFrame,
+    added_rooms: DataFrame | None = None,
 ) -> DataFrame:
-    """Students the load adds: (id, name, birthday, sex, room_id, run_id, file, pos)."""
-    candidates = _student_candidates(rooms, students, room_docs, student_docs)
+    """Students the load adds: (id, name, birthday, sex, room_id, run_id, file, pos).
+
+    added_rooms may pass new_rooms(rooms, room_docs) when it is already at hand.
+    """
+    added_rooms = new_rooms(rooms, room_docs) if added_rooms is None else added_rooms
+    candidates = _student_candidates(students, student_docs, room_availability(rooms, added_rooms))
     storable = candidates.where(~F.col("known") & F.col("room_ok"))
-    return _first_by_position(storable, STUDENT_FIELDS)
+    return first_by_position(storable, STUDENT_FIELDS)
 
 
 def load_students(
@@ -104,88 +111,76 @@ def load_students(
     return students.select(*STUDENT_FIELDS).unionByName(added)
 
 
-def _outcome(stored: str, rule_col: str) -> list:
-    return [
-        F.when(F.col(stored), "stored")
-        .when(F.col("valid") & F.col(rule_col).isNull(), "skipped")
-        .otherwise("rejected")
-        .alias("outcome"),
-        F.when(~F.col(stored), F.col(rule_col)).alias("rule"),
-    ]
-
+def _outcomes(checked: DataFrame, stored: DataFrame, missing: DataFrame | None) -> DataFrame:
+    """One row per checked record: kind, file, pos, run_id, id, outcome, rule, rules.
 
-def room_outcomes(rooms: DataFrame, room_docs: DataFrame) -> DataFrame:
-    """Per room record: kind, file, pos, run_id, id, outcome, rule, doc, rules."""
-    checked = checked_records(room_docs, "room")
-    added = new_rooms(rooms, room_docs).select("file", "pos", F.lit(True).alias("stored_here"))
-    joined = checked.join(added, ["file", "pos"], "left").select(
-        "*",
-        F.coalesce(F.col("stored_here"), F.lit(False)).alias("is_stored"),
-        F.get(F.col("violations"), 0)["rule"].alias("first_rule"),
+    stored and missing name records by (file, pos): those that were stored and those that only lack
+    their room. The record's text takes no part, so it is never read or shuffled here.
+    """
+    rules = F.array_distinct(F.col("violations.rule"))
+    judged = checked.select("kind", "file", "pos", "run_id", "id", "valid", rules.alias("rules")).join(
+        stored.select("file", "pos", F.lit(True).alias("is_stored")), ["file", "pos"], "left"
     )
-    return joined.select(
-        "kind", "file", "pos", "run_id", "id", *_outcome("is_stored", "first_rule"), "doc",
-        F.array_distinct(F.col("violations.rule")).alias("rules"),
+    if missing is not None:
+        lacking = missing.select("file", "pos", F.array(F.lit("missing_room")).alias("room_rules"))
+        judged = judged.join(lacking, ["file", "pos"], "left").withColumn(
+            "rules", F.coalesce("room_rules", "rules")
+        )
+    outcome = F.when(F.col("is_stored"), "stored").when(F.size("rules") > 0, "rejected").otherwise("skipped")
+    return judged.select(
+        "kind", "file", "pos", "run_id", "id", outcome.alias("outcome"), F.get("rules", F.lit(0)).alias("rule"), "rules"
     )
 
 
-def student_outcomes(
-    rooms: DataFrame, students: DataFrame, room_docs: DataFrame, student_docs: DataFrame
+def record_outcomes(
+    rooms: DataFrame,
+    students: DataFrame,
+    room_docs: DataFrame,
+    student_docs: DataFrame,
+    added_rooms: DataFrame | None = None,
+    added_students: DataFrame | None = None,
 ) -> DataFrame:
-    """Per student record: kind, file, pos, run_id, id, outcome, rule, doc, rules."""
-    checked = checked_records(student_docs, "student")
-    candidates = _student_candidates(rooms, students, room_docs, student_docs)
-    storable = candidates.where(~F.col("known") & F.col("room_ok"))
-    winners = _first_by_position(storable, STUDENT_FIELDS)
-    stored = winners.select("file", "pos", F.lit(True).alias("stored_here"))
+    """Outcome of every submitted record of both kinds, with its first and all its broken rules.
+
+    added_rooms and added_students may pass the results of new_rooms and new_students.
+    """
+    added_rooms = new_rooms(rooms, room_docs) if added_rooms is None else added_rooms
+    candidates = _student_candidates(students, student_docs, room_availability(rooms, added_rooms))
+    if added_students is None:
+        storable = candidates.where(~F.col("known") & F.col("room_ok"))
+        added_students = first_by_position(storable, STUDENT_FIELDS)
     # A valid new record with an unknown room is skipped only if its id was stored earlier.
     homeless = candidates.where(~F.col("known") & ~F.col("room_ok")).select("id", *POSITION)
-    first_of_id = winners.select(
-        "id", F.struct(*[F.col(p).alias(p) for p in POSITION]).alias("first_at")
+    first_of_id = added_students.select("id", F.struct(*POSITION).alias("first_at"))
+    missing = homeless.join(first_of_id, "id", "left").where(
+        F.col("first_at").isNull() | (F.col("first_at") > F.struct(*POSITION))
     )
-    missing = (
-        homeless.join(first_of_id, "id", "left")
-        .where(F.col("first_at").isNull() | (F.col("first_at") > F.struct(*POSITION)))
-        .select("file", "pos", F.lit("missing_room").alias("room_rule"))
-    )
-    joined = (
-        checked.join(stored, ["file", "pos"], "left")
-        .join(missing, ["file", "pos"], "left")
-        .select(
-            "*",
-            F.coalesce(F.col("stored_here"), F.lit(False)).alias("is_stored"),
-            F.coalesce(F.get(F.col("violations"), 0)["rule"], F.col("room_rule")).alias("first_rule"),
-        )
-    )
-    rules = F.array_distinct(F.col("violations.rule"))
-    return joined.select(
-        "kind", "file", "pos", "run_id", "id", *_outcome("is_stored", "first_rule"), "doc",
-        F.when(F.col("room_rule").isNotNull(), F.array(F.col("room_rule"))).otherwise(rules).alias("rules"),
-    )
-
-
-def record_outcomes(
-    rooms: DataFrame, students: DataFrame, room_docs: DataFrame, student_docs: DataFrame
-) -> DataFrame:
-    """Outcome of every submitted record of both kinds, with its text and all broken rules."""
-    return room_outcomes(rooms, room_docs).unionByName(
-        student_outcomes(rooms, students, room_docs, student_docs)
+    return _outcomes(checked_records(room_docs, "room"), added_rooms, None).unionByName(
+        _outcomes(checked_records(student_docs, "student"), added_students, missing)
     )
 
 
 def load_outcomes(rooms, students, room_docs, student_docs) -> DataFrame:
     """(kind, file, pos, run_id, id, outcome, rule) for every submitted record."""
-    return record_outcomes(rooms, students, room_docs, student_docs).select(
-        "kind", "file", "pos", "run_id", "id", "outcome", "rule"
-    )
+    return record_outcomes(rooms, students, room_docs, student_docs).drop("rules")
 
 
-def quarantine_records(rooms, students, room_docs, student_docs) -> DataFrame:
-    """Rejected records with their submitted text and every rule they break, in rule order."""
-    return (
-        record_outcomes(rooms, students, room_docs, student_docs)
-        .where(F.col("outcome") == "rejected")
-        .select("kind", "file", "pos", "run_id", "doc", "rules")
+def rejected_records(outcomes: DataFrame, room_docs: DataFrame, student_docs: DataFrame) -> DataFrame:
+    """Rejected records with their submitted text and every rule they break, in rule order.
+
+    outcomes is the result of record_outcomes for the same records. Records that break a rule of their
+    own carry their text along; only those that lack their room are looked up by (file, pos).
+    """
+    columns = ["kind", "file", "pos", "run_id", "doc", "rules"]
+    rules = F.array_distinct(F.col("violations.rule")).alias("rules")
+    broken = [
+        checked_records(docs, kind).where(~F.col("valid")).select(*columns[:-1], rules)
+        for kind, docs in (("room", room_docs), ("student", student_docs))
+    ]
+    lacking = outcomes.where(F.col("rule") == "missing_room").select("file", "pos", "rules")
+    waiting = checked_records(student_docs, "student").where(F.col("valid") & F.col("room_id").isNotNull())
+    return broken[0].unionByName(broken[1]).unionByName(
+        waiting.select(*columns[:-1]).join(lacking, ["file", "pos"]).select(*columns)
     )
 
 

@@ -8,12 +8,12 @@ one row against one row, so no join key is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import age_years, exact_mean_2dp, whole_to_2dp
-from roomledger.operators.numbering import number_rows
-from roomledger.schema import DEFAULT_AS_OF, DEFAULT_K
+from roomledger.operators.numbering import number_pinned, number_rows, pinned_order
+from roomledger.schema import DEFAULT_K
 
 # Section names of the four room reports, in the order they appear in an exported report.
 SECTIONS = (
@@ -32,12 +32,12 @@ SECTION_COLUMNS = {
 }
 
 
-def student_ages(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def student_ages(students: DataFrame, as_of=None) -> DataFrame:
     """Whole-year age of every student on as_of: (id, age)."""
     return students.select("id", age_years(F.col("birthday"), as_of).alias("age"))
 
 
-def room_stats(students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def room_stats(students: DataFrame, as_of=None) -> DataFrame:
     """One row per non-null room_id of students with counts and age statistics.
 
     Columns: room_id, student_count, age_sum, min_age, max_age, m_count, f_count, unknown_count.
@@ -65,7 +65,7 @@ def _occupied(rooms: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def room_profile(rooms: DataFrame, students: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def room_profile(rooms: DataFrame, students: DataFrame, as_of=None) -> DataFrame:
     """One summary row per stored room, empty rooms included.
 
     Columns: id, name, student_count, min_age, max_age, avg_age, age_diff, mixed.
@@ -103,7 +103,7 @@ def rooms_with_students(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def rooms_smallest_avg_age(
-    rooms: DataFrame, students: DataFrame, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    rooms: DataFrame, students: DataFrame, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """The k occupied rooms with the lowest exactly rounded mean age, ties by lower id."""
     stats = room_stats(students, as_of)
@@ -116,7 +116,7 @@ def rooms_smallest_avg_age(
 
 
 def rooms_max_age_diff(
-    rooms: DataFrame, students: DataFrame, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    rooms: DataFrame, students: DataFrame, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """The k rooms of two or more students with the widest whole-age spread, ties by lower id."""
     stats = room_stats(students, as_of).where(F.col("student_count") >= 2)
@@ -143,62 +143,64 @@ def rooms_mixed_gender(rooms: DataFrame, students: DataFrame) -> DataFrame:
     return rooms.select("id", "name").join(flags, "id", "inner").orderBy("id")
 
 
-def report_sections(
-    rooms: DataFrame, students: DataFrame, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
-) -> dict[str, DataFrame]:
-    """The four reports by section name, in export order, on the same tables and day."""
-    return {
-        "rooms_with_students": rooms_with_students(rooms, students),
-        "rooms_smallest_avg_age": rooms_smallest_avg_age(rooms, students, as_of, k),
-        "rooms_max_age_diff": rooms_max_age_diff(rooms, students, as_of, k),
-        "rooms_mixed_gender": rooms_mixed_gender(rooms, students),
-    }
-
-
-def _order_of(section: str) -> list[Column]:
-    if section == "rooms_smallest_avg_age":
-        return [F.col("avg_age").asc(), F.col("id").asc()]
-    if section == "rooms_max_age_diff":
-        return [F.col("age_diff").desc(), F.col("id").asc()]
-    return [F.col("id").asc()]
-
-
 def report_bundle(
-    rooms: DataFrame, students: DataFrame, as_of=DEFAULT_AS_OF, k: int = DEFAULT_K
+    rooms: DataFrame, students: DataFrame, as_of=None, k: int = DEFAULT_K
 ) -> DataFrame:
     """The four reports as one frame: (section, row_no, id, name, student_count, avg_age, age_diff).
 
-    row_no is the 1-based position in the section's own order. The long sections are numbered
-    with a distributed row numbering, so no section passes through a single task.
+    Students are aggregated once, into one row per room, which is kept in order of id. Each section is
+    a selection of those rows. row_no is the 1-based position in the section's own order; the long
+    sections are numbered in place, so no section passes through a single task.
     """
-    sections = report_sections(rooms, students, as_of, k)
-    parts = []
-    for section, frame in sections.items():
-        bounded = section in ("rooms_smallest_avg_age", "rooms_max_age_diff")
-        numbered = number_rows(frame, _order_of(section), "row_no", bounded=bounded)
-        parts.append(
-            numbered.select(
-                F.lit(section).alias("section"),
-                F.col("row_no").cast("int").alias("row_no"),
-                "id",
-                "name",
-                (F.col("student_count") if "student_count" in frame.columns else F.lit(None))
-                .cast("bigint")
-                .alias("student_count"),
-                (F.col("avg_age") if "avg_age" in frame.columns else F.lit(None))
-                .cast("decimal(10,2)")
-                .alias("avg_age"),
-                (F.col("age_diff") if "age_diff" in frame.columns else F.lit(None))
-                .cast("decimal(10,2)")
-                .alias("age_diff"),
-            )
+    profile = pinned_order(room_profile(rooms, students, as_of), [F.col("id")])
+    occupied = profile.where(F.col("student_count") > 0)
+    nearest = occupied.orderBy("avg_age", "id").limit(k)
+    widest = occupied.where(F.col("student_count") > 1).orderBy(F.desc("age_diff"), "id").limit(k)
+    sections = (
+        number_pinned(profile, "row_no"),
+        number_rows(nearest, [F.col("avg_age"), F.col("id")], "row_no", bounded=True),
+        number_rows(widest, [F.desc("age_diff"), F.col("id")], "row_no", bounded=True),
+        number_pinned(profile.where("mixed"), "row_no"),
+    )
+    values = {"student_count": "bigint", "avg_age": "decimal(10,2)", "age_diff": "decimal(10,2)"}
+    bundle = None
+    for section, rows in zip(SECTIONS, sections):
+        own = SECTION_COLUMNS[section]
+        part = rows.select(
+            F.lit(section).alias("section"),
+            F.col("row_no").cast("int").alias("row_no"),
+            "id",
+            "name",
+            *[(F.col(c) if c in own else F.lit(None)).cast(kind).alias(c) for c, kind in values.items()],
         )
-    bundle = parts[0]
-    for part in parts[1:]:
-        bundle = bundle.unionByName(part)
+        bundle = part if bundle is None else bundle.unionByName(part)
     return bundle
 
 
+def compare_entries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(section, id, change, old_value, new_value) for entries that only one report has or that differ.
+
+    Both frames have section, id, name and value, such as the entries read back from saved documents.
+    change is 'added', 'removed' or 'changed'. Positions within a section don't matter.
+    """
+    side = lambda frame, prefix: frame.select(
+        "section", "id", F.struct("name", F.col("value").cast("decimal(20,2)").alias("value")).alias(prefix)
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (
+        side(earlier, "old")
+        .join(side(later, "new"), ["section", "id"], "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "section",
+            "id",
+            change.alias("change"),
+            F.col("old.value").alias("old_value"),
+            F.col("new.value").alias("new_value"),
+        )
+    )
+
+
 # DuckDB SQL stating what the reports return, over views named after the tables. Age is the
 # year field of the calendar interval from birthday to the report day; means are rounded once
 # from the exact quotient, halves away from zero.
@@ -222,11 +224,3 @@ FROM a
 ORDER BY avg_age, id
 LIMIT 5
 """
-
-ROOMS_MIXED_GENDER_SQL = """
-SELECT r.id, r.name
-FROM rooms r JOIN students s ON s.room_id = r.id
-GROUP BY r.id, r.name
-HAVING COUNT(DISTINCT s.sex) FILTER (WHERE s.sex IN ('M', 'F')) > 1
-ORDER BY r.id
-"""

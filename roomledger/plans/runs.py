@@ -78,7 +78,8 @@ def _file_fingerprints(docs: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _resent_of_kind(docs: DataFrame, kind: str) -> DataFrame:
+def resent_files_of(docs: DataFrame, kind: str) -> DataFrame:
+    """(kind, file, same_as) for the files of one feed that repeat an earlier one, record for record."""
     prints = _file_fingerprints(docs, kind)
     # The earliest file in (run_id, file) order of each fingerprint is the candidate original.
     first = prints.groupBy("records", "h1", "h2").agg(
@@ -92,8 +93,9 @@ def _resent_of_kind(docs: DataFrame, kind: str) -> DataFrame:
     # Confirm record for record: every pos of the file must carry the original's exact text.
     pairs = bounded_broadcast(candidates.select("file", "same_as", "records"))
     mine = docs.select("file", "pos", "doc").join(pairs, "file", "inner")
-    theirs = docs.select(
-        F.col("file").alias("same_as"), "pos", F.col("doc").alias("their_doc")
+    # Only the originals' text is compared; file names are few next to records.
+    theirs = docs.select(F.col("file").alias("same_as"), "pos", F.col("doc").alias("their_doc")).join(
+        bounded_broadcast(candidates.select("same_as").distinct()), "same_as", "left_semi"
     )
     matched = (
         mine.join(theirs, ["same_as", "pos"], "inner")
@@ -107,7 +109,7 @@ def _resent_of_kind(docs: DataFrame, kind: str) -> DataFrame:
 
 def resent_files(room_docs: DataFrame, student_docs: DataFrame) -> DataFrame:
     """(kind, file, same_as) for files equal, record for record, to an earlier file."""
-    return _resent_of_kind(room_docs, "room").unionByName(_resent_of_kind(student_docs, "student"))
+    return resent_files_of(room_docs, "room").unionByName(resent_files_of(student_docs, "student"))
 
 
 def late_room_students(rooms, students, room_docs, student_docs) -> DataFrame:

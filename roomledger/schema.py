@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -29,9 +28,6 @@ RULES = ("missing_key", "null_value", "bad_type", "too_long", "bad_sex", "missin
 ROOM_KEYS = ("id", "name")
 STUDENT_KEYS = ("id", "name", "birthday", "sex", "room")
 
-# Default report day used by the tests and examples; jobs take it as a parameter.
-DEFAULT_AS_OF = "2023-02-28"
-
 # Default size of the two top-k age reports.
 DEFAULT_K = 5
 
@@ -60,18 +56,3 @@ DOCS = StructType(
         StructField("doc", StringType(), False),
     ]
 )
-
-OUTCOMES = StructType(
-    [
-        StructField("kind", StringType(), False),
-        StructField("file", StringType(), False),
-        StructField("pos", LongType(), False),
-        StructField("run_id", IntegerType(), False),
-        StructField("id", LongType(), True),
-        StructField("outcome", StringType(), False),
-        StructField("rule", StringType(), True),
-        StructField("room_id", LongType(), True),
-    ]
-)
-
-FLAG = BooleanType()

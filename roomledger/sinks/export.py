@@ -1,14 +1,16 @@
 """Report documents: the four report sections and the layout text as one JSON or XML text.
 
-Executors render every report row into its text fragment with built-in string functions, laid
-out exactly as Python's json (two-space indent, non-ASCII unescaped, decimals as strings) and
-ElementTree (no indentation, `<tag />` for empty elements) write them. Only the final join of
-the fragments into one document happens in a single task, because the output is one document.
+Executors render every report row into its text with built-in string functions, laid out exactly as
+Python's json (two-space indent, non-ASCII unescaped, decimals as strings) and ElementTree (no
+indentation, `<tag />` for empty elements) write them. The document may have any size: it is written
+as ordered part files whose bytes are joined, and read back in pieces.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from xml.sax.saxutils import escape
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +36,22 @@ def json_string(text: Column) -> Column:
     return F.concat(F.lit('"'), out, F.lit('"'))
 
 
-def xml_text(text: Column) -> Column:
-    """`text` escaped for XML element content: &, < and >."""
+def xml_text(text: Column, line_ends: bool = False) -> Column:
+    """`text` escaped for XML element content: &, < and >.
+
+    With line_ends, carriage returns are written as references too, because a parser reads a plain one
+    back as a line feed.
+    """
     out = F.replace(text, F.lit("&"), F.lit("&amp;"))
     out = F.replace(out, F.lit("<"), F.lit("&lt;"))
-    return F.replace(out, F.lit(">"), F.lit("&gt;"))
+    out = F.replace(out, F.lit(">"), F.lit("&gt;"))
+    return F.replace(out, F.lit("\r"), F.lit("&#13;")) if line_ends else out
 
 
-def xml_element(tag: str, text: Column) -> Column:
+def xml_element(tag: str, text: Column, line_ends: bool = False) -> Column:
     """<tag>text</tag>, or <tag /> when the text is empty."""
     return F.when(text == "", F.lit(f"<{tag} />")).otherwise(
-        F.concat(F.lit(f"<{tag}>"), xml_text(text), F.lit(f"</{tag}>"))
+        F.concat(F.lit(f"<{tag}>"), xml_text(text, line_ends), F.lit(f"</{tag}>"))
     )
 
 
@@ -63,113 +70,126 @@ def _json_row(frame: DataFrame, columns) -> Column:
     return F.concat(F.lit("    {\n"), F.concat_ws(",\n", *members), F.lit("\n    }"))
 
 
-def _xml_row(columns) -> Column:
-    cells = [xml_element(name, F.col(name).cast("string")) for name in columns]
+def _xml_row(columns, line_ends: bool) -> Column:
+    cells = [xml_element(name, F.col(name).cast("string"), line_ends) for name in columns]
     return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
 
 
-def _fragments(sections: dict[str, DataFrame], fmt: str) -> DataFrame:
-    """(section_no, row_no, text): one rendered fragment per report row, made on the executors."""
-    parts = []
-    for section_no, (section, frame) in enumerate(sections.items()):
+def _entries(bundle: DataFrame, fmt: str, line_ends: bool) -> DataFrame:
+    """(section_no, row_no, text): every report entry as it stands in the document, made on the executors.
+
+    JSON entries start with the comma and line break that part them from what comes before.
+    """
+    entries = None
+    for section_no, section in enumerate(SECTIONS):
         columns = SECTION_COLUMNS[section]
-        text = _json_row(frame, columns) if fmt == "json" else _xml_row(columns)
-        parts.append(
-            frame.select(
-                F.lit(section_no).alias("section_no"), F.col("row_no").cast("bigint"), text.alias("text")
-            )
-        )
-    fragments = parts[0]
-    for part in parts[1:]:
-        fragments = fragments.unionByName(part)
-    return fragments
-
-
-def _document(spark: SparkSession, sections: dict[str, DataFrame], layout: str, fmt: str) -> DataFrame:
-    fragments = _fragments(sections, fmt)
-    joined = fragments.groupBy("section_no").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("row_no", "text"))), lambda f: f["text"]),
-            ",\n" if fmt == "json" else "",
-        ).alias("body")
-    )
-    # The section list is the fixed set of report names; sections without rows still appear.
-    names = spark.createDataFrame(list(enumerate(SECTIONS)), "section_no int, section string")
-    with_body = names.join(joined, "section_no", "left")
-    if fmt == "json":
-        block = F.when(
-            F.col("body").isNull(), F.concat(F.lit('  "'), F.col("section"), F.lit('": []'))
-        ).otherwise(
-            F.concat(F.lit('  "'), F.col("section"), F.lit('": [\n'), F.col("body"), F.lit("\n  ]"))
-        )
-    else:
-        block = F.when(F.col("body").isNull(), F.concat(F.lit("<"), F.col("section"), F.lit(" />"))).otherwise(
-            F.concat(F.lit("<"), F.col("section"), F.lit(">"), F.col("body"), F.lit("</"), F.col("section"), F.lit(">"))
-        )
-    blocks = with_body.select("section_no", block.alias("block"))
-    all_blocks = F.transform(
-        F.array_sort(F.collect_list(F.struct("section_no", "block"))), lambda b: b["block"]
-    )
+        rows = bundle.where(F.col("section") == section).select("row_no", *columns)
+        if fmt == "json":
+            text = F.concat(F.when(F.col("row_no") > 1, ",\n").otherwise("\n"), _json_row(rows, columns))
+        else:
+            text = _xml_row(columns, line_ends)
+        part = rows.select(F.lit(section_no).alias("section_no"), "row_no", text.alias("text"))
+        entries = part if entries is None else entries.unionByName(part)
+    return entries
+
+
+def _wrappers(fmt: str, layout: str) -> tuple[str, list[tuple[str, str, str]], str]:
+    """What surrounds the entries: start, per section (opening, closing, text if empty), and end."""
     if fmt == "json":
-        tail = F.concat(F.lit(f'  "{TEXT_SECTION}": '), json_string(F.lit(layout)))
-        document = F.concat(
-            F.lit("{\n"), F.array_join(F.concat(all_blocks, F.array(tail)), ",\n"), F.lit("\n}")
-        )
-    else:
-        tail = F.concat(
-            F.lit(f"<{TEXT_SECTION}>"), xml_element("value", F.lit(layout)), F.lit(f"</{TEXT_SECTION}>")
-        )
-        document = F.concat(
-            F.lit('<?xml version="1.0" encoding="UTF-8"?>\n<results>'),
-            F.array_join(all_blocks, ""),
-            tail,
-            F.lit("</results>"),
-        )
-    return blocks.agg(document.alias("document"))
-
-
-def numbered_sections(bundle: DataFrame) -> dict[str, DataFrame]:
-    """Split a report bundle (section, row_no, ...) into its sections with their own columns."""
-    return {
-        section: bundle.where(F.col("section") == section).select("row_no", *SECTION_COLUMNS[section])
-        for section in SECTIONS
-    }
-
-
-def json_document(spark: SparkSession, bundle: DataFrame, layout: str) -> DataFrame:
-    """One row, column document: the bundle's four sections and the layout text as JSON."""
-    return _document(spark, numbered_sections(bundle), layout, "json")
-
+        sections = [(f'  "{name}": [', "\n  ],\n", f'  "{name}": [],\n') for name in SECTIONS]
+        return "{\n", sections, f'  "{TEXT_SECTION}": {json.dumps(layout, ensure_ascii=False)}\n}}'
+    sections = [(f"<{name}>", f"</{name}>", f"<{name} />") for name in SECTIONS]
+    text = f"<{TEXT_SECTION}><value>{escape(layout)}</value></{TEXT_SECTION}></results>"
+    return '<?xml version="1.0" encoding="UTF-8"?>\n<results>', sections, text
 
-def xml_document(spark: SparkSession, bundle: DataFrame, layout: str) -> DataFrame:
-    """One row, column document: the bundle's four sections and the layout text as XML."""
-    return _document(spark, numbered_sections(bundle), layout, "xml")
 
+def save_document(
+    spark: SparkSession, bundle: DataFrame, layout: str, folder: str, fmt: str, line_ends: bool = True
+) -> str:
+    """Write a report bundle and the layout text to `<folder>/results/results.<fmt>` as one UTF-8 file.
 
-def save_document(spark: SparkSession, document: DataFrame, folder: str, fmt: str) -> str:
-    """Write the one-row document to `<folder>/results/results.<fmt>` as one UTF-8 file.
-
-    Spark's text writer ends every row with its line separator, so the row is written without
-    its last character and that character is given as the separator: the file holds exactly the
-    document. The single part file is then moved into place, replacing an earlier result.
+    Executors render the entries and write them in order as part files. Their bytes are then copied one
+    after another into the document, so neither a task nor this process ever holds more than a buffer of
+    it. The finished file takes the place of an earlier one. line_ends: see xml_text. Returns the path.
     """
     results = f"{folder.rstrip('/')}/results"
     staging = f"{results}/.staging-{uuid.uuid4().hex}"
-    target = f"{results}/results.{fmt}"
-    # A JSON document ends with its closing brace, an XML document with its root's end tag.
+    # Spark's text writer ends every row with a separator, so each entry's last character serves as such.
     last = "}" if fmt == "json" else ">"
-    document.select(F.expr("substring(document, 1, char_length(document) - 1)").alias("value")).write.option(
+    _entries(bundle, fmt, line_ends).repartitionByRange("section_no", "row_no").sortWithinPartitions(
+        "section_no", "row_no"
+    ).select("section_no", F.expr("left(text, char_length(text) - 1)").alias("value")).write.option(
         "lineSep", last
-    ).text(staging)
-    jvm = spark.sparkContext._jvm
+    ).partitionBy("section_no").text(staging)
+
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = staging_path.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move the report into {target}")
-    fs.delete(staging_path, True)
+    path = hadoop.fs.Path
+    fs = path(staging).getFileSystem(conf)
+    start, sections, end = _wrappers(fmt, layout)
+    whole = path(f"{staging}/document")
+    out = fs.create(whole)
+    try:
+        out.write(start.encode())
+        for section_no, (opening, closing, empty) in enumerate(sections):
+            found = fs.globStatus(path(f"{staging}/section_no={section_no}/part-*"))
+            parts = sorted((s.getPath() for s in found), key=lambda part: part.getName())
+            out.write((opening if parts else empty).encode())
+            for part in parts:
+                source = fs.open(part)
+                hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+                source.close()
+            if parts:
+                out.write(closing.encode())
+        out.write(end.encode())
+    finally:
+        out.close()
+    target = f"{results}/results.{fmt}"
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop.fs, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop.fs, "Options$Rename").OVERWRITE
+    hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(whole, path(target), replace)
+    fs.delete(path(staging), True)
     return target
+
+
+def _json_fields(record: Column) -> Column:
+    """The entry at the end of a piece of a JSON document that was cut behind each entry."""
+    entry = F.concat(F.lit("{"), F.substring_index(record, "\n    {", -1), F.lit("}"))
+    return F.from_json(entry, "id long, name string, student_count string, avg_age string, age_diff string")
+
+
+def _xml_field(record: Column, name: str) -> Column:
+    text = F.regexp_extract(record, f"(?s)<{name}>(.*?)</{name}>", 1)
+    for reference, char in (("&#13;", "\r"), ("&quot;", '"'), ("&gt;", ">"), ("&lt;", "<"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(reference), F.lit(char))
+    return F.when(record.contains(f"<{name}>") | record.contains(f"<{name} />"), text)
+
+
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """The report entries of a saved document: (section, position, id, name, value).
+
+    `path` names a results.json or results.xml as save_document writes them. value is the entry's head
+    count, mean age or age spread as written, null in rooms_mixed_gender. position grows in document
+    order. The file is split at the end of each entry, so many tasks read it together.
+    """
+    if path.endswith(".json"):
+        # Strings hold no raw line break, so this line ends entries and nothing else.
+        lines = spark.read.option("lineSep", "\n    }").text(path).where(F.col("value").contains("\n    {"))
+        fields = lines.select("*", _json_fields(F.col("value")).alias("f"))
+        fields = fields.select("*", "f.*").drop("f")
+    else:
+        start = F.substring_index(F.col("value"), "<row>", -1)
+        lines = spark.read.option("lineSep", "</row>").text(path).where(F.col("value").contains("<row>"))
+        columns = ("id", "name", "student_count", "avg_age", "age_diff")
+        fields = lines.select("*", *[_xml_field(start, c).alias(c) for c in columns])
+    section = F.lit(SECTIONS[3])
+    for name, value in zip(SECTIONS, ("student_count", "avg_age", "age_diff")):
+        section = F.when(F.col(value).isNotNull(), name).otherwise(section)
+    return fields.select(
+        section.alias("section"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n"))
+        .alias("position"),
+        F.col("id").cast("long").alias("id"),
+        "name",
+        F.coalesce("student_count", "avg_age", "age_diff").alias("value"),
+    )

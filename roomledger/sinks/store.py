@@ -1,4 +1,4 @@
-"""A run-by-run store of the rooms and students tables, with quarantine and a ledger of runs.
+"""A run-by-run store of the rooms and students tables, with quarantine, history and a ledger.
 
 Layout of a store folder:
 
@@ -7,13 +7,17 @@ Layout of a store folder:
 * `quarantine.parquet`: rejected records with their text and rules, partitioned the same way.
 * `outcomes.parquet`: stored, skipped or rejected (with the first broken rule) for every applied
   record, partitioned the same way.
-* `applied_runs.parquet`: the ledger, one row (run_id, attempt, applied_at) per applied run.
-
-A run becomes visible only when its ledger row is written, after every table of the run is
-written, and readers see only the (load_run, attempt) partitions the ledger names. A load that
-stops part way therefore leaves nothing of its runs visible; applying the runs again writes a
-new attempt and commits that one. No file is ever rewritten or deleted, and re-applying
-applied records does nothing.
+* `run_counts.parquet`: per applied run and kind, how many records had each outcome.
+* `history.parquet`: student rows that a change replaced or a removal took out.
+* `applied_runs.parquet`: the ledger, one row per applied run and one per rewrite of a table.
+
+Nothing becomes visible before its ledger rows are written, after every table it touches, and
+readers see only the attempts the ledger names. A load that stops part way therefore leaves
+nothing of its runs visible; applying the runs again writes a new attempt and commits that one.
+Loads only append. A change to stored rows writes the whole table anew under its own attempt, and
+its ledger row says that earlier attempts of that table no longer count. No file is ever
+rewritten or deleted, and re-applying applied records does nothing. A store has one writer at a
+time and any number of readers.
 
 A folder of plain Parquet tables (`rooms.parquet`, `students.parquet` without partitions) can be
 read as a store whose rows are all given, but runs are applied only to a store seeded from it.
@@ -26,12 +30,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
-from roomledger.operators.joins import bounded_broadcast
 from roomledger.operators.validation import checked_records
 from roomledger.plans import load
 from roomledger.schema import ROOMS, STUDENTS
+from roomledger.sources.tables import empty_table
 
 # Partition columns of every stored table.
 RUN_COLUMNS = "load_run int, attempt string"
@@ -41,9 +45,13 @@ TABLE_SCHEMAS = {
     "students": "id bigint, name string, birthday date, sex string, room_id bigint",
     "quarantine": "kind string, file string, pos bigint, run_id int, doc string, rules array<string>",
     "outcomes": "kind string, file string, pos bigint, run_id int, id bigint, outcome string, rule string",
+    "run_counts": "run_id int, kind string, stored bigint, skipped bigint, rejected bigint, missing_room bigint",
+    "history": "id bigint, name string, birthday date, sex string, room_id bigint, reason string",
 }
 
-LEDGER_SCHEMA = "run_id int, attempt string, applied_at timestamp_ntz"
+LEDGER_SCHEMA = (
+    "run_id int, attempt string, applied_at timestamp_ntz, version bigint, rewrites array<string>"
+)
 
 # Attempt label of the rows a store starts with.
 GIVEN = "given"
@@ -53,46 +61,62 @@ def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}.parquet"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        if "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], _schema_for(path))
-        raise
+def _columns(name: str) -> list[str]:
+    return [c.split(" ")[0] for c in TABLE_SCHEMAS[name].split(", ")]
+
+
+def _entries(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the files and folders at `path`, or None where nothing is there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else None
 
 
-def _schema_for(path: str) -> str:
-    name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
-    if name == "applied_runs":
-        return LEDGER_SCHEMA
-    return f"{TABLE_SCHEMAS[name]}, {RUN_COLUMNS}"
+def _is_plain(entries: list[str] | None) -> bool:
+    """Whether a table's folder holds files instead of one partition per run."""
+    return any(name.endswith(".parquet") for name in entries or ())
 
 
 def ledger(spark: SparkSession, store: str) -> DataFrame:
-    """The applied runs: (run_id, attempt, applied_at); empty when nothing was applied."""
-    found = _read_or_none(spark, table_path(store, "applied_runs"))
-    return found if found is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+    """What was committed: (run_id, attempt, applied_at, version, rewrites); empty for a new store.
+
+    version counts the commits. run_id is null, and rewrites lists the tables written anew, where a
+    commit changed stored rows instead of applying a run.
+    """
+    path = table_path(store, "applied_runs")
+    if _entries(spark, path) is None:
+        return empty_table(spark, StructType.fromDDL(LEDGER_SCHEMA))
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
+def _visible_attempts(spark: SparkSession, store: str, name: str) -> list[str]:
+    """Attempts whose rows of table `name` count: its last rewrite and everything committed since."""
+    # One short row per applied run and rewrite, however many records they cover.
+    commits = ledger(spark, store).select("version", "attempt", "rewrites").collect()
+    since = max((c["version"] for c in commits if name in (c["rewrites"] or ())), default=0)
+    return sorted({c["attempt"] for c in commits if c["version"] >= since})
 
 
-def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The visible rows of a stored table, without the partition columns.
+def read_stored(
+    spark: SparkSession, store: str, name: str, runs: list[int] | None = None, with_run: bool = False
+) -> DataFrame:
+    """The visible rows of a stored table.
 
-    Only partitions named by the ledger are read: the semi join against the small ledger lets
-    Spark prune the other partitions before any file is opened.
+    runs keeps only rows that those runs wrote; with_run adds the column load_run. Both filters are
+    on partition columns with plain values, so Spark opens no other file.
     """
-    table = _read_or_none(spark, table_path(store, name))
-    columns = [c.split(" ")[0] for c in TABLE_SCHEMAS[name].split(", ")]
-    if table is None:
-        return spark.createDataFrame([], TABLE_SCHEMAS[name])
-    if "load_run" not in table.columns:
-        return table.select(*columns)
-    runs = bounded_broadcast(
-        ledger(spark, store).select(F.col("run_id").alias("load_run"), "attempt")
-    )
-    return table.join(runs, ["load_run", "attempt"], "left_semi").select(*columns)
+    path = table_path(store, name)
+    entries = _entries(spark, path)
+    columns = _columns(name) + (["load_run"] if with_run else [])
+    if entries is None:
+        return empty_table(spark, StructType.fromDDL(f"{TABLE_SCHEMAS[name]}, load_run int")).select(*columns)
+    if _is_plain(entries):
+        return spark.read.parquet(path).withColumn("load_run", F.lit(0)).select(*columns)
+    table = spark.read.schema(f"{TABLE_SCHEMAS[name]}, {RUN_COLUMNS}").parquet(path)
+    rows = table.where(F.col("attempt").isin(_visible_attempts(spark, store, name)))
+    if runs is not None:
+        rows = rows.where(F.col("load_run").isin(runs))
+    return rows.select(*columns)
 
 
 def create_tables(spark: SparkSession, store: str) -> DataFrame:
@@ -104,7 +128,7 @@ def create_tables(spark: SparkSession, store: str) -> DataFrame:
     """
     for name in ("rooms", "students"):
         path = table_path(store, name)
-        if _read_or_none(spark, path) is None:
+        if _entries(spark, path) is None:
             empty = spark.createDataFrame([], ROOMS if name == "rooms" else STUDENTS)
             empty.write.mode("ignore").parquet(f"{path}/load_run=0/attempt={GIVEN}")
     counts = [
@@ -116,31 +140,46 @@ def create_tables(spark: SparkSession, store: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
-def _append(frame: DataFrame, path: str, run: int | F.Column, attempt: str) -> None:
+def _append(frame: DataFrame, store: str, name: str, run: int | F.Column, attempt: str) -> None:
     """Append `frame` to a stored table in partition (load_run=run, attempt), table columns only."""
-    name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
-    columns = [c.split(" ")[0] for c in TABLE_SCHEMAS[name].split(", ")]
     run_col = run if isinstance(run, F.Column) else F.lit(run)
     frame.select(
-        *columns, run_col.cast("int").alias("load_run"), F.lit(attempt).alias("attempt")
-    ).write.mode("append").partitionBy("load_run", "attempt").parquet(path)
+        *_columns(name), run_col.cast("int").alias("load_run"), F.lit(attempt).alias("attempt")
+    ).write.mode("append").partitionBy("load_run", "attempt").parquet(table_path(store, name))
+
 
+def _new_attempt(label: str = "a") -> str:
+    return f"{label}-{uuid.uuid4().hex}"  # a letter first: never read back as a number
 
-def _commit(spark: SparkSession, store: str, runs: DataFrame, attempt: str) -> None:
+
+def _commit(
+    spark: SparkSession, store: str, runs: list[int | None], attempt: str, rewrites: tuple[str, ...] = ()
+) -> None:
+    """Make everything written under `attempt` visible, for all of `runs` or none."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    runs.select(
-        F.col("run_id").cast("int"), F.lit(attempt).alias("attempt"), F.lit(now).cast("timestamp_ntz").alias("applied_at")
-    ).coalesce(1).write.mode("append").parquet(table_path(store, "applied_runs"))  # one file: all or none
+    version = (ledger(spark, store).agg(F.max("version")).first()[0] or 0) + 1
+    # Built from one row without Python workers; a single file makes it visible as a whole.
+    spark.range(0, 1, 1, 1).select(
+        F.explode(F.array(*[F.lit(run).cast("int") for run in runs])).alias("run_id")
+        if None not in runs
+        else F.lit(None).cast("int").alias("run_id"),
+        F.lit(attempt).alias("attempt"),
+        F.lit(now).cast("timestamp_ntz").alias("applied_at"),
+        F.lit(version).cast("long").alias("version"),
+        F.array(*[F.lit(name) for name in rewrites]).cast("array<string>").alias("rewrites"),
+    ).write.mode("append").parquet(
+        table_path(store, "applied_runs")
+    )
 
 
 def seed_store(spark: SparkSession, store: str, rooms: DataFrame, students: DataFrame) -> None:
     """Start a store from given tables: they become its load_run 0 rows. No-op once seeded."""
     if ledger(spark, store).where(F.col("run_id") == 0).limit(1).count() > 0:
         return
-    attempt = f"{GIVEN}-{uuid.uuid4().hex}"  # rows of a seeding that stopped halfway stay unseen
-    _append(rooms.select("id", "name"), table_path(store, "rooms"), 0, attempt)
-    _append(students.select(*load.STUDENT_FIELDS), table_path(store, "students"), 0, attempt)
-    _commit(spark, store, spark.createDataFrame([(0,)], "run_id int"), attempt)
+    attempt = _new_attempt(GIVEN)  # rows of a seeding that stopped halfway stay unseen
+    _append(rooms, store, "rooms", 0, attempt)
+    _append(students, store, "students", 0, attempt)
+    _commit(spark, store, [0], attempt)
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -150,6 +189,27 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def _refuse_plain_tables(spark: SparkSession, store: str) -> None:
+    for name in ("rooms", "students"):
+        if _is_plain(_entries(spark, table_path(store, name))):
+            # Partitions beside plain files would hide the plain files' rows from every reader.
+            raise ValueError(f"{table_path(store, name)} is a plain table: seed a new store from it")
+
+
+def _stage(spark: SparkSession, staging: str, room_docs: DataFrame, student_docs: DataFrame) -> list[DataFrame]:
+    """Both feeds parsed and checked once, written to `staging` and read back.
+
+    A record that is not a JSON object fails here, before any stored table is written.
+    """
+    staged = []
+    for kind, docs in (("room", room_docs), ("student", student_docs)):
+        if "violations" not in docs.columns:  # else read from a file that holds checked records
+            checked_records(docs, kind).write.parquet(f"{staging}/{kind}.parquet")
+            docs = spark.read.parquet(f"{staging}/{kind}.parquet")
+        staged.append(docs)
+    return staged
+
+
 def apply_runs(
     spark: SparkSession,
     store: str,
@@ -157,75 +217,168 @@ def apply_runs(
     student_docs: DataFrame,
     upto: int | None = None,
     commit: bool = True,
+    given: tuple[DataFrame, DataFrame] | None = None,
+    settled_run: int | None = None,
 ) -> list[int]:
     """Apply every submitted record without an outcome (of runs up to `upto`) to the store.
 
     Records of an applied run that arrive late are judged against the tables as they are then, and
-    join their run as another attempt. Plain tables are refused: seed a new store from them.
-
-    All pending records are parsed and checked once and written to a staging table first, so a
-    record that is not JSON stops the load before any stored table is written. A record
-    delivered more than once (same file and pos) counts once. The pending runs are then applied
-    together with the set-based load against the visible tables, which gives the same rows as
-    applying them one at a time: the outcome of every record is computed once and written, and
-    the stored rows and the quarantine are read off it by joins on the unique (file, pos).
-    Returns the runs applied. commit=False writes the tables but not the ledger, leaving the
-    store exactly as a stop before the commit would.
-    """
-    attempt = f"a{uuid.uuid4().hex}"  # a letter first: never read back as a number
-    for name in ("rooms", "students"):
-        table = _read_or_none(spark, table_path(store, name))
-        if table is not None and "load_run" not in table.columns:
-            # Partitions beside plain files would hide the plain files' rows from every reader.
-            raise ValueError(f"{table_path(store, name)} is a plain table: seed a new store from it")
-    judged = read_stored(spark, store, "outcomes")
+    join their run as another attempt. A record delivered more than once (same file and pos) counts
+    once. Plain tables are refused: seed a new store from them.
 
-    def pending(docs: DataFrame, kind: str) -> DataFrame:
-        if upto is not None:
-            docs = docs.where(F.col("run_id") <= upto)
-        done = judged.where(F.col("kind") == kind).select("run_id", "file", "pos")
-        docs = docs.select("file", "pos", "run_id", "doc").join(done, ["run_id", "file", "pos"], "left_anti")
-        return docs.dropDuplicates(["file", "pos"])
+    The pending runs are applied together with the set-based load against the visible tables, which
+    gives the same rows as applying them one at a time. Text stays in the staged files: only
+    rejected records are read with theirs, for the quarantine.
 
-    staging = f"{store.rstrip('/')}/staging/{attempt}"
-    for kind, docs in (("room", room_docs), ("student", student_docs)):
-        checked_records(pending(docs, kind), kind).write.parquet(f"{staging}/{kind}.parquet")
-    room_checked = spark.read.parquet(f"{staging}/room.parquet")
-    student_checked = spark.read.parquet(f"{staging}/student.parquet")
+    settled_run serves loads that store rooms ahead of their run's students: a room stored by a run above
+    it counts only for students of that run and later ones. By default every stored room counts.
 
-    runs = room_checked.select("run_id").unionByName(student_checked.select("run_id")).distinct()
-    # The pending run numbers: one small row each, never the records.
-    run_ids = sorted(r["run_id"] for r in runs.collect())
-    if not run_ids:
+    `given` are the rooms and students a store starts with: they are seeded once both feeds have
+    proved readable, so a malformed record leaves no trace of the load. Returns the runs applied.
+    commit=False writes the tables but not the ledger, leaving the store exactly as a stop before the
+    commit would.
+    """
+    _refuse_plain_tables(spark, store)
+    attempt = _new_attempt()
+    staging = f"{store.rstrip('/')}/staging-{attempt}"
+    try:
+        if upto is not None:
+            room_docs, student_docs = (d.where(F.col("run_id") <= upto) for d in (room_docs, student_docs))
+        rooms, students = _stage(spark, staging, room_docs, student_docs)
+        if given:
+            seed_store(spark, store, *given)
+        now = [read_stored(spark, store, name, with_run=True) for name in ("rooms", "students")]
+        if settled_run is not None:
+            ahead = F.when(F.col("load_run") > settled_run, F.col("load_run")).otherwise(0)
+            now[0] = now[0].withColumn("from_run", ahead)
+        run_ids = _write_runs(spark, store, staging, now, rooms, students, attempt)
+        if run_ids and commit:
+            _commit(spark, store, run_ids, attempt)
+    finally:
         _delete_own(spark, staging)
-        return []
+    return run_ids
 
-    rooms_now = read_stored(spark, store, "rooms")
-    students_now = read_stored(spark, store, "students")
-    outcome_path = f"{staging}/outcomes.parquet"
-    load.record_outcomes(rooms_now, students_now, room_checked, student_checked).write.parquet(
-        outcome_path
-    )
-    outcomes = spark.read.parquet(outcome_path)
 
-    def stored_of(kind: str) -> DataFrame:
-        return outcomes.where((F.col("kind") == kind) & (F.col("outcome") == "stored")).select(
-            "file", "pos"
-        )
+def _write_runs(
+    spark: SparkSession,
+    store: str,
+    staging: str,
+    now: list[DataFrame],
+    room_checked: DataFrame,
+    student_checked: DataFrame,
+    attempt: str,
+    judge_again: bool = False,
+) -> list[int]:
+    """Judge checked records against the rooms and students in `now`; write what follows under `attempt`.
+
+    Records that have an outcome are left out, unless they are to be judged again.
+    """
+    runs_of = lambda frames: sorted(  # run numbers: one small row each, never the records
+        r["run_id"] for r in frames[0].select("run_id").unionByName(frames[1].select("run_id")).distinct().collect()
+    )
+    checked = (room_checked, student_checked)
+    run_ids = runs_of(checked)
+    judged = read_stored(spark, store, "outcomes", run_ids).select("kind", "file", "pos")
+    if run_ids and not judge_again and not judged.isEmpty():
+        checked = tuple(frame.join(judged, ["kind", "file", "pos"], "left_anti") for frame in checked)
+        run_ids = runs_of(checked)
+    if not run_ids:
+        return []
 
-    added_rooms = room_checked.join(stored_of("room"), ["file", "pos"], "left_semi")
-    added_students = student_checked.join(stored_of("student"), ["file", "pos"], "left_semi")
-    rejected = outcomes.where(F.col("outcome") == "rejected")
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{staging}/{name}.parquet")
+        return spark.read.parquet(f"{staging}/{name}.parquet")
 
-    # Every written row sits in the partition of the run that stored, skipped or rejected it.
+    rooms_now, students_now = now
+    added_rooms = written(load.new_rooms(rooms_now, checked[0]), "new_rooms")
+    added_students = written(
+        load.new_students(rooms_now, students_now, *checked, added_rooms=added_rooms), "new_students"
+    )
+    outcomes = written(
+        load.record_outcomes(rooms_now, students_now, *checked, added_rooms, added_students)
+        .dropDuplicates(["kind", "file", "pos"]),
+        "outcomes",
+    )
+    quarantined = load.rejected_records(outcomes, *checked).dropDuplicates(["kind", "file", "pos"])
+    kinds = spark.range(0, 1, 1, 1).select(F.explode(F.array(*map(F.lit, run_ids))).alias("run_id")).select(
+        "run_id", F.explode(F.array(F.lit("room"), F.lit("student"))).alias("kind")
+    )
+    number = lambda column, value: F.count(F.when(F.col(column) == value, 1)).alias(value)
+    counts = outcomes.groupBy("run_id", "kind").agg(
+        *[number("outcome", value) for value in ("stored", "skipped", "rejected")], number("rule", "missing_room")
+    )
+    counts = kinds.join(counts, ["run_id", "kind"], "left").na.fill(0)
+    # Every row goes to the partition of the run that stored, skipped or rejected it.
     for frame, name in (
         (added_rooms, "rooms"),
         (added_students, "students"),
-        (rejected, "quarantine"),
+        (quarantined, "quarantine"),
         (outcomes, "outcomes"),
+        (counts.coalesce(1), "run_counts"),
     ):
-        _append(frame, table_path(store, name), F.col("run_id"), attempt)
-    if commit:
-        _commit(spark, store, spark.createDataFrame([(r,) for r in run_ids], "run_id int"), attempt)
-    _delete_own(spark, staging)
+        _append(frame, store, name, F.col("run_id"), attempt)
     return run_ids
+
+
+def change_tables(
+    spark: SparkSession, store: str, rewritten: dict[str, DataFrame], added: dict[str, DataFrame]
+) -> None:
+    """Replace the rows of some stored tables and append rows to others, all at once.
+
+    A frame in `rewritten` holds everything its table is to hold. Each row keeps its load_run (see
+    read_stored); rows without that column count as given. Readers see the old rows until the end.
+    """
+    _refuse_plain_tables(spark, store)
+    attempt = _new_attempt()
+    for name, frame in (*rewritten.items(), *added.items()):
+        run = F.col("load_run") if "load_run" in frame.columns else F.lit(0)
+        _append(frame, store, name, run, attempt)
+    _commit(spark, store, [None], attempt, tuple(rewritten))
+
+
+def undo_run(spark: SparkSession, store: str, run: int, room_docs: DataFrame, student_docs: DataFrame) -> None:
+    """Take an applied run back out, as if its files had never been submitted.
+
+    What earlier runs left stays. The records of later runs are judged anew, in order: one of them may now
+    store an id that the undone run had taken, or lack a room that only the undone run had brought. The
+    feeds must therefore still hold those records. Rooms, students, quarantine and outcomes change
+    together. Changes carried into students of later runs are lost with the rows they were made to.
+    A run that isn't applied changes nothing.
+    """
+    _refuse_plain_tables(spark, store)
+    if read_stored(spark, store, "outcomes", [run]).isEmpty():
+        return
+    attempt = _new_attempt()
+    staging = f"{store.rstrip('/')}/staging-{attempt}"
+    tables = ("rooms", "students", "quarantine", "outcomes", "run_counts")
+    before = {
+        name: read_stored(spark, store, name, with_run=True).where(F.col("load_run") < run) for name in tables
+    }
+    try:
+        later = [docs.where(F.col("run_id") > run) for docs in (room_docs, student_docs)]
+        checked = _stage(spark, staging, *later)
+        now = [before[name].drop("load_run") for name in ("rooms", "students")]
+        _write_runs(spark, store, staging, now, *checked, attempt, judge_again=True)
+        for name, rows in before.items():
+            _append(rows, store, name, F.col("load_run"), attempt)
+        _commit(spark, store, [None], attempt, tables)
+    finally:
+        _delete_own(spark, staging)
+
+
+def run_history(spark: SparkSession, store: str) -> DataFrame:
+    """Per applied run and kind: run_id, kind, committed_at, stored, skipped, quarantined.
+
+    Read from the ledger and the counts kept with each commit, never from the records. Late records
+    of a run add to its counts; its time stays that of the first commit.
+    """
+    times = (
+        ledger(spark, store).where(F.col("run_id").isNotNull()).groupBy("run_id")
+        .agg(F.min("applied_at").cast("timestamp").alias("committed_at"))
+    )
+    counts = read_stored(spark, store, "run_counts").groupBy("run_id", "kind").agg(
+        F.sum("stored").alias("stored"), F.sum("skipped").alias("skipped"), F.sum("rejected").alias("quarantined")
+    )
+    return counts.join(times, "run_id").select(
+        "run_id", "kind", "committed_at", "stored", "skipped", "quarantined"
+    )

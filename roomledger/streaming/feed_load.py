@@ -1,22 +1,19 @@
 """Continuous load: submitted room and student records arrive as file streams and are stored.
 
-Each micro-batch is handed to `foreachBatch`, which appends the new records to the store's
-inbox and then applies every complete run with the batch load of the run-by-run store. Each
-feed arrives in submission order, so a run is complete once every feed has delivered a record
-of a later run (the smallest of the feeds' high-water marks, as with watermarks over several
-inputs), and the last run once the streams have delivered everything. A run is therefore
-applied whole, its room records before its student records, exactly as the batch load applies
-it. Stored rows, quarantined records and per-record outcomes are appended to the store as
-their run is applied.
-
-Restarts and repeated deliveries are safe at every step:
-
-* the stream's checkpoint replays an unfinished micro-batch under the same batch id, and the
-  inbox and progress folders of a batch id are overwritten, never added to;
-* a record delivered twice (same file and pos) is applied once;
-* a record with an outcome is never applied again, one that arrives after its run was applied
-  still gets its outcome, and a run whose tables were written but not committed stays invisible
-  until it is applied again in full.
+Each feed arrives in submission order. Every micro-batch is judged at once, as far as its records can be:
+
+* Room records are stored, skipped or quarantined in the micro-batch that brings them.
+* Student records that break a rule of their own are quarantined in theirs.
+* The other student records of a run wait until the run's rooms are complete, which is when a room record
+  of a later run arrives or the streams end. Then they are judged against the rooms of their own run and
+  earlier ones, exactly as the batch load does it.
+* A student record that arrives after later runs were loaded is late. It is judged on arrival against the
+  tables as they stand, and nothing decided earlier is revised.
+
+Restarts and repeated deliveries are safe at every step: the stream's checkpoint replays an unfinished
+micro-batch under the same batch id, whose folder is overwritten; a record that has an outcome is never
+judged again; and what a micro-batch writes becomes visible all at once. How far the feeds have come is read
+from the store's run counts, so no micro-batch looks at records of runs that are done.
 """
 
 from __future__ import annotations
@@ -25,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomledger.operators.validation import checked_records
 from roomledger.schema import DOCS
 from roomledger.sinks import store as store_mod
+from roomledger.sources.tables import empty_table
 
-INBOX = "inbox"
-PROGRESS = "progress"
+ARRIVED = "arrived"
 
 
 def read_doc_stream(
@@ -51,77 +49,43 @@ def read_doc_stream(
     return reader.parquet(folder)
 
 
-def _inbox_path(store: str) -> str:
-    return f"{store.rstrip('/')}/{INBOX}.parquet"
+def _progress(spark: SparkSession, store: str) -> tuple[int, int]:
+    """The last run with room records judged so far, and the last whose students met their rooms."""
+    judged = F.col("stored") + F.col("skipped") + F.col("missing_room")
+    counts = store_mod.read_stored(spark, store, "run_counts")
+    rooms = F.when((F.col("kind") == "room") & (judged + F.col("rejected") > 0), F.col("run_id"))
+    students = F.when((F.col("kind") == "student") & (judged > 0), F.col("run_id"))
+    return tuple(run or 0 for run in counts.agg(F.max(rooms), F.max(students)).first())
 
 
-def _inbox(spark: SparkSession, store: str) -> DataFrame | None:
-    return store_mod._read_or_none(spark, _inbox_path(store))
-
-
-def _pending_runs(spark: SparkSession, store: str) -> list[int]:
-    """Runs with records in the inbox that have no outcome yet, late ones included, ascending."""
-    inbox = _inbox(spark, store)
-    if inbox is None:
-        return []
-    record = ["kind", "run_id", "file", "pos"]
-    judged = store_mod.read_stored(spark, store, "outcomes").select(*record)
-    runs = inbox.select(*record).join(judged, record, "left_anti").select("run_id").distinct()
-    # One row per run number: a handful of integers.
-    return sorted(r["run_id"] for r in runs.collect())
-
-
-def _apply_from_inbox(spark: SparkSession, store: str, upto: int | None) -> list[int]:
-    inbox = _inbox(spark, store)
-    if inbox is None:
-        return []
-    pending = _pending_runs(spark, store)
-    if upto is not None:
-        pending = [r for r in pending if r <= upto]
-    if not pending:
-        return []
-    # Static filters on the run partitions: only the pending runs' inbox files are read.
-    rows = inbox.where(F.col("run_id").isin(*pending))
-    room_docs = rows.where(F.col("kind") == "room").select("file", "pos", "run_id", "doc")
-    student_docs = rows.where(F.col("kind") == "student").select("file", "pos", "run_id", "doc")
-    return store_mod.apply_runs(spark, store, room_docs, student_docs, upto=upto)
-
+def _arrived(spark: SparkSession, store: str) -> DataFrame:
+    """Checked student records of every micro-batch, with batch_id, partitioned by run."""
+    columns = checked_records(empty_table(spark, DOCS), "student").drop("run_id").schema
+    return (
+        spark.read.schema(columns.add("batch_id", "long").add("run_id", "integer"))
+        .parquet(f"{store.rstrip('/')}/{ARRIVED}.parquet")
+    )
 
-def _high_water(spark: SparkSession, store: str) -> dict[str, int]:
-    """The highest run each feed has delivered so far, from the per-batch progress rows."""
-    progress = store_mod._read_or_none(spark, f"{store.rstrip('/')}/{PROGRESS}.parquet")
-    if progress is None:
-        return {}
-    # One row per feed kind.
-    rows = progress.groupBy("kind").agg(F.max("max_run").alias("max_run")).collect()
-    return {r["kind"]: r["max_run"] for r in rows}
 
+def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> list[int]:
+    """Judge what can be judged once this micro-batch of (kind, file, pos, run_id, doc) is here.
 
-def apply_batch(
-    spark: SparkSession,
-    store: str,
-    batch: DataFrame,
-    batch_id: int,
-    kinds: tuple[str, ...] = ("room", "student"),
-) -> list[int]:
-    """Take one micro-batch of (kind, file, pos, run_id, doc) and apply the complete runs.
-
-    The batch is written to the inbox under its batch id, partitioned by run, and its highest
-    run per feed to the progress table, replacing what a failed earlier attempt of the same
-    batch may have left. Runs below every feed's highest run are complete and are applied.
+    Returns the runs that got new outcomes.
     """
-    if batch.isEmpty():
-        return []
-    batch.select("kind", "file", "pos", "run_id", "doc").write.mode("overwrite").partitionBy(
-        "run_id"
-    ).parquet(f"{_inbox_path(store)}/batch_id={batch_id}")
-    batch.groupBy("kind").agg(F.max("run_id").alias("max_run")).write.mode("overwrite").parquet(
-        f"{store.rstrip('/')}/{PROGRESS}.parquet/batch_id={batch_id}"
+    rooms_before, settled = _progress(spark, store)
+    room_docs, student_docs = (
+        batch.where(F.col("kind") == kind).select("file", "pos", "run_id", "doc") for kind in ("room", "student")
+    )
+    checked_records(student_docs, "student").write.mode("overwrite").partitionBy("run_id").parquet(
+        f"{store.rstrip('/')}/{ARRIVED}.parquet/batch_id={batch_id}"
     )
-    marks = _high_water(spark, store)
-    if any(kind not in marks for kind in kinds):
-        return []
-    return _apply_from_inbox(spark, store, min(marks[kind] for kind in kinds) - 1)
+    rooms_now = max(rooms_before, room_docs.agg(F.max("run_id")).first()[0] or 0)
+    own = F.col("batch_id") == batch_id
+    released = (F.col("run_id") >= rooms_before) & (F.col("run_id") < rooms_now)
+    students = _arrived(spark, store).where(
+        (own & ((F.col("run_id") < rooms_now) | ~F.col("valid"))) | (~own & released & F.col("valid"))
+    )
+    return store_mod.apply_runs(spark, store, room_docs, students, settled_run=settled)
 
 
 def start_load(
@@ -136,17 +100,14 @@ def start_load(
     """Start the continuous load of two record streams into `store`.
 
     With available_now=True the query processes everything delivered so far and stops; call
-    finish_load afterwards to apply the last run. Otherwise it runs until stopped, triggering
-    every processing_time (for example "1 minute"). With student_stream None only rooms load.
+    finish_load afterwards to release the students of the last run. Otherwise it runs until stopped,
+    triggering every processing_time (for example "1 minute"). With student_stream None only rooms load.
     """
     records = room_stream.select(F.lit("room").alias("kind"), "*")
-    kinds: tuple[str, ...] = ("room",)
     if student_stream is not None:
         records = records.unionByName(student_stream.select(F.lit("student").alias("kind"), "*"))
-        kinds = ("room", "student")
-    writer = (
-        records.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, store, df, bid, kinds))
-        .option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, store, df, bid)).option(
+        "checkpointLocation", checkpoint
     )
     writer = (
         writer.trigger(availableNow=True)
@@ -157,8 +118,10 @@ def start_load(
 
 
 def finish_load(spark: SparkSession, store: str) -> list[int]:
-    """Apply every run left in the inbox, once the feeds have delivered everything."""
-    return _apply_from_inbox(spark, store, None)
+    """Judge the students that still wait, once the feeds have delivered everything for now."""
+    rooms_so_far, settled = _progress(spark, store)
+    waiting = _arrived(spark, store).where((F.col("run_id") >= rooms_so_far) & F.col("valid"))
+    return store_mod.apply_runs(spark, store, empty_table(spark, DOCS), waiting, settled_run=settled)
 
 
 def run_to_completion(
@@ -168,7 +131,7 @@ def run_to_completion(
     student_stream: DataFrame | None,
     checkpoint: str,
 ) -> None:
-    """Load everything the streams hold now, then apply the last run. Restartable at any point."""
+    """Load everything the streams hold now, then finish. Restartable at any point."""
     query = start_load(spark, store, room_stream, student_stream, checkpoint, available_now=True)
     query.awaitTermination()
     finish_load(spark, store)

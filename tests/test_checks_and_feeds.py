@@ -9,6 +9,7 @@ import math
 import pytest
 
 from roomledger import jobs
+from tests.fixtures import write_tables
 from tests.helpers import as_dicts, folder, table_rows
 from tests.sequential_load import (
     ROOM_KEYS,
@@ -111,18 +112,36 @@ def test_scan_submitted_docs_types(spark, case):
     want = set()
     for kind, name, keys in (("room", "room_docs", ROOM_KEYS), ("student", "student_docs", STUDENT_KEYS)):
         for d in tables[name]:
+            written = json.loads(d["doc"], parse_int=str, parse_float=str)  # numbers as they stand
             for key in keys:
                 if key in d["record"]:
                     value = d["record"][key]
-                    text = value if isinstance(value, str) else None
+                    text = json.dumps(value) if isinstance(value, bool) else written[key]
                     want.add((kind, d["file"], d["pos"], key, names[type(value)], text))
     got = {
-        (r["kind"], r["file"], r["pos"], r["field"], r["json_type"], r["value"] if r["json_type"] == "string" else None)
+        (r["kind"], r["file"], r["pos"], r["field"], r["json_type"], r["value"])
         for r in as_dicts(jobs.scan_submitted_docs(spark, path))
     }
     assert got == want
 
 
+def test_numbers_are_scanned_as_written(spark, tmp_path):
+    # Made-up records with unusual numbers, also inside a text.
+    numbers = ["40.0", "1e3", "1.50", "-0", "-1.5E+2", "123456789012345678901234567890"]
+    docs = [("rooms.json", i, 1, f'{{"name": "7, \\"8\\" 9.0", "id": {n}}}') for i, n in enumerate(numbers)]
+    path = write_tables(spark, str(tmp_path), room_docs=docs)
+    rows = as_dicts(jobs.scan_submitted_docs(spark, path).where("kind = 'room'"))
+    assert {r["pos"]: r["value"] for r in rows if r["field"] == "id"} == dict(enumerate(numbers))
+    assert {r["value"] for r in rows if r["field"] == "name"} == {'7, "8" 9.0'}
+
+
+@pytest.mark.parametrize("doc", ["", " ", "null", "5", "[]", '{"id": 1} x', '{"id": 1}{}', '{"id": 1}, {}', '{"id": 1}] [{}'])
+def test_text_that_is_no_object_is_refused(spark, tmp_path, doc):
+    path = write_tables(spark, str(tmp_path), room_docs=[("rooms.json", 0, 1, doc)])
+    with pytest.raises(Exception):
+        jobs.scan_submitted_docs(spark, path).collect()
+
+
 def test_foreign_key_dedup_and_known_ids(spark, case):
     path, tables = case
     students = _valid(tables, "student_docs", STUDENT_KEYS, "student")
@@ -255,7 +274,7 @@ def test_estimates_within_their_bounds(spark, case):
             b = s["birthday"]
             age = 2023 - b.year - ((2, 28) < (b.month, b.day))
             ages[s["room_id"]].append(age)
-    medians = {r["room_id"]: r for r in as_dicts(jobs.approx_room_median_age(spark, path))}
+    medians = {r["room_id"]: r for r in as_dicts(jobs.approx_room_median_age(spark, path, "2023-02-28"))}
     assert set(medians) == set(ages)
     for room, values in ages.items():
         values.sort()

@@ -31,8 +31,8 @@ def test_clustered_tables_keep_rows_and_reports(spark, data_dir, tmp_path):
         assert keyed == sorted(keyed)
 
 
-def test_layout_section_names_the_written_keys(spark, data_dir, tmp_path):
-    text = jobs.layout_section(spark, folder(data_dir, "sf0.001"), str(tmp_path / "l")).first()["value"]
+def test_layout_section_names_the_written_keys(spark, data_dir):
+    text = jobs.layout_section(spark, folder(data_dir, "sf0.001")).first()["value"]
     for table, keys in TABLE_LAYOUT.items():
         line = next(line for line in text.splitlines() if f" {table}:" in line)
         for key in keys:

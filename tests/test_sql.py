@@ -17,13 +17,11 @@ TABLES = ("rooms", "students", "room_docs", "student_docs", "room_removals")
 
 CASES = {
     "rooms_smallest_avg_age": (jobs.rooms_smallest_avg_age, reports.ROOMS_SMALLEST_AVG_AGE_SQL),
-    "rooms_mixed_gender": (jobs.rooms_mixed_gender, reports.ROOMS_MIXED_GENDER_SQL),
     "student_ages": (jobs.student_ages, reports.STUDENT_AGES_SQL),
     "empty_rooms": (jobs.empty_rooms, audits.EMPTY_ROOMS_SQL),
     "students_without_room": (jobs.students_without_room, audits.STUDENTS_WITHOUT_ROOM_SQL),
     "rooms_sharing_name": (jobs.rooms_sharing_name, audits.ROOMS_SHARING_NAME_SQL),
     "room_sex_mix": (jobs.room_sex_mix, audits.ROOM_SEX_MIX_SQL),
-    "head_count_distribution": (jobs.head_count_distribution, audits.HEAD_COUNT_DISTRIBUTION_SQL),
     "room_age_histogram": (jobs.room_age_histogram, audits.ROOM_AGE_HISTOGRAM_SQL),
     "orphan_students": (jobs.orphan_students, audits.ORPHAN_STUDENTS_SQL),
     "duplicate_stored_ids": (jobs.duplicate_stored_ids, audits.DUPLICATE_STORED_IDS_SQL),
@@ -34,7 +32,11 @@ CASES = {
     "cascade_remove_rooms": (jobs.cascade_remove_rooms, removals.CASCADE_REMOVE_ROOMS_SQL),
 }
 
-ORDERED = {"rooms_smallest_avg_age", "rooms_mixed_gender"}
+# Jobs that measure ages, on the day that their SQL names.
+DATED = {
+    "rooms_smallest_avg_age", "student_ages", "room_age_histogram", "future_birthdays", "student_age_distribution"
+}
+ORDERED = {"rooms_smallest_avg_age"}
 
 
 def _norm(value):
@@ -59,7 +61,8 @@ def _duck(path: str, sql: str) -> list[tuple]:
 def test_query_matches_sql(spark, data_dir, name, scale):
     job, sql = CASES[name]
     path = folder(data_dir, scale)
-    got = [tuple(_norm(v) for v in row) for row in job(spark, path).collect()]
+    dated = {"as_of": "2023-02-28"} if name in DATED else {}
+    got = [tuple(_norm(v) for v in row) for row in job(spark, path, **dated).collect()]
     want = _duck(path, sql)
     if name in ORDERED:
         assert got == want

@@ -12,6 +12,7 @@ from roomledger import jobs
 from roomledger.sinks import store
 from roomledger.streaming import feed_load
 from tests.helpers import as_dicts, folder, table_rows
+from tests.sequential_load import sequential_load
 
 DOC_TYPES = pa.schema(
     [("file", pa.string()), ("pos", pa.int64()), ("run_id", pa.int32()), ("doc", pa.string())]
@@ -107,19 +108,38 @@ def jobs_folder_after_load(spark, base: str, tmp_path) -> str:
     return out
 
 
-def test_runs_wait_for_every_feed(spark, data_dir, tmp_path):
+def test_students_wait_for_their_rooms_and_late_ones_do_not(spark, data_dir, tmp_path):
+    """Each record is judged as soon as it can be, and late ones against the tables as they stand."""
     base = folder(data_dir, "sf0.001")
-    tables = {n: table_rows(data_dir, "sf0.001", n) for n in ("room_docs", "student_docs")}
+    tables = {n: table_rows(data_dir, "sf0.001", n) for n in ("rooms", "students", "room_docs", "student_docs")}
     landing = Landing(str(tmp_path / "landing"))
     kept = str(tmp_path / "store")
     _seeded(spark, kept, base)
-    # Rooms of runs 1 and 2 arrive, students only of run 1: run 1 may not be applied yet,
-    # because more of its students could still come.
-    landing.deliver("rooms", [r for r in tables["room_docs"] if r["run_id"] <= 2], "rooms")
-    landing.deliver("students", [r for r in tables["student_docs"] if r["run_id"] == 1], "students")
-    query = feed_load.start_load(spark, kept, *_streams(spark, landing), str(tmp_path / "ck"))
-    query.awaitTermination()
-    assert store.ledger(spark, kept).where("run_id > 0").count() == 0
+    load = lambda step: step(spark, kept, *_streams(spark, landing), str(tmp_path / "ck"))
+    of = lambda name, *runs: [r for r in tables[name] if r["run_id"] in runs]
+    judged = lambda: {
+        (r["kind"], r["file"], r["pos"]): (r["outcome"], r["rule"]) for r in store.read_stored(spark, kept, "outcomes").collect()
+    }
+    # Rooms up to run 2 and students of run 2 arrive. More rooms of run 2 could still come, so its students
+    # wait, all but those that break a rule of their own.
+    landing.deliver("rooms", of("room_docs", 1, 2), "rooms-2")
+    landing.deliver("students", of("student_docs", 1), "students-1")
+    landing.deliver("students", of("student_docs", 3), "students-3")
+    load(feed_load.start_load).awaitTermination()
+    _, _, want = sequential_load(tables["rooms"], tables["students"], of("room_docs", 1, 2), of("student_docs", 1, 3))
+    own_rules = {k for k, o in want.items() if o["rule"] not in (None, "missing_room")}
+    assert set(judged()) == {k for k, o in want.items() if k[0] == "room" or o["run_id"] == 1 or k in own_rules}
+
+    # Run 3 ends, then the students of run 2 arrive late: they meet the rooms and students of run 3.
+    landing.deliver("rooms", of("room_docs", 3), "rooms-3")
+    load(feed_load.run_to_completion)
+    landing.deliver("students", of("student_docs", 2), "students-2")
+    load(feed_load.run_to_completion)
+    late = [dict(r, run_id=4) for r in of("student_docs", 2)]
+    _, _, want = sequential_load(
+        tables["rooms"], tables["students"], of("room_docs", 1, 2, 3), of("student_docs", 1, 3) + late
+    )
+    assert judged() == {k: (o["outcome"], o["rule"]) for k, o in want.items()}
 
 
 def test_streamed_tables_of_several_files(spark, data_dir, tmp_path):

@@ -34,7 +34,7 @@ SPLIT = (
 )
 #: The string that the vocabulary adds to its ranks, and its id.
 ADDED, ADDED_ID = b"<|endoftext|>", 50256
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 3 << 20  # the encoder holds some 60 bytes for each of them
 _PRINTABLE = np.zeros(256, dtype=bool)
 _PRINTABLE[0x21:0x7F] = True
 

@@ -6,6 +6,9 @@ token sequences. Between stages the rows are written as Parquet, so a lost execu
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +22,45 @@ from roomledger.session import scratch_path
 from roomledger.sources.tables import read_table
 
 
+#: Columns of the documents that stages work with. Any others are handed on as they are.
+OWN_COLUMNS = ("doc_id", "text", "source", "n_chars")
+
+
+def with_other_columns_aside(stage: Callable) -> Callable:
+    """`stage` on documents whose other columns have neutral names meanwhile, so that none can clash."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {f"_column_{i}": name for i, name in enumerate(docs.columns) if name not in OWN_COLUMNS}
+        inner = {name: key for key, name in aside.items()}
+        found = stage(spark, docs.toDF(*[inner.get(name, name) for name in docs.columns]), sf_dir)
+        names = [aside.get(name, name) for name in found.columns]
+        while len(set(names)) < len(names):  # a column added by the stage, always its last
+            names[-1] += "_"
+        return found.toDF(*names)
+
+    return run_stage
+
+
+@with_other_columns_aside
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the rule ensemble, learnt from `labels`, rates 0.5 or higher.
 
-    Each gets a `row_id` of its own: doc_id may be missing or repeated. The ids hold once the rows are written.
+    Each gets an id of its own in a last column, `row_id`, because doc_id may be missing or repeated. The ids
+    hold once the rows are written.
     """
     rules = fit_quality(docs, read_table(spark, sf_dir, "labels"), scratch_path(spark, "quality"))
     good = score_quality(docs, rules).where("score >= 0.5").select(docs.columns)
     return good.withColumn("row_id", F.monotonically_increasing_id())
 
 
+@with_other_columns_aside
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near copies, the one with the smallest doc_id; `docs` has a `row_id` for each row.
+    """One row of each group of near copies, the one with the smallest doc_id; the last column numbers the rows.
 
     A second copy left here would make the next stage cut the text from both.
     """
+    docs = docs.withColumnRenamed(docs.columns[-1], "row_id")
     scratch = scratch_path(spark, "neardup")
     rows = docs.select(F.col("row_id").alias("doc_id"), "text")
     near_duplicates(rows, scratch).selectExpr("doc_id AS row_id", "component_id").write.parquet(f"{scratch}/groups")
@@ -44,6 +71,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(surplus, "row_id", "left_anti").drop("row_id")
 
 
+@with_other_columns_aside
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without their repeated passages of 200 bytes or more.
 
@@ -64,11 +92,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     )
 
 
+@with_other_columns_aside
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sources in their target shares: documents repeat, or stop where a source's budget ends."""
     return repeat_documents(mix_sources(docs, scratch_path(spark, "mixing"))).select(docs.columns)
 
 
+@with_other_columns_aside
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their places in sequences of 1,024 tokens."""
     return pack_documents(docs, scratch_path(spark, "packing"), read_vocabulary())

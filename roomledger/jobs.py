@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from roomledger.operators.numbering import number_rows
 from roomledger.operators.validation import checked_records, violation_rows
-from roomledger.plans import approx, audits, changes, checks, layout, load, removals, reports, runs
-from roomledger.schema import DEFAULT_K, DOCS, STUDENTS
+from roomledger.plans import approx, audits, changes, checks, layout, load, removals, repairs, reports, runs
+from roomledger.schema import DEFAULT_K, DOCS, ROOMS, STUDENTS
 from roomledger.session import scratch_path
 from roomledger.sinks import export, feed_files, store
 from roomledger.sources import read_json_array_records, read_table, read_tables
+from roomledger.sources.dumps import read_dump
 from roomledger.sources.tables import empty_table
 from roomledger.streaming import feed_load
 
@@ -397,6 +398,11 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     return runs.resent_files(*_read(spark, folder, "room_docs", "student_docs"))
 
 
+def feed_key_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and JSON types that each run's records carry, and which of them are new."""
+    return runs.feed_key_drift(*_read(spark, folder, "room_docs", "student_docs"))
+
+
 def late_room_students(spark: SparkSession, folder: str) -> DataFrame:
     """Students rejected because their room arrived only in a later run."""
     return runs.late_room_students(
@@ -418,6 +424,66 @@ def new_residents_by_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Rebuilding a store.
+
+
+def repair_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Repair tables that hold repeated ids or students whose room isn't stored; the students left.
+
+    The tables in `folder` have a column `position` with the order of their rows. `rooms`, `students` and
+    `removed`, every row taken out with the reason, are written to `out`; the damaged tables stay as they are.
+    """
+    out = out or scratch_path(spark, "repair")
+    tables = repairs.repaired_tables(*_read(spark, folder, "rooms", "students"))
+    for name, table in zip(("rooms", "students", "removed"), tables):
+        table.write.parquet(f"{out}/{name}.parquet")
+    return read_table(spark, out, "students").select(*load.STUDENT_FIELDS)
+
+
+def import_store_dump(
+    spark: SparkSession, rooms_path: str, students_path: str, out: str | None = None
+) -> DataFrame:
+    """Start a new store from the text dump of a database; all its rows, (kind, id, name, ...).
+
+    Every line of both tables is checked first: if one doesn't fit, nothing is stored.
+    """
+    kept = out or scratch_path(spark, "import")
+    tables = [read_dump(spark, path, schema) for path, schema in ((rooms_path, ROOMS), (students_path, STUDENTS))]
+    store.seed_store(spark, kept, *tables)
+    rooms, students = (
+        store.read_stored(spark, kept, f"{kind}s").select(F.lit(kind).alias("kind"), "*") for kind in ("room", "student")
+    )
+    return students.unionByName(rooms, allowMissingColumns=True)
+
+
+def erase_students(
+    spark: SparkSession, folder: str, out: str | None = None, kept: str | None = None
+) -> DataFrame:
+    """Erase the students that the room removals delete from the submitted records too.
+
+    Writes `students` without them and `student_docs` without their records to `out`, so that no file sent
+    again brings them back. `kept` may name a store: they then leave its students, quarantine and history.
+    Returns the erased records: (file, pos, run_id, id).
+    """
+    out = out or scratch_path(spark, "erased")
+    rooms, students, requests, docs = _read(spark, folder, "rooms", "students", "room_removals", "student_docs")
+    _, left, deleted = removals.apply_removals(rooms, students, requests)
+    deleted.where(F.col("kind") == "student").select("id").write.parquet(f"{out}/erased_ids.parquet")
+    gone = read_table(spark, out, "erased_ids")
+    left.write.parquet(f"{out}/students.parquet")
+    # Records whose id can't be read belong to nobody; an anti join keeps them.
+    ids = checked_records(docs, "student").select("file", "pos", "run_id", "doc", "id")
+    ids.join(gone, "id", "left_anti").drop("id").write.parquet(f"{out}/student_docs.parquet")
+    if kept:
+        stored = {name: store.read_stored(spark, kept, name, with_run=True) for name in ("students", "quarantine", "history")}
+        rejected = checked_records(stored["quarantine"].where(F.col("kind") == "student"), "student")
+        theirs = rejected.join(gone, "id", "left_semi").select("kind", "file", "pos")
+        rewritten = {name: stored[name].join(gone, "id", "left_anti") for name in ("students", "history")}
+        rewritten["quarantine"] = stored["quarantine"].join(theirs, ["kind", "file", "pos"], "left_anti")
+        store.change_tables(spark, kept, rewritten, {})
+    return ids.join(gone, "id", "left_semi").select("file", "pos", "run_id", "id")
+
+
 # Estimates.
 
 

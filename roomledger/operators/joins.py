@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`lookup` marked for broadcast when it has at most max_rows rows, else unchanged.
+def bounded_broadcast(lookup: DataFrame) -> DataFrame:
+    """`lookup` marked for broadcast when it has at most BROADCAST_ROW_LIMIT rows, else unchanged.
 
     The row count is measured, not estimated, so the broadcast size has a proven bound. Beyond
     the bound the join falls back to a shuffle join, where adaptive execution splits the
     partitions of hot keys (spark.sql.adaptive.skewJoin.enabled).
     """
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+    rows = lookup.limit(BROADCAST_ROW_LIMIT + 1).count()
+    return F.broadcast(lookup) if rows <= BROADCAST_ROW_LIMIT else lookup

@@ -8,9 +8,10 @@ the final load restricted by the run that stored each row, and no run has to be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomledger.functions.json_values import json_type
 from roomledger.operators.joins import bounded_broadcast
 from roomledger.plans.checks import typed_student_docs
 from roomledger.plans.load import (
@@ -183,3 +184,31 @@ def head_counts_by_run(rooms, students, room_docs, student_docs) -> DataFrame:
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("student_count"))
         .select(F.col("run_id").cast("int").alias("run_id"), "id", "student_count")
     )
+
+
+def _keys_of(docs: DataFrame, kind: str) -> DataFrame:
+    """(kind, run_id, field, json_type) for every top-level key of every record, a repeated key once."""
+    parsed = F.from_json("doc", "map<string,variant>", {"mode": "FAILFAST"})
+    # The parser keeps repeated keys in order, and the last value counts, as in other readers.
+    last = "filter(entries, (e, i) -> array_position(slice(keys, i + 2, size(keys)), e.key) = 0)"
+    entries = docs.select("run_id", F.map_entries(parsed).alias("entries")).withColumn("keys", F.col("entries.key"))
+    unique = F.size(F.array_distinct("keys")) == F.size("keys")
+    return entries.select(
+        F.lit(kind).alias("kind"), "run_id", F.explode(F.when(unique, F.col("entries")).otherwise(F.expr(last))).alias("e")
+    ).select("kind", "run_id", F.col("e.key").alias("field"), json_type(F.col("e.value")).alias("json_type"))
+
+
+def feed_key_drift(room_docs: DataFrame, student_docs: DataFrame) -> DataFrame:
+    """(kind, run_id, field, json_type, records, is_new): which keys each run's records carry, with which types.
+
+    is_new marks a key and type that no record of an earlier run had. Records are counted first, so the
+    comparison across runs sees a few rows per run.
+    """
+    counted = (
+        _keys_of(room_docs, "room")
+        .unionByName(_keys_of(student_docs, "student"))
+        .groupBy("kind", "run_id", "field", "json_type")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    first = F.min("run_id").over(Window.partitionBy("kind", "field", "json_type"))
+    return counted.withColumn("is_new", F.col("run_id") == first)

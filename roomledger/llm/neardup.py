@@ -264,7 +264,7 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     linked to their copies, but name no component. An empty table gives an empty one. `scratch` is a new
     folder.
 
-    Links are confirmed in three steps: each class first with its likeliest partner; then, of the pairs that
+    Links are confirmed on full texts in three steps: each class first with its likeliest partner; then, of the pairs that
     would still join two components, all; then the pairs of long lists that are still apart. So a group of
     copies is not compared pair by pair.
     """
@@ -284,13 +284,11 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
         own = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
         return own.join(ends, "rep").dropDuplicates(["rep"])
 
-    texts_of(pairs).write.parquet(f"{scratch}/texts")
-    texts = spark.read.parquet(f"{scratch}/texts")
-
     directed = pairs.unionByName(pairs.selectExpr("b AS a", "a AS b", "estimate"))
     best = directed.groupBy("a").agg(F.max_by("b", F.struct("estimate", -F.col("b"))).alias("b"))
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    _confirmed(best, texts, likeness).write.parquet(f"{scratch}/first")
+    best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{scratch}/best")
+    best = spark.read.parquet(f"{scratch}/best")
+    _confirmed(best, texts_of(best), likeness).write.parquet(f"{scratch}/first")
     links = spark.read.parquet(f"{scratch}/first")
     found = connected_components(links, f"{scratch}/trees")
     side = lambda name: found.selectExpr(f"node AS {name}", f"component AS c_{name}")
@@ -298,9 +296,12 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
         pairs.join(side("a"), "a", "left")
         .join(side("b"), "b", "left")
         .where("coalesce(c_a, a) != coalesce(c_b, b)")
-        .join(best.withColumn("_tried", F.lit(True)), ["a", "b"], "left_anti")
+        .join(best, ["a", "b"], "left_anti")
+        .select("a", "b")
     )
-    _confirmed(open_pairs, texts, likeness).write.parquet(f"{scratch}/second")
+    open_pairs.write.parquet(f"{scratch}/open")
+    open_pairs = spark.read.parquet(f"{scratch}/open")
+    _confirmed(open_pairs, texts_of(open_pairs), likeness).write.parquet(f"{scratch}/second")
     links = links.unionByName(spark.read.parquet(f"{scratch}/second"))
     found = connected_components(links, f"{scratch}/joined")
 

@@ -475,7 +475,8 @@ def erase_students(
     ids = checked_records(docs, "student").select("file", "pos", "run_id", "doc", "id")
     ids.join(gone, "id", "left_anti").drop("id").write.parquet(f"{out}/student_docs.parquet")
     if kept:
-        stored = {name: store.read_stored(spark, kept, name, with_run=True) for name in ("students", "quarantine", "history")}
+        names = ("students", "quarantine", "history")
+        stored = {name: store.read_stored(spark, kept, name, with_run=True) for name in names}
         rejected = checked_records(stored["quarantine"].where(F.col("kind") == "student"), "student")
         theirs = rejected.join(gone, "id", "left_semi").select("kind", "file", "pos")
         rewritten = {name: stored[name].join(gone, "id", "left_anti") for name in ("students", "history")}

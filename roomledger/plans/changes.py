@@ -66,7 +66,8 @@ def residence_history(students: DataFrame, changes: DataFrame) -> DataFrame:
     `students` are the rows as the load stored them, with load_run, the run that did. Each change then sets
     the room; neighbouring equal rooms, or no rooms, form one stay. to_run is null for the last stay.
     """
-    first = students.select("id", "room_id", F.col("load_run").alias("from_run"), F.lit(None).cast("struct<run_id:int,file:string,pos:bigint>").alias("at"))
+    no_change = F.lit(None).cast("struct<run_id:int,file:string,pos:bigint>")
+    first = students.select("id", "room_id", F.col("load_run").alias("from_run"), no_change.alias("at"))
     moves = changes.select("id", "room_id", F.col("run_id").alias("from_run"), F.struct(*POSITION).alias("at"))
     in_order = Window.partitionBy("id").orderBy(F.col("at").asc_nulls_first())
     before = F.lag(F.struct("room_id")).over(in_order)

@@ -27,6 +27,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +142,13 @@ def create_tables(spark: SparkSession, store: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
+def _at_once(*writes: Callable[[], None]) -> None:
+    """Run writes that don't depend on each other as concurrent Spark jobs; small ones then cost one wait."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
+
+
 def _append(frame: DataFrame, store: str, name: str, run: int | F.Column, attempt: str) -> None:
     """Append `frame` to a stored table in partition (load_run=run, attempt), table columns only."""
     run_col = run if isinstance(run, F.Column) else F.lit(run)
@@ -177,8 +186,9 @@ def seed_store(spark: SparkSession, store: str, rooms: DataFrame, students: Data
     if ledger(spark, store).where(F.col("run_id") == 0).limit(1).count() > 0:
         return
     attempt = _new_attempt(GIVEN)  # rows of a seeding that stopped halfway stay unseen
-    _append(rooms, store, "rooms", 0, attempt)
-    _append(students, store, "students", 0, attempt)
+    _at_once(
+        lambda: _append(rooms, store, "rooms", 0, attempt), lambda: _append(students, store, "students", 0, attempt)
+    )
     _commit(spark, store, [0], attempt)
 
 
@@ -201,13 +211,14 @@ def _stage(spark: SparkSession, staging: str, room_docs: DataFrame, student_docs
 
     A record that is not a JSON object fails here, before any stored table is written.
     """
-    staged = []
-    for kind, docs in (("room", room_docs), ("student", student_docs)):
-        if "violations" not in docs.columns:  # else read from a file that holds checked records
-            checked_records(docs, kind).write.parquet(f"{staging}/{kind}.parquet")
-            docs = spark.read.parquet(f"{staging}/{kind}.parquet")
-        staged.append(docs)
-    return staged
+
+    def staged(docs: DataFrame, kind: str) -> Callable[[], None]:
+        return lambda: checked_records(docs, kind).write.parquet(f"{staging}/{kind}.parquet")
+
+    feeds = {"room": room_docs, "student": student_docs}
+    new = [kind for kind, docs in feeds.items() if "violations" not in docs.columns]  # others are checked already
+    _at_once(*[staged(feeds[kind], kind) for kind in new])
+    return [spark.read.parquet(f"{staging}/{kind}.parquet") if kind in new else docs for kind, docs in feeds.items()]
 
 
 def apply_runs(
@@ -309,14 +320,13 @@ def _write_runs(
     )
     counts = kinds.join(counts, ["run_id", "kind"], "left").na.fill(0)
     # Every row goes to the partition of the run that stored, skipped or rejected it.
-    for frame, name in (
-        (added_rooms, "rooms"),
-        (added_students, "students"),
-        (quarantined, "quarantine"),
-        (outcomes, "outcomes"),
-        (counts.coalesce(1), "run_counts"),
-    ):
-        _append(frame, store, name, F.col("run_id"), attempt)
+    _at_once(
+        lambda: _append(added_rooms, store, "rooms", F.col("run_id"), attempt),
+        lambda: _append(added_students, store, "students", F.col("run_id"), attempt),
+        lambda: _append(quarantined, store, "quarantine", F.col("run_id"), attempt),
+        lambda: _append(outcomes, store, "outcomes", F.col("run_id"), attempt),
+        lambda: _append(counts.coalesce(1), store, "run_counts", F.col("run_id"), attempt),
+    )
     return run_ids
 
 

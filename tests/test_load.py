@@ -7,12 +7,19 @@ import collections
 import pytest
 
 from roomledger import jobs
+from roomledger.sinks import store
 from tests.helpers import as_dicts, folder, table_rows
 from tests.sequential_load import sequential_load
 
 SCALES = ["sf0.001", "odd"]
 
 
+@pytest.fixture(scope="module")
+def kept(spark, case, tmp_path_factory) -> str:
+    """A store that all runs were loaded into."""
+    return jobs.load_into_store(spark, case[0], str(tmp_path_factory.mktemp("load") / "kept"))
+
+
 @pytest.fixture(scope="module", params=SCALES)
 def case(request, data_dir):
     scale = request.param
@@ -27,17 +34,17 @@ def test_load_rooms(spark, case):
     assert got == {i: r["name"] for i, r in rooms.items()}
 
 
-def test_load_students(spark, case):
+def test_load_students(spark, case, kept):
     path, _, (_, students, _) = case
-    got = {r["id"]: r for r in as_dicts(jobs.load_students(spark, path))}
+    got = {r["id"]: r for r in as_dicts(jobs.load_students(spark, path, kept))}
     assert set(got) == set(students)
     for key, row in students.items():
         assert got[key] == {k: row[k] for k in ("id", "name", "birthday", "sex", "room_id")}
 
 
-def test_load_outcomes(spark, case):
+def test_load_outcomes(spark, case, kept):
     path, _, (_, _, outcomes) = case
-    got = {(r["kind"], r["file"], r["pos"]): r for r in as_dicts(jobs.load_outcomes(spark, path))}
+    got = {(r["kind"], r["file"], r["pos"]): r for r in as_dicts(store.read_stored(spark, kept, "outcomes"))}
     assert set(got) == set(outcomes)
     for key, want in outcomes.items():
         row = got[key]
@@ -46,9 +53,9 @@ def test_load_outcomes(spark, case):
         ), key
 
 
-def test_quarantine_records(spark, case):
+def test_quarantine_records(spark, case, kept):
     path, _, (_, _, outcomes) = case
-    got = {(r["kind"], r["file"], r["pos"]): r for r in as_dicts(jobs.quarantine_records(spark, path))}
+    got = {(r["kind"], r["file"], r["pos"]): r for r in as_dicts(store.read_stored(spark, kept, "quarantine"))}
     want = {k: v for k, v in outcomes.items() if v["outcome"] == "rejected"}
     assert set(got) == set(want)
     for key, row in got.items():

@@ -10,7 +10,7 @@ import pytest
 from roomledger import jobs
 from roomledger.sinks import store
 from tests.fixtures import ROOMS_SCHEMA, write_tables
-from tests.helpers import as_dicts, folder
+from tests.helpers import as_dicts, folder, planned_students
 
 
 def _sorted(df) -> list:
@@ -43,7 +43,7 @@ def test_create_tables_keeps_rows_and_adds_missing(spark, tmp_path):
 def test_resume_equals_uninterrupted_load(spark, data_dir, stopped_after):
     base = folder(data_dir, "sf0.001")
     assert _sorted(jobs.resume_after_stop(spark, base, stopped_after)) == _sorted(
-        jobs.load_students(spark, base)
+        planned_students(spark, base)
     )
 
 
@@ -62,7 +62,7 @@ def test_uncommitted_run_is_invisible_and_reapplying_changes_nothing(spark, data
     final = _sorted(store.read_stored(spark, path, "students"))
     assert store.apply_runs(spark, path, room_docs, student_docs) == []
     assert _sorted(store.read_stored(spark, path, "students")) == final == _sorted(
-        jobs.load_students(spark, base)
+        planned_students(spark, base)
     )
 
 

@@ -86,12 +86,12 @@ def test_stream_equals_batch_across_restarts_and_repeats(spark, data_dir, tmp_pa
     landing.deliver("students", first_run, "repeat")
     feed_load.run_to_completion(spark, kept, *_streams(spark, landing), checkpoint)
 
-    assert _sorted(store.read_stored(spark, kept, "students")) == _sorted(jobs.load_students(spark, base))
-    assert _sorted(store.read_stored(spark, kept, "rooms")) == _sorted(jobs.load_rooms(spark, base))
-    assert _sorted(store.read_stored(spark, kept, "quarantine")) == _sorted(jobs.quarantine_records(spark, base))
+    batch = jobs.load_into_store(spark, base, str(tmp_path / "batch"))
+    for name in ("students", "rooms", "quarantine", "outcomes"):
+        assert _sorted(store.read_stored(spark, kept, name)) == _sorted(store.read_stored(spark, batch, name))
     assert _sorted(feed_load.load_counts(spark, kept)) == _sorted(jobs.load_counts(spark, base))
     assert _sorted(feed_load.room_head_counts(spark, kept)) == _sorted(
-        jobs.rooms_with_students(spark, jobs_folder_after_load(spark, base, tmp_path))
+        jobs.rooms_with_students(spark, tables_of(spark, batch, str(tmp_path / "after")))
     )
 
     # A third session with nothing new changes nothing.
@@ -100,11 +100,10 @@ def test_stream_equals_batch_across_restarts_and_repeats(spark, data_dir, tmp_pa
     assert _sorted(store.read_stored(spark, kept, "students")) == before
 
 
-def jobs_folder_after_load(spark, base: str, tmp_path) -> str:
-    """A folder whose rooms and students are the batch load's final tables."""
-    out = str(tmp_path / "after")
-    jobs.load_rooms(spark, base).write.parquet(f"{out}/rooms.parquet")
-    jobs.load_students(spark, base).write.parquet(f"{out}/students.parquet")
+def tables_of(spark, kept: str, out: str) -> str:
+    """A folder with the rooms and students of a store as plain tables."""
+    for name in ("rooms", "students"):
+        store.read_stored(spark, kept, name).write.parquet(f"{out}/{name}.parquet")
     return out
 
 

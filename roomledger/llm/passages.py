@@ -34,7 +34,7 @@ from roomledger.sources.tables import read_table
 WINDOW_WORDS = 50
 SEED_WORDS = 10
 
-_UNIT_BYTES = 3 << 20
+_UNIT_BYTES = 2 << 20
 _BUCKET_BYTES = 32 << 20  # text whose hashes meet in one group: a few megabytes of them
 _LAST = np.iinfo(np.int64).max  # documents without an id come after all others
 _STRETCH = np.dtype([("first", "<i4"), ("last", "<i4"), ("order", "<i8"), ("seed", "<u8"), ("whole", "<u8")])

@@ -1,12 +1,12 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor model of their words.
 
-Frequent words, those with at least a thousandth of all training tokens, have restaurants of their own: the
-words that follow a frequent word are seated in that word's restaurant, and all these restaurants order from
-one shared parent. All other words are one dish, "rare", there; which rare word it is comes from a further
-restaurant over the whole vocabulary. There are at most a thousand frequent words however large the corpus
-is, so their seating is sampled in one place; the vocabulary is counted over all tasks and grows with it.
+Every word has a restaurant of its own, in which the words that follow it are seated, and so has the start of a
+text. All of them order from one restaurant over the whole vocabulary. Word pairs and words are counted over
+all tasks, in buckets by hash, so neither a frequent word nor a large vocabulary has to fit into one task.
 
-Seatings are sampled by Gibbs sweeps, and the predictive probabilities of the later sweeps are averaged.
+A pair's customers are seated several times, and its tables are averaged. The draws depend on the pair and its
+counts alone: whichever task meets the pair seats it alike, and equal texts get equal scores. Tables of the
+vocabulary's restaurant are sampled by Gibbs sweeps for each number of customers that occurs.
 """
 
 from __future__ import annotations
@@ -19,26 +19,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.exchange import ASKED, answer, ask, by_unit, joined_answers
-from roomledger.llm.textbytes import squeeze, text_blocks, unsqueeze, word_hashes
+from roomledger.llm.exchange import ASKED, answer, ask, by_unit, from_layers
+from roomledger.llm.textbytes import group_equal, mix, squeeze, text_blocks, unsqueeze, word_hashes
 from roomledger.llm.toxicity import held_out
 from roomledger.session import scratch_path
 from roomledger.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 10, 0
-FREQUENT_SHARE = 1000
-_END = np.uint64(0x5EED0E4D)  # the token after a text's last word
-_UNIT_BYTES = 8 << 20
+_END = np.uint64(0x5EED0E4C)  # the token after a text's last word
+_START = np.uint64(0x57A127E0)  # what stands before a text's first token
+_PAIR = np.uint64(1)  # lowest bit of a pair's key; a word's is 0
+_UNIT_BYTES, _HASHED_BYTES = 5 << 20, 1 << 20
+_BUCKET_TOKENS = 4_000_000
 _SWEEPS, _BURN_IN = 12, 4
-_STRENGTH = 5.0
+_SEATINGS, _SINGLY = 4, 48
+_STRENGTH, _CONTEXT_STRENGTH = 5.0, 0.5
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and document number of every token: the lower-cased words and an end for each text."""
-    words, document = word_hashes(data, offsets)
-    texts = np.arange(len(offsets) - 1)
-    at = np.searchsorted(document, texts, side="right")
-    return np.insert(words, at, _END), np.insert(document, at, texts)
+    found, first = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    while first < len(offsets) - 1:
+        last = int(np.searchsorted(offsets, offsets[first] + _HASHED_BYTES, side="right")) - 1
+        last = max(last, first + 1)
+        words, document = word_hashes(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        texts = np.arange(last - first)
+        at = np.searchsorted(document, texts, side="right")
+        found.append((np.insert(words & ~_PAIR, at, _END), np.insert(document, at, texts) + first))
+        first = last
+    return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
 def sample_tables(random, customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
@@ -48,52 +58,53 @@ def sample_tables(random, customers: np.ndarray, opening: np.ndarray, discount:
     drawn at once.
     """
     tables = (customers > 0).astype(float)
-    singly = 48
-    for seated in range(1, min(singly, int(customers.max(initial=0)))):
+    for seated in range(1, min(_SINGLY, int(customers.max(initial=0)))):
         arrives = customers > seated
         chance = opening / (opening + np.maximum(seated - discount * tables, 1e-9))
         tables += arrives & (random.random(len(customers)) < chance)
-    later = customers > singly
-    more = opening * np.log((opening + customers) / (opening + singly))
+    later = customers > _SINGLY
+    more = opening * np.log((opening + customers) / (opening + _SINGLY))
     tables[later] += random.poisson(more[later])
     return np.minimum(tables, customers)
 
 
-def context_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Averaged probabilities [context, dish] from counts of dishes by context."""
-    random = np.random.default_rng(11)
-    contexts, dishes = counts.shape
-    discount, (context, dish) = 0.5, np.nonzero(counts)
-    customers = counts[context, dish].astype(float)
-    tables, parent_tables = np.ones(len(customers)), None
-    mean = np.zeros(counts.shape)
-    for sweep in range(_SWEEPS):
-        ordered = np.bincount(dish, tables, dishes)
-        if parent_tables is None:
-            parent_tables = (ordered > 0).astype(float)
-        opening = (_STRENGTH + discount * parent_tables.sum()) / dishes
-        parent_tables = sample_tables(random, ordered, np.full(dishes, opening), discount)
-        opening = (_STRENGTH + discount * parent_tables.sum()) / dishes
-        parent = (ordered - discount * parent_tables + opening) / (ordered.sum() + _STRENGTH)
-        mass = _STRENGTH + discount * np.bincount(context, tables, contexts)
-        tables = sample_tables(random, customers, mass[context] * parent[dish], discount)
-        if sweep >= _BURN_IN:
-            mass = _STRENGTH + discount * np.bincount(context, tables, contexts)
-            here = mass[:, None] * parent
-            here[context, dish] += customers - discount * tables
-            mean += here / (_STRENGTH + counts.sum(axis=1))[:, None]
-    return mean / (_SWEEPS - _BURN_IN)
+def pair_tables(pairs: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
+    """Tables that the customers of each pair take, summed over _SEATINGS seatings.
+
+    As sample_tables, but with draws that follow from the pair's key.
+    """
+    total = np.where(customers > 0, _SEATINGS, 0)
+    order = np.flatnonzero(customers > 1)
+    order = order[np.argsort(-customers[order])]
+    pairs, opening, most = pairs[order], opening[order], customers[order]
+    draw = lambda size, step: (mix(pairs[:size] + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
+    for seating in range(_SEATINGS):
+        tables = np.ones(len(order))
+        for seated in range(1, min(_SINGLY, int(most.max(initial=0)))):
+            size = int(np.searchsorted(-most, -seated))  # the largest come first
+            chance = opening[:size] / (opening[:size] + seated - discount * tables[:size])
+            tables[:size] += draw(size, 2 * (seating * _SINGLY + seated)) < chance
+        size = int(np.searchsorted(-most, -_SINGLY))
+        more = opening[:size] * np.log((opening[:size] + most[:size]) / (opening[:size] + _SINGLY))
+        tables[:size] += np.floor(more + draw(size, 2 * seating * _SINGLY))
+        total[order] += np.minimum(tables, most).astype(np.int64) - 1
+    return total
+
+
+def discount_of(once: float, twice: float) -> float:
+    """Discount that suits so many dishes with one and with two customers."""
+    return min(0.95, max(0.05, once / (once + 2 * twice) if once else 0.5))
 
 
 def word_probabilities(sizes: np.ndarray, types: np.ndarray) -> np.ndarray:
-    """Averaged probability of a rare word by its count: first count 0, then each of `sizes`.
+    """Averaged probability of a word by its customers: first for none, then for each of `sizes`.
 
-    `types` says how many words have each count. Words are alike in all but their count, so a few
-    hundred seatings per count stand for all its words. One further word stands for all unseen ones.
+    `types` says how many words have each size. Here words are alike in all but their size, so a few
+    hundred seatings per size stand for all its words. One further word stands for all unseen ones.
     """
     random = np.random.default_rng(13)
     once, twice = (float(types[sizes == n].sum()) for n in (1, 2))
-    discount = min(0.95, max(0.05, once / (once + 2 * twice) if once else 0.5))
+    discount = discount_of(once, twice)
     words, customers = types.sum() + 1.0, float((sizes * types).sum())
     tables, mean = np.ones(len(sizes)), np.zeros(len(sizes) + 1)
     draws = np.minimum(types, 200)
@@ -109,35 +120,59 @@ def word_probabilities(sizes: np.ndarray, types: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Language:
-    """What scoring needs besides the counts of a text's own words."""
-
-    frequent: np.ndarray  # hashes, ascending; dish len(frequent) is "rare", the last context a start
-    following: np.ndarray  # log10 probability [context, dish]
-    sizes: np.ndarray  # counts of rare words, ascending
-    rare: np.ndarray  # log10 probability of a rare word: unseen, then by sizes
-    train_tokens: int
-    vocabulary: int
-
+class Counts:
+    """Totals over all training tokens."""
 
-def _dishes(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Position of each word among the frequent ones, or their number for a rare word."""
-    if len(frequent) == 0:
-        return np.zeros(len(words), dtype=np.int64)
-    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[place] == words, place, len(frequent))
-
-
-def _contexts(dishes: np.ndarray, document: np.ndarray, start: int) -> np.ndarray:
-    """The dish before each token, `start` for a text's first."""
-    before = np.empty_like(dishes)
-    before[1:] = dishes[:-1]
-    before[np.flatnonzero(np.diff(document, prepend=-1))] = start
-    return before
+    tokens: int
+    vocabulary: int
+    pairs: int
+    discount: float
+    growth: float  # a word with n tokens has about n ** growth different neighbours
+
+
+class Unit:
+    """Tokens of a few megabytes of texts, with their distinct words and pairs of neighbours."""
+
+    def __init__(self, data: bytes, offsets: bytes, held: bytes):
+        hashes, self.document = tokens(unsqueeze(data), unsqueeze(offsets, np.int64))
+        self.train = ~np.frombuffer(held, dtype=bool)[self.document]
+        starts = np.flatnonzero(np.diff(self.document, prepend=-1))
+        hashes = np.append(hashes, _START)
+        at, word = group_equal(hashes)
+        self.words, self.word, self.start = hashes[at], word[:-1], word[-1]
+        before = np.roll(self.word, 1)
+        before[starts] = self.start
+        linked = mix(mix(self.words[before]) + hashes[:-1]) | _PAIR
+        at, self.pair = group_equal(linked)
+        self.pairs, self.pair_word, self.pair_context = linked[at], self.word[at], before[at]
+        self.order = np.argsort(np.concatenate([self.words, self.pairs]))
+
+    def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ascending keys of words and pairs, with their training tokens; a start counts its texts."""
+        words = np.bincount(self.word[self.train], minlength=len(self.words))
+        pairs = np.bincount(self.pair[self.train], minlength=len(self.pairs))
+        words[self.start] = pairs[self.pair_context == self.start].sum()
+        return np.concatenate([self.words, self.pairs])[self.order], np.concatenate([words, pairs])[self.order]
+
+    def take_counts(self, answers: list, counts: Counts) -> None:
+        """Set the corpus's counts of words and pairs, and the tables of each pair."""
+        found = np.empty(len(self.order), dtype=np.int64)
+        found[self.order] = _joined(answers)
+        self.word_count, pairs = found[: len(self.words)] >> 1, found[len(self.words) :]
+        self.pair_count, self.first = pairs >> 1, (pairs & 1).astype(bool)
+        neighbours = np.where(self.word_count > 0, self.word_count.astype(float) ** counts.growth, 0.0)
+        mass = _CONTEXT_STRENGTH + counts.discount * neighbours[self.pair_context]
+        opening = np.maximum(mass * neighbours[self.pair_word] / max(counts.pairs, 1), 1e-12)
+        self.tables = pair_tables(self.pairs, self.pair_count, opening, counts.discount)
+
+
+def _joined(answers: list) -> np.ndarray:
+    """A unit's 64-bit answers as one array, in the order of its ascending keys."""
+    return np.concatenate([from_layers(a["answer"]) for a in answers])
 
 
 def _pack(docs: DataFrame) -> DataFrame:
-    """Documents in units of a few megabytes, with the number of training tokens in each."""
+    """Documents in units of a few megabytes, with the number of tokens and of training tokens in each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,11 +183,12 @@ def _pack(docs: DataFrame) -> DataFrame:
                 ids = pa.array([part.column(0).to_pylist()], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column(3).slice(0, 1), pa.array([int((~held[document]).sum())]), ids,
+                        part.column(3).slice(0, 1), pa.array([len(document)]),
+                        pa.array([int((~held[document]).sum())]), ids,
                         pa.array([held.tobytes()], pa.binary()),
                         *(pa.array([squeeze(x)], pa.binary()) for x in (data, offsets)),
                     ],
-                    ["unit", "train", "ids", "held", "data", "offsets"],
+                    ["unit", "tokens", "train", "ids", "held", "data", "offsets"],
                 )
 
     return docs.select(
@@ -160,74 +196,69 @@ def _pack(docs: DataFrame) -> DataFrame:
         "text",
         held_out(HELD_OUT_FOLD, FOLDS).alias("held"),
         F.xxhash64("doc_id", "text", F.monotonically_increasing_id()).alias("unit"),
-    ).mapInArrow(run, "unit long, train long, ids array<long>, held binary, data binary, offsets binary")
+    ).mapInArrow(run, "unit long, tokens long, train long, ids array<long>, held binary, data binary, offsets binary")
+
+
+def _sizes(values: np.ndarray) -> bytes:
+    """Distinct positive values and how often each occurs."""
+    return b"".join(x.astype(np.int64).tobytes() for x in np.unique(values[values > 0], return_counts=True))
 
 
-def _unit_tokens(data: bytes, offsets: bytes, held: bytes):
-    """Tokens of a unit: hash, document, and whether the text is held out."""
-    words, document = tokens(unsqueeze(data), unsqueeze(offsets, np.int64))
-    return words, document, np.frombuffer(held, dtype=bool)[document]
+def _merged_sizes(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Values and frequencies over all buckets, from _sizes."""
+    pairs = [np.frombuffer(part, dtype=np.int64).reshape(2, -1) for part in parts]
+    sizes, types = np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1)
+    sizes, group = np.unique(sizes, return_inverse=True)
+    return sizes, np.bincount(group, types, len(sizes)).astype(np.int64)
 
 
-def _count_words(units: DataFrame, buckets: int, least: float) -> DataFrame:
-    """Training counts of each unit's words; each bucket adds counts of counts and frequent words."""
+def _count(units: DataFrame, buckets: int) -> DataFrame:
+    """Training counts of each unit's words and pairs; each bucket adds how many have each count."""
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for unit, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                words, _, held = _unit_tokens(*packed)
-                order = np.argsort(words)
-                words, seen = words[order], (~held[order]).astype(np.int64)
-                first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-                yield ask(unit, words[first], np.add.reduceat(seen, first), buckets)
+                yield ask(unit, *Unit(*packed).training_counts(), buckets)
 
     def summary(keys: np.ndarray, totals: np.ndarray) -> bytes:
-        often = totals >= least
-        sizes, types = np.unique(totals[~often], return_counts=True)
-        head = np.array([often.sum(), len(sizes)], dtype=np.int64)
-        return b"".join(x.tobytes() for x in (head, keys[often], totals[often], sizes, types))
+        pair = (keys & _PAIR).astype(bool)
+        words = _sizes(totals[~pair & (keys != _START)])
+        seen = totals[pair]
+        head = np.array([(seen > 0).sum(), (seen == 1).sum(), (seen == 2).sum()], dtype=np.int64)
+        return head.tobytes() + words
 
     requests = units.select("unit", "data", "offsets", "held").mapInArrow(request, ASKED)
-    return answer(requests, lambda keys, totals: totals.astype("<u4"), summary)
-
-
-def _learn(units: DataFrame, summaries: DataFrame, train_tokens: int) -> Language:
-    """Frequent words and counts of counts from the buckets, then the seating of both levels."""
-    frequent, often, sizes, types = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for row in summaries.collect():
-        raw = np.frombuffer(row["answer"], dtype=np.int64)
-        many, rest = raw[0], raw[2:]
-        frequent.append(rest[:many].view(np.uint64))
-        often.append(rest[many : 2 * many])
-        sizes.append(rest[2 * many : 2 * many + raw[1]])
-        types.append(rest[2 * many + raw[1] :])
-    frequent = np.sort(np.concatenate(frequent)) if frequent else np.zeros(0, np.uint64)
-    size, group = np.unique(np.concatenate(sizes), return_inverse=True)
-    types = np.bincount(group, np.concatenate(types), len(size)).astype(np.int64)
-    size, types = size[size > 0], types[size > 0]
-    rare, dishes = len(frequent), len(frequent) + 1
-    start = dishes
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((dishes + 1) * dishes, dtype=np.int64)
+    return answer(requests, lambda keys, totals: totals, summary, mark_first=True)
+
+
+def _totals(counted: DataFrame, train_tokens: int) -> Counts:
+    """Totals over all buckets of _count."""
+    found = [row["answer"] for row in counted.where("unit IS NULL").select("answer").toLocalIterator()]
+    sizes, types = _merged_sizes([part[24:] for part in found])
+    pairs, once, twice = np.sum([np.frombuffer(part[:24], np.int64) for part in found] or [[0, 0, 0]], axis=0)
+    low, high = 0.0, 1.0
+    for _ in range(50):  # neighbours of all words add up to the number of pairs
+        growth = (low + high) / 2
+        low, high = (growth, high) if (types * sizes.astype(float) ** growth).sum() < pairs else (low, growth)
+    return Counts(train_tokens, int(types.sum()), int(pairs), discount_of(once, twice), growth)
+
+
+def _seat(counted_units: DataFrame, counts: Counts, buckets: int) -> DataFrame:
+    """Tables of each unit's words over all pairs: as the second word, and from bit 32 on as the first."""
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed in zip(*(c.to_pylist() for c in batch.columns)):
-                words, document, held = _unit_tokens(*packed)
-                dish = _dishes(frequent, words)
-                pair = (_contexts(dish, document, start) * dishes + dish)[~held]
-                counts += np.bincount(pair, minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "seen"])
-
-    counts = np.zeros((dishes + 1) * dishes, dtype=np.int64)
-    rows = units.select("data", "offsets", "held").mapInArrow(pairs, "pair long, seen long")
-    for row in rows.groupBy("pair").agg(F.sum("seen").alias("seen")).toLocalIterator():
-        counts[row["pair"]] = row["seen"]  # at most (FREQUENT_SHARE + 2)^2 rows
-    following = context_probabilities(counts.reshape(dishes + 1, dishes))
-    return Language(
-        frequent, np.log10(following), size, np.log10(word_probabilities(size, types)),
-        train_tokens, int(types.sum()) + rare,
-    )
+            for unit, answers, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own = Unit(*packed)
+                own.take_counts(answers, counts)
+                tables = np.where(own.first, own.tables, 0)
+                second, first = (
+                    np.bincount(at, tables, len(own.words)).astype(np.int64) for at in (own.pair_word, own.pair_context)
+                )
+                yield ask(unit, own.words, second + (first << 32), buckets)
+
+    requests = counted_units.select("unit", "answers", "data", "offsets", "held").mapInArrow(request, ASKED)
+    return answer(requests, lambda keys, totals: totals, lambda keys, totals: _sizes(totals & int(_LOW)))
 
 
 def score_texts(docs: DataFrame, scratch: str) -> DataFrame:
@@ -239,48 +270,53 @@ def score_texts(docs: DataFrame, scratch: str) -> DataFrame:
     empty table gives an empty one; without training texts every word is unseen. `scratch` is a new folder.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _pack(docs).write.parquet(f"{scratch}/units")
-    units = spark.read.parquet(f"{scratch}/units")
-    train_tokens = units.agg(F.sum("train")).first()[0] or 0
-    least = max(train_tokens / FREQUENT_SHARE, 1)
-    _count_words(units, buckets, least).write.parquet(f"{scratch}/counts")
-    counts = spark.read.parquet(f"{scratch}/counts")
-    model = _learn(units, counts.where("unit IS NULL"), train_tokens)
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    units = written(_pack(docs), "units")
+    train_tokens, every_token = (n or 0 for n in units.agg(F.sum("train"), F.sum("tokens")).first())
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), every_token // _BUCKET_TOKENS)
+    counted = written(_count(units, buckets), "counts")
+    counts = _totals(counted, train_tokens)
+    counted_units = units.join(by_unit(counted), "unit")
+    seated = written(_seat(counted_units, counts, buckets), "tables")
+    sizes, types = _merged_sizes(
+        [row["answer"] for row in seated.where("unit IS NULL").select("answer").toLocalIterator()]
+    )
+    word_chance = word_probabilities(sizes / _SEATINGS, types)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, answers, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                words, document, _ = _unit_tokens(*packed)
-                order = np.argsort(words)
-                ranked = words[order]
-                count = np.empty(len(words), dtype=np.int64)
-                nth = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-                count[order] = joined_answers(answers, "<u4")[nth]
-                dish = _dishes(model.frequent, words)
-                chance = model.following[_contexts(dish, document, len(model.frequent) + 1), dish]
-                rare = dish == len(model.frequent)
-                chance[rare] += model.rare[np.searchsorted(model.sizes, count[rare], side="right")]
-                base = np.log10(
-                    (count + 0.1) / (model.train_tokens + 0.1 * (model.vocabulary + 1))
+            for ids, answers, tables, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own = Unit(*packed)
+                own.take_counts(answers, counts)
+                tables = _joined(tables)
+                parent = word_chance[np.searchsorted(sizes, tables & _LOW, side="right")]
+                mass = _CONTEXT_STRENGTH + counts.discount * (tables >> np.uint64(32)) / _SEATINGS
+                here = own.pair_count - counts.discount * own.tables / _SEATINGS
+                chance = (here + mass[own.pair_context] * parent[own.pair_word]) / (
+                    own.word_count[own.pair_context] + _CONTEXT_STRENGTH
                 )
-                total = lambda values: np.bincount(document, values, len(ids))
+                base = np.log10((own.word_count + 0.1) / (counts.tokens + 0.1 * (counts.vocabulary + 1)))
+                total = lambda values: np.bincount(own.document, values, len(ids))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()),
                         pa.array(np.frombuffer(packed[2], dtype=bool)),
-                        pa.array(np.bincount(document, minlength=len(ids))),
-                        pa.array(total(count > 0).astype(np.int64)),
-                        pa.array(np.full(len(ids), model.train_tokens, dtype=np.int64)),
-                        pa.array(total(base)),
-                        pa.array(total(chance)),
+                        pa.array(np.bincount(own.document, minlength=len(ids))),
+                        pa.array(total(own.word_count[own.word] > 0).astype(np.int64)),
+                        pa.array(np.full(len(ids), counts.tokens, dtype=np.int64)),
+                        pa.array(total(base[own.word])),
+                        pa.array(total(np.log10(chance)[own.pair])),
                     ],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
     return (
-        units.join(by_unit(counts), "unit")
-        .select("ids", "answers", "data", "offsets", "held")
+        counted_units.join(by_unit(seated).withColumnRenamed("answers", "tables"), "unit")
+        .select("ids", "answers", "tables", "data", "offsets", "held")
         .mapInArrow(
             score,
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"

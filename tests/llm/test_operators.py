@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import functools
 import hashlib
+import math
 import os
 import random
 import re
@@ -171,6 +172,23 @@ def test_language_counts_and_total_probability(docs, none, scratch):
     assert language.score_texts(none, f"{scratch}/b").count() == 0
 
 
+def test_rare_words_foretell_their_successors(spark, scratch):
+    """Made-up phrases of words that are all rare: a known order must score far above a shuffled one."""
+    rng = random.Random(5)
+    phrases = [" ".join(f"w{3 * i + j}" for j in range(3)) for i in range(1000)]
+    rows = [(i, " ".join(rng.choices(phrases, k=40))) for i in range(300)]
+    held = [i for i in range(300) if zlib.crc32(str(i).encode()) % 10 == 0]
+    shuffled = {i: " ".join(rng.sample(rows[i][1].split(), 120)) for i in held[::2]}
+    docs = spark.createDataFrame([(i, shuffled.get(i, text)) for i, text in rows], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in language.score_texts(docs.repartition(3), scratch).collect()}
+    train = collections.Counter(w for i, text in rows if i not in held for w in [*text.split(), None])
+    for i in held:
+        own = [*shuffled.get(i, rows[i][1]).split(), None]
+        base = sum(math.log10((train[w] + 0.1) / (train.total() + 0.1 * (len(train) + 1))) for w in own)
+        assert found[i]["base_score"] == pytest.approx(base)
+        assert (found[i]["score"] > base / 2) == (i not in shuffled)
+
+
 def _groups(texts: dict) -> dict:
     """(set size, smallest linked id) of each text, by comparing all pairs of two-word shingle sets."""
     sets = {}

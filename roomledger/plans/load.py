@@ -71,18 +71,14 @@ def room_availability(rooms: DataFrame, added_rooms: DataFrame) -> DataFrame:
     )
 
 
-def _student_candidates(students: DataFrame, student_docs: DataFrame, available: DataFrame) -> DataFrame:
-    """Valid student records with flags known (id stored before the first run) and room_ok."""
+def student_candidates(students: DataFrame, student_docs: DataFrame, available: DataFrame) -> DataFrame:
+    """Valid student records whose id isn't stored before the first run, with the flag room_ok."""
     checked = checked_records(student_docs, "student")
     valid = checked.where("valid").select(*STUDENT_FIELDS, *POSITION)
-    known = students.select("id", F.lit(True).alias("known"))
-    flagged = valid.join(known, "id", "left").join(bounded_broadcast(available), "room_id", "left")
+    unknown = valid.join(students.select("id"), "id", "left_anti")
     room_ok = F.col("room_id").isNull() | (F.col("from_run") <= F.col("run_id"))
-    return flagged.select(
-        *STUDENT_FIELDS,
-        *POSITION,
-        F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-        F.coalesce(room_ok, F.lit(False)).alias("room_ok"),
+    return unknown.join(bounded_broadcast(available), "room_id", "left").select(
+        *STUDENT_FIELDS, *POSITION, F.coalesce(room_ok, F.lit(False)).alias("room_ok")
     )
 
 
@@ -91,16 +87,10 @@ def new_students(
     students: DataFrame,
     room_docs: DataFrame,
     student_docs: DataFrame,
-    added_rooms: DataFrame | None = None,
 ) -> DataFrame:
-    """Students the load adds: (id, name, birthday, sex, room_id, run_id, file, pos).
-
-    added_rooms may pass new_rooms(rooms, room_docs) when it is already at hand.
-    """
-    added_rooms = new_rooms(rooms, room_docs) if added_rooms is None else added_rooms
-    candidates = _student_candidates(students, student_docs, room_availability(rooms, added_rooms))
-    storable = candidates.where(~F.col("known") & F.col("room_ok"))
-    return first_by_position(storable, STUDENT_FIELDS)
+    """Students the load adds: (id, name, birthday, sex, room_id, run_id, file, pos)."""
+    available = room_availability(rooms, new_rooms(rooms, room_docs))
+    return first_by_position(student_candidates(students, student_docs, available).where("room_ok"), STUDENT_FIELDS)
 
 
 def load_students(
@@ -111,7 +101,7 @@ def load_students(
     return students.select(*STUDENT_FIELDS).unionByName(added)
 
 
-def _outcomes(checked: DataFrame, stored: DataFrame, missing: DataFrame | None) -> DataFrame:
+def _outcomes(checked: DataFrame, stored: DataFrame, missing: DataFrame | None, once: bool) -> DataFrame:
     """One row per checked record: kind, file, pos, run_id, id, outcome, rule, rules.
 
     stored and missing name records by (file, pos): those that were stored and those that only lack
@@ -127,6 +117,8 @@ def _outcomes(checked: DataFrame, stored: DataFrame, missing: DataFrame | None)
             "rules", F.coalesce("room_rules", "rules")
         )
     outcome = F.when(F.col("is_stored"), "stored").when(F.size("rules") > 0, "rejected").otherwise("skipped")
+    if once:  # the joins have brought equal (file, pos) together, so this moves no rows
+        judged = judged.dropDuplicates(["file", "pos"])
     return judged.select(
         "kind", "file", "pos", "run_id", "id", outcome.alias("outcome"), F.get("rules", F.lit(0)).alias("rule"), "rules"
     )
@@ -139,24 +131,27 @@ def record_outcomes(
     student_docs: DataFrame,
     added_rooms: DataFrame | None = None,
     added_students: DataFrame | None = None,
+    candidates: DataFrame | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Outcome of every submitted record of both kinds, with its first and all its broken rules.
 
-    added_rooms and added_students may pass the results of new_rooms and new_students.
+    added_rooms, added_students and candidates may pass the results of new_rooms, new_students and
+    student_candidates. With `once`, a record delivered more than once gets one row.
     """
     added_rooms = new_rooms(rooms, room_docs) if added_rooms is None else added_rooms
-    candidates = _student_candidates(students, student_docs, room_availability(rooms, added_rooms))
+    if candidates is None:
+        candidates = student_candidates(students, student_docs, room_availability(rooms, added_rooms))
     if added_students is None:
-        storable = candidates.where(~F.col("known") & F.col("room_ok"))
-        added_students = first_by_position(storable, STUDENT_FIELDS)
+        added_students = first_by_position(candidates.where("room_ok"), STUDENT_FIELDS)
     # A valid new record with an unknown room is skipped only if its id was stored earlier.
-    homeless = candidates.where(~F.col("known") & ~F.col("room_ok")).select("id", *POSITION)
+    homeless = candidates.where("NOT room_ok").select("id", *POSITION)
     first_of_id = added_students.select("id", F.struct(*POSITION).alias("first_at"))
     missing = homeless.join(first_of_id, "id", "left").where(
         F.col("first_at").isNull() | (F.col("first_at") > F.struct(*POSITION))
     )
-    return _outcomes(checked_records(room_docs, "room"), added_rooms, None).unionByName(
-        _outcomes(checked_records(student_docs, "student"), added_students, missing)
+    return _outcomes(checked_records(room_docs, "room"), added_rooms, None, once).unionByName(
+        _outcomes(checked_records(student_docs, "student"), added_students, missing, once)
     )
 
 
@@ -165,11 +160,14 @@ def load_outcomes(rooms, students, room_docs, student_docs) -> DataFrame:
     return record_outcomes(rooms, students, room_docs, student_docs).drop("rules")
 
 
-def rejected_records(outcomes: DataFrame, room_docs: DataFrame, student_docs: DataFrame) -> DataFrame:
+def rejected_records(
+    outcomes: DataFrame, room_docs: DataFrame, student_docs: DataFrame, texts: DataFrame | None = None
+) -> DataFrame:
     """Rejected records with their submitted text and every rule they break, in rule order.
 
     outcomes is the result of record_outcomes for the same records. Records that break a rule of their
-    own carry their text along; only those that lack their room are looked up by (file, pos).
+    own carry their text along; only those that lack their room are looked up by (file, pos), in `texts` if
+    the checked student records have no text.
     """
     columns = ["kind", "file", "pos", "run_id", "doc", "rules"]
     rules = F.array_distinct(F.col("violations.rule")).alias("rules")
@@ -178,7 +176,7 @@ def rejected_records(outcomes: DataFrame, room_docs: DataFrame, student_docs: Da
         for kind, docs in (("room", room_docs), ("student", student_docs))
     ]
     lacking = outcomes.where(F.col("rule") == "missing_room").select("file", "pos", "rules")
-    waiting = checked_records(student_docs, "student").where(F.col("valid") & F.col("room_id").isNotNull())
+    waiting = (student_docs if texts is None else texts).withColumn("kind", F.lit("student"))
     return broken[0].unionByName(broken[1]).unionByName(
         waiting.select(*columns[:-1]).join(lacking, ["file", "pos"]).select(*columns)
     )

@@ -66,6 +66,27 @@ def test_uncommitted_run_is_invisible_and_reapplying_changes_nothing(spark, data
     )
 
 
+def test_applied_runs_and_texts_of_valid_records_are_not_staged(spark, data_dir, tmp_path, monkeypatch):
+    base = folder(data_dir, "sf0.001")
+    rooms, students, *feeds = (
+        spark.read.parquet(f"{base}/{n}.parquet") for n in ("rooms", "students", "room_docs", "student_docs")
+    )
+    staged, stage = [], store._stage
+
+    def watched(*args):
+        found = stage(*args)
+        staged.append([frame.count() for frame in found])
+        assert all(frame.where("valid AND doc IS NOT NULL").isEmpty() for frame in found)
+        return found
+
+    monkeypatch.setattr(store, "_stage", watched)
+    path = str(tmp_path / "store")
+    store.seed_store(spark, path, rooms, students)
+    store.apply_runs(spark, path, *feeds, upto=2)
+    store.apply_runs(spark, path, *feeds)
+    assert staged == [[docs.where(runs).count() for docs in feeds] for runs in ("run_id <= 2", "run_id > 2")]
+
+
 def test_late_records_of_an_applied_run_get_one_outcome_each(spark, data_dir, tmp_path):
     base = folder(data_dir, "sf0.001")
     rooms, students, room_docs, student_docs = (

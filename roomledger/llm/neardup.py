@@ -5,7 +5,9 @@ keep the same three values in a row meet in a list. Single values of everyday wo
 documents as a corpus grows; three together hardly do, while two sets that share four fifths of their
 shingles miss all such runs about once in 100,000 pairs. Sets smaller than a sketch have too few runs, so
 they meet by single values. The k smallest values of two sketches together estimate the similarity of a
-pair, and pairs that may reach the threshold are compared shingle by shingle.
+pair. A document also keeps the parities of its shingles dealt into `PARITIES` bins: no more of them can differ
+between two sets than shingles do, which rules out most pairs below the threshold and none above it. What is
+left is compared shingle by shingle.
 
 Documents with equal sets are one class from the start. Lists of up to `LIST_ROWS` classes give all
 their pairs. In a longer list, each class meets a few hubs: the member with the most common values,
@@ -33,6 +35,7 @@ from roomledger.sources.tables import read_table
 SKETCH = 32
 LISTED = 16
 LIST_ROWS = 32
+PARITIES = 512
 _RANDOM_HUBS = 3
 _BLOCK_ROWS = 500
 _KEY_BITS = 44
@@ -73,8 +76,21 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndar
     return document[new], joined[new]
 
 
+def _parities(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """For each document, whether an odd number of its shingles falls into each of PARITIES bins, as 64-bit words."""
+    bins = values % np.uint64(PARITIES)
+    bit = np.uint64(1) << (bins & np.uint64(63))
+    words = []
+    for word in range(PARITIES // 64):
+        own = np.where(bins >> np.uint64(6) == word, bit, np.uint64(0))
+        so_far = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(own)])
+        words.append(so_far[ends[1:]] ^ so_far[ends[:-1]])
+    places = np.arange(len(ends), dtype=np.int32) * len(words)
+    return pa.ListArray.from_arrays(pa.array(places), pa.array(np.stack(words, axis=1).ravel().view(np.int64)))
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, and the smallest SKETCH values."""
+    """doc_id, n_shingles, two hashes of the whole set, its parities, and the smallest SKETCH values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,15 +108,16 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                         batch.column(0).slice(first, last - first),
                         pa.array(np.diff(ends)),
                         *(pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums),
+                        _parities(values, ends),
                         pa.ListArray.from_arrays(
                             pa.array(bounds, pa.int32()), pa.array((values[kept] >> np.uint64(1)).view(np.int64))
                         ),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bits", "sketch"],
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
+        run, "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, sketch array<long>"
     )
 
 
@@ -109,13 +126,21 @@ def _least_estimate(percent: int, values: int) -> float:
     return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / values) ** 0.5
 
 
+def _near(percent: int) -> str:
+    """Condition on n_a, n_b, bits_a and bits_b that every pair of sets above the threshold meets."""
+    differ = " + ".join(f"bit_count(bits_a[{i}] ^ bits_b[{i}])" for i in range(PARITIES // 64))
+    return f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sketches allow the threshold, with the estimate."""
-    sketch = lambda name: classes.selectExpr(f"rep AS {name}", f"sketch AS s_{name}")
+    """The pairs whose parities and sketches allow the threshold, with the estimate."""
+    columns = {"rep": "", "n_shingles": "n_", "bits": "bits_", "sketch": "s_"}
+    sketch = lambda name: classes.selectExpr(*(f"{column} AS {short}{name}" for column, short in columns.items()))
     together = f"slice(array_sort(array_union(s_a, s_b)), 1, {SKETCH})"
     return (
         pairs.join(sketch("a"), "a")
         .join(sketch("b"), "b")
+        .where(_near(percent))
         .withColumn("_union", F.expr(together))
         .withColumn("estimate", F.expr("size(array_intersect(array_intersect(_union, s_a), s_b)) / size(_union)"))
         .where(F.col("estimate") >= _least_estimate(percent, SKETCH))
@@ -186,8 +211,11 @@ def _mixed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("value").agg(blocks, *ends).where("low < high").select("value", "blocks")
 
 
-def _apart(crowded: DataFrame, docs: DataFrame, scratch: str, likeness: Likeness) -> DataFrame:
-    """Pairs a < b of `crowded` classes of different components that share one of their rarest shingles."""
+def _apart(crowded: DataFrame, classes: DataFrame, docs: DataFrame, scratch: str, likeness: Likeness) -> DataFrame:
+    """Pairs a < b of `crowded` classes of different components that share one of their rarest shingles.
+
+    The first shingle that two sets share, from the rarest on, must leave enough others behind it in both.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,19 +237,20 @@ def _apart(crowded: DataFrame, docs: DataFrame, scratch: str, likeness: Likeness
     spare = F.expr(f"n_shingles - ceil({likeness.percent} * n_shingles / 100) + 1")
     shared = own.join(holders, "value").join(crowded, "rep")
     alone = F.col("n_shingles") - F.count("value").over(Window.partitionBy("rep"))
-    shared.withColumn("place", place + alone).where(F.col("place") <= spare).select(
-        "rep", "n_shingles", "component", "value"
+    rarest = shared.withColumn("place", place + alone).where(F.col("place") <= spare)
+    rarest.join(classes.select("rep", "bits"), "rep").select(
+        "rep", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.col("place") + 1).alias("left"),
+        "component", "bits", "value",
     ).write.parquet(f"{scratch}/rarest")
     rows = spark.read.parquet(f"{scratch}/rarest")
     rows = rows.join(_mixed(rows), "value")
     # One side of a list is dealt out in blocks, the other meets every block.
-    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("rep", "n_shingles", "component")]
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("rep", "n", "left", "component", "bits")]
     left = rows.select("value", F.expr("pmod(xxhash64(rep), blocks)").alias("block"), *side("a"))
     right = rows.select("value", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), *side("b"))
-    sizes = "least(n_shingles_a, n_shingles_b)", "greatest(n_shingles_a, n_shingles_b)"
-    alike = f"100 * {sizes[0]} >= {likeness.percent} * {sizes[1]}"
+    enough = f"{100 + likeness.percent} * least(left_a, left_b) >= {likeness.percent} * (n_a + n_b)"
     on = (left["value"] == right["value"]) & (left["block"] == right["block"])
-    met = left.join(right, on & F.expr(f"rep_a < rep_b AND component_a != component_b AND {alike}"))
+    met = left.join(right, on & F.expr(f"rep_a < rep_b AND component_a != component_b AND {enough} AND {_near(likeness.percent)}"))
     return met.selectExpr("rep_a AS a", "rep_b AS b").distinct()
 
 
@@ -264,16 +293,16 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     linked to their copies, but name no component. An empty table gives an empty one. `scratch` is a new
     folder.
 
-    Links are confirmed on full texts in three steps: each class first with its likeliest partner; then, of the pairs that
-    would still join two components, all; then the pairs of long lists that are still apart. So a group of
-    copies is not compared pair by pair.
+    Links are confirmed on full texts in three steps: each class first with its likeliest partner; then each two
+    components that pairs would still join, by the likeliest of these; then all pairs that are still apart, those of
+    long lists included. So a group of copies is not compared pair by pair.
     """
     spark = docs.sparkSession
     _sketches(docs, likeness.words).write.parquet(f"{scratch}/sketches")
     sketched = spark.read.parquet(f"{scratch}/sketches")
     sets = ["set_a", "set_b", "n_shingles"]
     sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*sets).agg(
-        F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("rep"), F.first("bits").alias("bits"), F.first("sketch").alias("sketch")
     ).write.parquet(f"{scratch}/classes")
     classes = spark.read.parquet(f"{scratch}/classes")
     _candidates(classes, scratch, likeness.percent).write.parquet(f"{scratch}/pairs")
@@ -291,27 +320,33 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     _confirmed(best, texts_of(best), likeness).write.parquet(f"{scratch}/first")
     links = spark.read.parquet(f"{scratch}/first")
     found = connected_components(links, f"{scratch}/trees")
-    side = lambda name: found.selectExpr(f"node AS {name}", f"component AS c_{name}")
-    open_pairs = (
-        pairs.join(side("a"), "a", "left")
-        .join(side("b"), "b", "left")
-        .where("coalesce(c_a, a) != coalesce(c_b, b)")
-        .join(best, ["a", "b"], "left_anti")
-        .select("a", "b")
-    )
-    open_pairs.write.parquet(f"{scratch}/open")
+
+    def still_open(pairs: DataFrame, found: DataFrame) -> DataFrame:
+        side = lambda name: found.selectExpr(f"node AS {name}", f"component AS c_{name}")
+        rows = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+        return rows.withColumns({"c_a": F.coalesce("c_a", "a"), "c_b": F.coalesce("c_b", "b")}).where("c_a != c_b")
+
+    still_open(pairs, found).join(best, ["a", "b"], "left_anti").write.parquet(f"{scratch}/open")
     open_pairs = spark.read.parquet(f"{scratch}/open")
-    _confirmed(open_pairs, texts_of(open_pairs), likeness).write.parquet(f"{scratch}/second")
+    likeliest = F.max_by(F.struct("a", "b"), F.struct("estimate", -F.col("a"), -F.col("b"))).alias("pair")
+    open_pairs.groupBy(F.least("c_a", "c_b"), F.greatest("c_a", "c_b")).agg(likeliest).select("pair.*").write.parquet(
+        f"{scratch}/likeliest"
+    )
+    likeliest = spark.read.parquet(f"{scratch}/likeliest")
+    _confirmed(likeliest, texts_of(likeliest), likeness).write.parquet(f"{scratch}/second")
     links = links.unionByName(spark.read.parquet(f"{scratch}/second"))
     found = connected_components(links, f"{scratch}/joined")
 
+    rest = still_open(open_pairs.select("a", "b"), found).join(likeliest, ["a", "b"], "left_anti").select("a", "b")
     lists = spark.read.parquet(f"{scratch}/lists")
     _crowded(lists, found).write.parquet(f"{scratch}/crowded")
     crowded = spark.read.parquet(f"{scratch}/crowded")
     if not crowded.isEmpty():
-        apart = _apart(crowded, docs, scratch, likeness).join(pairs, ["a", "b"], "left_anti")
-        _estimated(apart, classes, likeness.percent).write.parquet(f"{scratch}/apart")
-        apart = spark.read.parquet(f"{scratch}/apart")
+        apart = _apart(crowded, classes, docs, scratch, likeness).join(pairs, ["a", "b"], "left_anti")
+        rest = rest.unionByName(_estimated(apart, classes, likeness.percent).select("a", "b"))
+    rest.write.parquet(f"{scratch}/apart")
+    apart = spark.read.parquet(f"{scratch}/apart")
+    if not apart.isEmpty():
         _confirmed(apart, texts_of(apart), likeness).write.parquet(f"{scratch}/third")
         links = links.unionByName(spark.read.parquet(f"{scratch}/third"))
         found = connected_components(links, f"{scratch}/components")

@@ -238,6 +238,21 @@ def test_copies_of_copies_keep_their_links(spark, scratch, monkeypatch, list_row
     assert hubs or not spark.read.parquet(f"{scratch}/third").isEmpty()
 
 
+def test_versions_below_the_threshold_are_hardly_compared(spark, scratch):
+    # Made-up versions of one text: each two share about 70 % of their shingles.
+    rng = random.Random(4)
+    rows = []
+    for i in range(200):
+        own = [f"w{n}" for n in range(150)]
+        for place in rng.sample(range(150), 7):
+            own[place] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = neardup.near_duplicates(docs, scratch, neardup.Likeness(words=2)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(dict(rows))
+    assert sum(spark.read.parquet(f"{scratch}/{name}").count() for name in ("pairs", "apart")) < 200
+
+
 def test_classifiers_on_made_up_labels(spark, none, scratch):
     # Made-up texts: "vile" marks toxic ones, stuttering marks poor ones.
     rng = random.Random(5)

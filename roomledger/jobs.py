@@ -143,7 +143,7 @@ def apply_student_changes(spark: SparkSession, folder: str, out: str | None = No
     students = store.read_stored(spark, kept, "students", with_run=True)
     found = changes.ignored_changes(rooms, outcomes, *_read(spark, folder, "student_docs"))
     path = scratch_path(spark, "changes")
-    changes.changed_students(students, found).write.parquet(path)
+    changes.changed_students(students, found).write.parquet(path, compression=store.CODEC)
     compared = spark.read.parquet(path)
     replaced = compared.where("changed")
     if not replaced.isEmpty():

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
 from roomledger.llm.textbytes import mix, text_blocks, word_hashes
+from roomledger.operators.joins import bounded_broadcast
 from roomledger.session import scratch_path
 from roomledger.sources.tables import read_table
 
@@ -211,6 +212,12 @@ def _mixed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("value").agg(blocks, *ends).where("low < high").select("value", "blocks")
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(rep, text) of the documents named in `ids`; others are left out before any text is shuffled."""
+    own = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
+    return own.join(bounded_broadcast(ids), "rep", "left_semi")
+
+
 def _apart(crowded: DataFrame, classes: DataFrame, docs: DataFrame, scratch: str, likeness: Likeness) -> DataFrame:
     """Pairs a < b of `crowded` classes of different components that share one of their rarest shingles.
 
@@ -226,8 +233,7 @@ def _apart(crowded: DataFrame, classes: DataFrame, docs: DataFrame, scratch: str
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), own], ["rep", "own"])
 
     spark = crowded.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(crowded.select("rep"), "rep")
-    texts.mapInArrow(run, "rep long, own array<long>").dropDuplicates(["rep"]).select(
+    _texts(docs, crowded.select("rep")).mapInArrow(run, "rep long, own array<long>").dropDuplicates(["rep"]).select(
         "rep", F.explode("own").alias("value")
     ).write.parquet(f"{scratch}/shingles")
     own = spark.read.parquet(f"{scratch}/shingles")
@@ -309,17 +315,18 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     pairs = spark.read.parquet(f"{scratch}/pairs")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-        own = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
-        return own.join(ends, "rep").dropDuplicates(["rep"])
+        return _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("rep"))).dropDuplicates(["rep"])
 
     directed = pairs.unionByName(pairs.selectExpr("b AS a", "a AS b", "estimate"))
     best = directed.groupBy("a").agg(F.max_by("b", F.struct("estimate", -F.col("b"))).alias("b"))
     best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{scratch}/best")
     best = spark.read.parquet(f"{scratch}/best")
     _confirmed(best, texts_of(best), likeness).write.parquet(f"{scratch}/first")
-    links = spark.read.parquet(f"{scratch}/first")
-    found = connected_components(links, f"{scratch}/trees")
+    found = connected_components(spark.read.parquet(f"{scratch}/first"), f"{scratch}/trees")
+
+    def joined(found: DataFrame, step: str, trees: str) -> DataFrame:
+        known = found.selectExpr("node AS a", "component AS b")
+        return connected_components(known.unionByName(spark.read.parquet(f"{scratch}/{step}")), f"{scratch}/{trees}")
 
     def still_open(pairs: DataFrame, found: DataFrame) -> DataFrame:
         side = lambda name: found.selectExpr(f"node AS {name}", f"component AS c_{name}")
@@ -334,8 +341,7 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     )
     likeliest = spark.read.parquet(f"{scratch}/likeliest")
     _confirmed(likeliest, texts_of(likeliest), likeness).write.parquet(f"{scratch}/second")
-    links = links.unionByName(spark.read.parquet(f"{scratch}/second"))
-    found = connected_components(links, f"{scratch}/joined")
+    found = joined(found, "second", "joined")
 
     rest = still_open(open_pairs.select("a", "b"), found).join(likeliest, ["a", "b"], "left_anti").select("a", "b")
     lists = spark.read.parquet(f"{scratch}/lists")
@@ -348,8 +354,7 @@ def near_duplicates(docs: DataFrame, scratch: str, likeness: Likeness = Likeness
     apart = spark.read.parquet(f"{scratch}/apart")
     if not apart.isEmpty():
         _confirmed(apart, texts_of(apart), likeness).write.parquet(f"{scratch}/third")
-        links = links.unionByName(spark.read.parquet(f"{scratch}/third"))
-        found = connected_components(links, f"{scratch}/components")
+        found = joined(found, "third", "components")
 
     named = classes.join(found, F.col("rep") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "rep").alias("component_id")

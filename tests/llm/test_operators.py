@@ -27,6 +27,7 @@ from roomledger.llm import (
     tokens,
     toxicity,
 )
+from roomledger.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -253,6 +254,29 @@ def test_versions_below_the_threshold_are_hardly_compared(spark, scratch):
     assert sum(spark.read.parquet(f"{scratch}/{name}").count() for name in ("pairs", "apart")) < 200
 
 
+def test_components_take_rounds_only_where_links_are_open(spark, scratch):
+    chain = [(i, i + 1) for i in range(10, 40)]
+    links = spark.createDataFrame([*chain, (3, 5), (3, 4), (7, 7)], "a long, b long")
+    found = connected_components(links, f"{scratch}/a")
+    want = {i: 10 for i in range(10, 41)} | {3: 3, 4: 3, 5: 3}
+    assert sorted(map(tuple, found.collect())) == sorted(want.items())
+    again = connected_components(found.toDF("a", "b"), f"{scratch}/b")
+    assert sorted(map(tuple, again.collect())) == sorted(want.items())
+    assert os.listdir(f"{scratch}/b") == ["0"]
+
+
+def test_texts_without_a_partner_are_not_shuffled(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = neardup._texts(docs, spark.createDataFrame([(1,), (1,)], "rep long"))
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert [r["rep"] for r in texts.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_classifiers_on_made_up_labels(spark, none, scratch):
     # Made-up texts: "vile" marks toxic ones, stuttering marks poor ones.
     rng = random.Random(5)

@@ -209,6 +209,10 @@ def _refuse_plain_tables(spark: SparkSession, store: str) -> None:
             raise ValueError(f"{table_path(store, name)} is a plain table: seed a new store from it")
 
 
+def _without_valid_texts(checked: DataFrame) -> DataFrame:
+    return checked.withColumn("doc", F.when(~F.col("valid"), F.col("doc")))
+
+
 def _stage(spark: SparkSession, staging: str, room_docs: DataFrame, student_docs: DataFrame) -> list[DataFrame]:
     """Both feeds parsed and checked once, written to `staging` and read back.
 
@@ -217,7 +221,7 @@ def _stage(spark: SparkSession, staging: str, room_docs: DataFrame, student_docs
     """
 
     def staged(docs: DataFrame, kind: str) -> Callable[[], None]:
-        checked = checked_records(docs, kind).withColumn("doc", F.when(~F.col("valid"), F.col("doc")))
+        checked = _without_valid_texts(checked_records(docs, kind))
         return lambda: checked.write.parquet(f"{staging}/{kind}.parquet", compression=CODEC)
 
     feeds = {"room": room_docs, "student": student_docs}
@@ -311,19 +315,25 @@ def _write_runs(
     runs_of = lambda frames: sorted(  # run numbers: one small row each, never the records
         r["run_id"] for r in frames[0].select("run_id").unionByName(frames[1].select("run_id")).distinct().collect()
     )
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{staging}/{name}.parquet", compression=CODEC)
+        return spark.read.parquet(f"{staging}/{name}.parquet")
+
     checked = (room_checked, student_checked)
     run_ids = runs_of(checked)
     judged = read_stored(spark, store, "outcomes", run_ids).select("kind", "file", "pos")
     if run_ids and not judge_again and not judged.isEmpty():
-        checked = tuple(frame.join(judged, ["kind", "file", "pos"], "left_anti") for frame in checked)
+        # Every later step reads these records, so they are told from the judged ones once.
+        checked = tuple(
+            written(_without_valid_texts(frame).join(judged, ["kind", "file", "pos"], "left_anti"), name)
+            for frame, name in zip(checked, ("open_rooms", "open_students"))
+        )
         run_ids = runs_of(checked)
+        student_texts = student_texts.where(F.col("run_id").isin(run_ids))
     if not run_ids:
         return []
 
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{staging}/{name}.parquet", compression=CODEC)
-        return spark.read.parquet(f"{staging}/{name}.parquet")
-
     rooms_now, students_now = now
     added_rooms = written(load.new_rooms(rooms_now, checked[0]), "new_rooms")
     available = load.room_availability(rooms_now, added_rooms)

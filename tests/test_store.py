@@ -103,6 +103,28 @@ def test_late_records_of_an_applied_run_get_one_outcome_each(spark, data_dir, tm
     assert ids.count() == ids.distinct().count()
 
 
+def test_judged_records_are_left_out_once_for_all_steps(spark, tmp_path, monkeypatch):
+    # Made-up records: the second student arrives late.
+    docs = lambda rows: spark.createDataFrame(rows, "file string, pos long, run_id int, doc string")
+    room_docs = docs([("rooms.json", 0, 1, '{"id": 3, "name": "C"}')])
+    student = '{"id": %d, "name": "N", "birthday": "2001-02-03", "sex": "M", "room": %d}'
+    early, late = ("students.json", 0, 1, student % (1, 3)), ("students.json", 1, 1, student % (2, 9))
+    path, plans, judge = str(tmp_path / "store"), [], store.load.student_candidates
+
+    def seen(students, student_docs, available):
+        plans.append(student_docs._jdf.queryExecution().optimizedPlan().toString())
+        return judge(students, student_docs, available)
+
+    monkeypatch.setattr(store.load, "student_candidates", seen)
+    store.apply_runs(spark, path, room_docs, docs([early]))
+    store.apply_runs(spark, path, room_docs, docs([early, late]))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    outcomes = store.read_stored(spark, path, "outcomes").where("kind = 'student'").select("pos", "outcome", "rule")
+    assert sorted(map(tuple, outcomes.collect())) == [(0, "stored", None), (1, "rejected", "missing_room")]
+    refused = store.read_stored(spark, path, "quarantine").select("pos", "doc").collect()
+    assert list(map(tuple, refused)) == [(1, late[3])]
+
+
 def test_runs_are_not_applied_to_plain_tables(spark, tmp_path):
     given = str(tmp_path / "given")
     spark.createDataFrame([(1, "A"), (2, "B")], ROOMS_SCHEMA).write.parquet(f"{given}/rooms.parquet")

@@ -36,7 +36,7 @@ from roomledger.sources.tables import read_table
 LENGTH = 200
 _LOAD = 8  # bytes that each hashed number covers
 _ODD, _MORE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_UNIT_BYTES = 3 << 20
+_UNIT_BYTES = 1 << 20
 _RUN = np.dtype([("first", "<i8"), ("last", "<i8"), ("whole", "<i8"), ("asks", "<i8")])
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20  # a task holds some 60 bytes for each of them
 _SEED = 20240611
 _STEP = np.uint64(0x9E3779B97F4A7C15 | 5)  # odd, so that it has an inverse modulo 2^64
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))

@@ -9,8 +9,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -28,6 +31,7 @@ from roomledger.llm import (
     toxicity,
 )
 from roomledger.llm.components import connected_components
+from roomledger.llm.textbytes import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -148,6 +152,27 @@ def test_repeated_strings_are_cut(docs, none, scratch):
     assert repeats.remove_repeats(repeats.with_keys(none), f"{scratch}/b").count() == 0
 
 
+def test_many_texts_take_little_memory_at_once(spark, scratch):
+    """12 MB of made-up texts in one batch, and 6 MB that share a passage in one partition."""
+    rng = random.Random(9)
+    letters = "".join(rng.choices("abcdefgh ", k=6000))
+    texts = pa.array([letters[i:] + letters[:i] for i in range(2000)])
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in text_blocks(texts):
+            repeats.find_runs(data, offsets, 200)
+            neardup.shingles(data, offsets, 5)
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
+    rows = [(i, letters[:300] + "".join(rng.choices("abcdefgh ", k=5700))) for i in range(1000)]
+    docs = repeats.with_keys(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    cut = repeats.remove_repeats(docs, f"{scratch}/cut")
+    assert {r["n_removed"] for r in cut.select("n_removed").collect()} <= set(range(300, 320))
+    units = spark.read.parquet(f"{scratch}/cut/units").select("offsets").collect()
+    assert max(repeats.unsqueeze(u["offsets"], np.int64)[-1] for u in units) <= 1 << 20
+
+
 def test_token_lengths(docs, none):
     vocabulary = tokens.read_vocabulary()
     sizes = [len(_encode(text or "")) for _, text, *_ in ROWS]

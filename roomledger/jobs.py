apply_student_changes: parse submitted students once and compare files once

Symptom: Carrying changes into a store read the submitted student records 15 times and parsed their JSON twice, once to load and once to find the changes.
Evidence: With tables of ten times sf0.1, the profiler's event log showed 57.0 million rows read, 358 CPU seconds in tasks and 536 MB shuffled; 21.0 million of the rows were submitted students. The search for files sent again computed each file's fingerprint anew for every join and every size check of a broadcast.
Fix: The checked records are written once and serve the load and the search for changes. The fingerprints, one row per file, and the names of files sent again are checkpointed. residence_history and resent_files use the same search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2139 -> 1715 s, shuffle 5.38 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 11.52 -> 6.27 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9301 -> 6661 s, shuffle 32.25 -> 30.23 GB, spill 9.62 -> 9.05 GB, read 70.22 -> 38.50 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 2011 -> 1555 s, shuffle 5.37 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 6.25 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -43,12 +43,17 @@ def _read_checked(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def load_into_store(
-    spark: SparkSession, folder: str, out: str | None = None, with_students: bool = True
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    with_students: bool = True,
+    checked_students: DataFrame | None = None,
 ) -> str:
     """Load every run of `folder` into the store `out`, started from the given tables; returns `out`.
 
     A store that is there already resumes: its tables are kept and applied runs are not applied again.
-    Without `out` a new store is made below the shared folder.
+    Without `out` a new store is made below the shared folder. `checked_students` may pass the checked
+    records of the student feed, so that they aren't parsed again.
     """
     kept = out or scratch_path(spark, "store")
     rooms, room_docs = _read(spark, folder, "rooms", "room_docs")
@@ -56,7 +61,8 @@ def load_into_store(
         students, student_docs = _read(spark, folder, "students", "student_docs")
     else:
         students, student_docs = (empty_table(spark, schema) for schema in (STUDENTS, DOCS))
-    store.apply_runs(spark, kept, room_docs, student_docs, given=(rooms, students))
+    records = student_docs if checked_students is None else checked_students
+    store.apply_runs(spark, kept, room_docs, records, given=(rooms, students), student_texts=student_docs)
     return kept
 
 
@@ -138,10 +144,15 @@ def apply_student_changes(spark: SparkSession, folder: str, out: str | None = No
     The last change of a student replaces all its values, and the replaced row goes to the store's
     history. Without a row to replace nothing is written, so a second call changes nothing.
     """
-    kept = load_into_store(spark, folder, out)
+    (student_docs,) = _read(spark, folder, "student_docs")
+    # The load and the search for changes both need the typed records, so the text is parsed once for both.
+    path = scratch_path(spark, "checked")
+    store.without_valid_texts(checked_records(student_docs, "student")).write.parquet(path, compression=store.CODEC)
+    checked = spark.read.parquet(path)
+    kept = load_into_store(spark, folder, out, checked_students=checked)
     rooms, outcomes = (store.read_stored(spark, kept, name) for name in ("rooms", "outcomes"))
     students = store.read_stored(spark, kept, "students", with_run=True)
-    found = changes.ignored_changes(rooms, outcomes, *_read(spark, folder, "student_docs"))
+    found = changes.ignored_changes(rooms, outcomes, student_docs, checked)
     path = scratch_path(spark, "changes")
     changes.changed_students(students, found).write.parquet(path, compression=store.CODEC)
     compared = spark.read.parquet(path)

@@ -19,17 +19,21 @@ from roomledger.plans.runs import resent_files_of
 CHANGED_FIELDS = tuple(f for f in STUDENT_FIELDS if f != "id")
 
 
-def ignored_changes(rooms: DataFrame, outcomes: DataFrame, student_docs: DataFrame) -> DataFrame:
+def ignored_changes(
+    rooms: DataFrame, outcomes: DataFrame, student_docs: DataFrame, checked: DataFrame | None = None
+) -> DataFrame:
     """Typed student records that the load skipped though they may change a stored student.
 
     Records in files that repeat an earlier file are left out, because an old file sent again must not
-    undo newer changes, and so are those that name a room which isn't stored.
+    undo newer changes, and so are those that name a room which isn't stored. `checked` may pass the checked
+    records of student_docs, so that they aren't parsed again.
     """
     skipped = outcomes.where((F.col("kind") == "student") & (F.col("outcome") == "skipped"))
-    resent = bounded_broadcast(resent_files_of(student_docs, "student").select("file"))
+    # A few file names, kept because the broadcast counts them first and would compare the files twice.
+    resent = bounded_broadcast(resent_files_of(student_docs, "student").select("file").checkpoint())
     stored = rooms.select(F.col("id").alias("room_id"), F.lit(True).alias("room_stored"))
     return (
-        typed_student_docs(student_docs)
+        typed_student_docs(student_docs if checked is None else checked)
         .join(resent, "file", "left_anti")
         .join(skipped.select("file", "pos"), ["file", "pos"], "left_semi")
         .join(bounded_broadcast(stored), "room_id", "left")

@@ -81,7 +81,8 @@ def _file_fingerprints(docs: DataFrame, kind: str) -> DataFrame:
 
 def resent_files_of(docs: DataFrame, kind: str) -> DataFrame:
     """(kind, file, same_as) for the files of one feed that repeat an earlier one, record for record."""
-    prints = _file_fingerprints(docs, kind)
+    # One row per file, kept because each step below would read all texts again to get it.
+    prints = _file_fingerprints(docs, kind).checkpoint()
     # The earliest file in (run_id, file) order of each fingerprint is the candidate original.
     first = prints.groupBy("records", "h1", "h2").agg(
         F.min(F.struct("run_id", "file")).alias("first")

@@ -209,7 +209,8 @@ def _refuse_plain_tables(spark: SparkSession, store: str) -> None:
             raise ValueError(f"{table_path(store, name)} is a plain table: seed a new store from it")
 
 
-def _without_valid_texts(checked: DataFrame) -> DataFrame:
+def without_valid_texts(checked: DataFrame) -> DataFrame:
+    """Checked records of which only those that break a rule keep their text."""
     return checked.withColumn("doc", F.when(~F.col("valid"), F.col("doc")))
 
 
@@ -221,7 +222,7 @@ def _stage(spark: SparkSession, staging: str, room_docs: DataFrame, student_docs
     """
 
     def staged(docs: DataFrame, kind: str) -> Callable[[], None]:
-        checked = _without_valid_texts(checked_records(docs, kind))
+        checked = without_valid_texts(checked_records(docs, kind))
         return lambda: checked.write.parquet(f"{staging}/{kind}.parquet", compression=CODEC)
 
     feeds = {"room": room_docs, "student": student_docs}
@@ -253,6 +254,7 @@ def apply_runs(
     commit: bool = True,
     given: tuple[DataFrame, DataFrame] | None = None,
     settled_run: int | None = None,
+    student_texts: DataFrame | None = None,
 ) -> list[int]:
     """Apply every submitted record without an outcome (of runs up to `upto`) to the store.
 
@@ -267,6 +269,9 @@ def apply_runs(
     settled_run serves loads that store rooms ahead of their run's students: a room stored by a run above
     it counts only for students of that run and later ones. By default every stored room counts.
 
+    The feeds may be checked records already. `student_texts` then has the students' text if student_docs
+    has none for valid records.
+
     `given` are the rooms and students a store starts with: they are seeded once both feeds have
     proved readable, so a malformed record leaves no trace of the load. Returns the runs applied.
     commit=False writes the tables but not the ledger, leaving the store exactly as a stop before the
@@ -288,7 +293,8 @@ def apply_runs(
         if settled_run is not None:
             ahead = F.when(F.col("load_run") > settled_run, F.col("load_run")).otherwise(0)
             now[0] = now[0].withColumn("from_run", ahead)
-        run_ids = _write_runs(spark, store, staging, now, rooms, students, student_docs, attempt)
+        texts = student_docs if student_texts is None else student_texts
+        run_ids = _write_runs(spark, store, staging, now, rooms, students, texts, attempt)
         if run_ids and commit:
             _commit(spark, store, run_ids, attempt)
     finally:
@@ -326,13 +332,13 @@ def _write_runs(
     if run_ids and not judge_again and not judged.isEmpty():
         # Every later step reads these records, so they are told from the judged ones once.
         checked = tuple(
-            written(_without_valid_texts(frame).join(judged, ["kind", "file", "pos"], "left_anti"), name)
+            written(without_valid_texts(frame).join(judged, ["kind", "file", "pos"], "left_anti"), name)
             for frame, name in zip(checked, ("open_rooms", "open_students"))
         )
         run_ids = runs_of(checked)
-        student_texts = student_texts.where(F.col("run_id").isin(run_ids))
     if not run_ids:
         return []
+    student_texts = student_texts.where(F.col("run_id").isin(run_ids))
 
     rooms_now, students_now = now
     added_rooms = written(load.new_rooms(rooms_now, checked[0]), "new_rooms")

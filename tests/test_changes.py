@@ -8,6 +8,8 @@ import json
 import pytest
 
 from roomledger import jobs
+from roomledger.operators import validation
+from roomledger.plans import changes
 from roomledger.sinks import store
 from tests.helpers import as_dicts, folder, table_rows
 from tests.sequential_load import sequential_load, typed
@@ -123,3 +125,21 @@ def test_undone_run_never_happened(spark, loaded, tmp_path, run):
     before = store.ledger(spark, kept).count()
     store.undo_run(spark, kept, 99, *[spark.read.parquet(f"{path}/{n}.parquet") for n in others])
     assert store.ledger(spark, kept).count() == before
+
+
+def test_changes_parse_and_compare_the_submitted_texts_once(spark, loaded, monkeypatch):
+    """The load and the search for changes share typed records, and files are compared before the final plan."""
+    path, _, _, _ = loaded
+    parsed, parse = [], validation.parse_records
+    monkeypatch.setattr(validation, "parse_records", lambda docs, kind: parsed.append(kind) or parse(docs, kind))
+    plans, find = [], changes.ignored_changes
+
+    def found(*args):
+        plans.append(find(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(changes, "ignored_changes", found)
+    jobs.apply_student_changes(spark, path)
+    assert sorted(parsed) == ["room", "student"]
+    scanned = plans[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert scanned.count("Relation [") == 3  # typed records, outcomes and rooms

@@ -227,7 +227,8 @@ def _stage(spark: SparkSession, staging: str, room_docs: DataFrame, student_docs
 
     feeds = {"room": room_docs, "student": student_docs}
     new = [kind for kind, docs in feeds.items() if "violations" not in docs.columns]  # others are checked already
-    _at_once(*[staged(feeds[kind], kind) for kind in new])
+    if new:
+        _at_once(*[staged(feeds[kind], kind) for kind in new])
     return [spark.read.parquet(f"{staging}/{kind}.parquet") if kind in new else docs for kind, docs in feeds.items()]
 
 

@@ -28,6 +28,7 @@ from roomledger.sinks import store as store_mod
 from roomledger.sources.tables import empty_table
 
 ARRIVED = "arrived"
+ARRIVED_ROOMS = "arrived_rooms"
 
 
 def read_doc_stream(
@@ -79,13 +80,18 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     checked_records(student_docs, "student").write.mode("overwrite").partitionBy("run_id").parquet(
         f"{store.rstrip('/')}/{ARRIVED}.parquet/batch_id={batch_id}"
     )
-    rooms_now = max(rooms_before, room_docs.agg(F.max("run_id")).first()[0] or 0)
+    # Each use of the micro-batch reads all its files of both feeds, so the rooms are checked and kept at once.
+    checked_rooms = checked_records(room_docs, "room")
+    rooms_path = f"{store.rstrip('/')}/{ARRIVED_ROOMS}.parquet/batch_id={batch_id}"
+    checked_rooms.write.mode("overwrite").parquet(rooms_path, compression=store_mod.CODEC)
+    rooms = spark.read.schema(checked_rooms.schema).parquet(rooms_path)
+    rooms_now = max(rooms_before, rooms.agg(F.max("run_id")).first()[0] or 0)
     own = F.col("batch_id") == batch_id
     released = (F.col("run_id") >= rooms_before) & (F.col("run_id") < rooms_now)
     students = _arrived(spark, store).where(
         (own & ((F.col("run_id") < rooms_now) | ~F.col("valid"))) | (~own & released & F.col("valid"))
     )
-    return store_mod.apply_runs(spark, store, room_docs, students, settled_run=settled)
+    return store_mod.apply_runs(spark, store, rooms, students, settled_run=settled)
 
 
 def start_load(

@@ -149,3 +149,31 @@ def test_streamed_tables_of_several_files(spark, data_dir, tmp_path):
     got = jobs.stream_load_rooms(spark, str(tmp_path)).collect()
     want = jobs.load_rooms(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_micro_batch_is_read_once_per_feed(spark, tmp_path):
+    """Checking one feed reads the files of both, so no other step may go back to the micro-batch."""
+    room = '{"id": 900, "name": "Attic"}'
+    student = '{"id": 1, "name": "Ann", "birthday": "2001-02-03T00:00:00", "sex": "F", "room": 900}'
+    rows = [
+        ("room", "r1", 0, 1, room),
+        ("room", "r1", 1, 1, '{"id": null, "name": "No id"}'),
+        ("room", "r2", 0, 2, room),  # sent again by a later run, which releases the students of run 1
+        ("student", "s1", 0, 1, student),
+        ("student", "s1", 0, 1, student),  # delivered twice
+    ]
+    read = spark.sparkContext.accumulator(0)
+    schema = "kind string, file string, pos bigint, run_id int, doc string"
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(lambda r: read.add(1) or r), schema)
+    kept = str(tmp_path / "store")
+    store.create_tables(spark, kept)
+    for batch_id in (0, 1):  # a micro-batch delivered again changes nothing
+        assert feed_load.apply_batch(spark, kept, batch, batch_id) == ([] if batch_id else [1, 2])
+        assert read.value == 2 * len(rows) * (batch_id + 1)
+        outcomes = store.read_stored(spark, kept, "outcomes").select("file", "pos", "outcome").collect()
+        assert sorted(map(tuple, outcomes)) == [
+            ("r1", 0, "stored"), ("r1", 1, "rejected"), ("r2", 0, "skipped"), ("s1", 0, "stored")
+        ]
+    assert [r["id"] for r in store.read_stored(spark, kept, "students").collect()] == [1]
+    # A micro-batch without records is fine, too.
+    assert feed_load.apply_batch(spark, kept, batch.where("false"), 2) == []

@@ -256,6 +256,7 @@ def apply_runs(
     given: tuple[DataFrame, DataFrame] | None = None,
     settled_run: int | None = None,
     student_texts: DataFrame | None = None,
+    unjudged: bool = False,
 ) -> list[int]:
     """Apply every submitted record without an outcome (of runs up to `upto`) to the store.
 
@@ -271,7 +272,8 @@ def apply_runs(
     it counts only for students of that run and later ones. By default every stored room counts.
 
     The feeds may be checked records already. `student_texts` then has the students' text if student_docs
-    has none for valid records.
+    has none for valid records. With `unjudged` the caller knows that no record has an outcome yet, so none is
+    looked up.
 
     `given` are the rooms and students a store starts with: they are seeded once both feeds have
     proved readable, so a malformed record leaves no trace of the load. Returns the runs applied.
@@ -295,7 +297,7 @@ def apply_runs(
             ahead = F.when(F.col("load_run") > settled_run, F.col("load_run")).otherwise(0)
             now[0] = now[0].withColumn("from_run", ahead)
         texts = student_docs if student_texts is None else student_texts
-        run_ids = _write_runs(spark, store, staging, now, rooms, students, texts, attempt)
+        run_ids = _write_runs(spark, store, staging, now, rooms, students, texts, attempt, judge_again=unjudged)
         if run_ids and commit:
             _commit(spark, store, run_ids, attempt)
     finally:

@@ -68,6 +68,11 @@ def _arrived(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def _no_rooms(spark: SparkSession) -> DataFrame:
+    """Checked room records without a row: Spark then plans no step for them and reads no outcomes to judge them."""
+    return checked_records(empty_table(spark, DOCS), "room")
+
+
 def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> list[int]:
     """Judge what can be judged once this micro-batch of (kind, file, pos, run_id, doc) is here.
 
@@ -85,7 +90,9 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     rooms_path = f"{store.rstrip('/')}/{ARRIVED_ROOMS}.parquet/batch_id={batch_id}"
     checked_rooms.write.mode("overwrite").parquet(rooms_path, compression=store_mod.CODEC)
     rooms = spark.read.schema(checked_rooms.schema).parquet(rooms_path)
-    rooms_now = max(rooms_before, rooms.agg(F.max("run_id")).first()[0] or 0)
+    newest, arrived_rooms = rooms.agg(F.max("run_id"), F.count(F.lit(1))).first()
+    rooms = rooms if arrived_rooms else _no_rooms(spark)
+    rooms_now = max(rooms_before, newest or 0)
     own = F.col("batch_id") == batch_id
     released = (F.col("run_id") >= rooms_before) & (F.col("run_id") < rooms_now)
     students = _arrived(spark, store).where(
@@ -127,7 +134,9 @@ def finish_load(spark: SparkSession, store: str) -> list[int]:
     """Judge the students that still wait, once the feeds have delivered everything for now."""
     rooms_so_far, settled = _progress(spark, store)
     waiting = _arrived(spark, store).where((F.col("run_id") >= rooms_so_far) & F.col("valid"))
-    return store_mod.apply_runs(spark, store, empty_table(spark, DOCS), waiting, settled_run=settled)
+    # Where no student of these runs has met the rooms yet, none of those that wait has an outcome.
+    unjudged = settled < rooms_so_far
+    return store_mod.apply_runs(spark, store, _no_rooms(spark), waiting, settled_run=settled, unjudged=unjudged)
 
 
 def run_to_completion(

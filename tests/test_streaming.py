@@ -177,3 +177,32 @@ def test_micro_batch_is_read_once_per_feed(spark, tmp_path):
     assert [r["id"] for r in store.read_stored(spark, kept, "students").collect()] == [1]
     # A micro-batch without records is fine, too.
     assert feed_load.apply_batch(spark, kept, batch.where("false"), 2) == []
+
+
+def test_waiting_students_are_looked_up_only_where_some_are_judged(spark, tmp_path, monkeypatch):
+    """Finishing a load reads no outcomes of students that can't have any, and never those of rooms."""
+    student = lambda i: f'{{"id": {i}, "name": "Ann", "birthday": "2001-02-03T00:00:00", "sex": "F", "room": null}}'
+    schema = "kind string, file string, pos bigint, run_id int, doc string"
+    batches = [
+        [("room", "r1", 0, 1, '{"id": 900, "name": "Attic"}'), ("student", "s1", 0, 1, student(1)), ("student", "s1", 1, 1, "{}")],
+        [("student", "s1", 0, 1, student(1)), ("student", "s2", 0, 1, student(2))],  # one again, one new, no rooms
+    ]
+    looked_up, write_runs = [], store._write_runs
+
+    def watched(*args, judge_again=False):
+        rooms = args[4]._jdf.queryExecution().optimizedPlan().toString()
+        looked_up.append((not judge_again, "Relation [" in rooms))
+        return write_runs(*args, judge_again=judge_again)
+
+    monkeypatch.setattr(store, "_write_runs", watched)
+    kept = str(tmp_path / "store")
+    store.create_tables(spark, kept)
+    for batch_id, rows in enumerate(batches):
+        feed_load.apply_batch(spark, kept, spark.createDataFrame(rows, schema), batch_id)
+        assert feed_load.finish_load(spark, kept) == [1]
+    assert looked_up == [(True, True), (False, False), (True, False), (True, False)]
+    outcomes = store.read_stored(spark, kept, "outcomes").select("file", "pos", "outcome").collect()
+    assert sorted(map(tuple, outcomes)) == [
+        ("r1", 0, "stored"), ("s1", 0, "stored"), ("s1", 1, "rejected"), ("s2", 0, "stored")
+    ]
+    assert feed_load.finish_load(spark, kept) == []
